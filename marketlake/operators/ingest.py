@@ -114,7 +114,11 @@ def snapshot_ingest(snapshots: DataFrame) -> DataFrame:
     :func:`marketlake.functions.text.double_text`); a missing, null or
     non-numeric value becomes a null map value.
     """
-    valid = snapshot_entries(snapshots).filter(F.col("reason").isNull())
+    return changes_from_entries(snapshot_entries(snapshots).filter(F.col("reason").isNull()))
+
+
+def changes_from_entries(valid: DataFrame) -> DataFrame:
+    """Asset upserts from valid snapshot entries; the last entry per (asset, time) wins."""
     attrs = F.create_map(
         *[x for key, src in SNAPSHOT_ATTRIBUTES for x in (F.lit(key), double_text(F.col(src)))]
     )

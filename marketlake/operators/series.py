@@ -105,9 +105,13 @@ def trend_summary(points: DataFrame, start=None, end=None) -> DataFrame:
     is ``(last - first) / first * 100`` on the first and last rows' closes,
     null if either is null or first is 0; direction follows its sign.
     """
-    live = live_points(points).filter(within("ts", start, end))
+    return finish_trend(trend_aggregates(live_points(points).filter(within("ts", start, end))))
+
+
+def trend_aggregates(live: DataFrame) -> DataFrame:
+    """Mergeable per-series aggregates of live points; also a streaming aggregate."""
     key = order_key()
-    agg = live.groupBy(*KEYS).agg(
+    return live.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count("close").alias("_n_close"),
         F.min("ts").alias("period_start"),
@@ -118,10 +122,14 @@ def trend_summary(points: DataFrame, start=None, end=None) -> DataFrame:
         F.min_by("close", key).alias("_first"),
         F.max_by("close", key).alias("_last"),
     )
+
+
+def finish_trend(agg: DataFrame) -> DataFrame:
+    """Trend rows from :func:`trend_aggregates` output."""
     return _finish_trend(agg)
 
 
-def _bucket_stats(live: DataFrame, bucket_seconds: int) -> DataFrame:
+def bucket_stats(live: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per (series, time bucket) sums for the trend and the position fit."""
     local = with_local_positions(live, KEYS, "ts", order_columns(), bucket_seconds)
     key = order_key()
@@ -139,6 +147,11 @@ def _bucket_stats(live: DataFrame, bucket_seconds: int) -> DataFrame:
     )
 
 
+def forecast_from_buckets(buckets: DataFrame) -> DataFrame:
+    """Forecast rows from :func:`bucket_stats` output (one row per series and bucket)."""
+    return _fit(_series_stats(buckets)).filter(_forecastable()).select(*_forecast_columns())
+
+
 def _series_stats(buckets: DataFrame) -> DataFrame:
     """Combine bucket sums into per-series sums, with Σ(x·y) over global positions."""
     with_off = bucket_offsets(buckets, KEYS, "_n")
@@ -195,8 +208,7 @@ def forecast_next(
     ``start <= ts <= end`` count (bounds optional).
     """
     live = live_points(points).filter(within("ts", start, end))
-    stats = _series_stats(_bucket_stats(live, bucket_seconds))
-    return _fit(stats).filter(_forecastable()).select(*_forecast_columns())
+    return forecast_from_buckets(bucket_stats(live, bucket_seconds))
 
 
 def series_report(points: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
@@ -206,7 +218,7 @@ def series_report(points: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
     predicted_next_close are null where no forecast exists.  Both come from the
     same bucket sums, so the points are shuffled once.
     """
-    stats = _fit(_series_stats(_bucket_stats(live_points(points), bucket_seconds)))
+    stats = _fit(_series_stats(bucket_stats(live_points(points), bucket_seconds)))
     stats = stats.withColumn("_avg", F.col("_sum_y") / F.col("_n_close"))
     return _finish_trend(stats, with_forecast=True)
 
