@@ -16,6 +16,10 @@ loop is needed:
 5. ``valid_to`` is the next kept row's ``valid_from``; new versions number on
    from the asset's highest stored version_no.
 6. Union with the stored rows that were not replaced.
+
+Stored versions and changes are unioned into one table and every step is a
+window partitioned by asset_id (the lane column only splits a partition), so
+the whole apply costs one shuffle by asset_id and a sort within it.
 """
 
 from __future__ import annotations
@@ -23,9 +27,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.temporal import VERSION_COLUMNS, current_versions
+from marketlake.functions.temporal import VERSION_COLUMNS
 from marketlake.schemas import ASSET_FIELDS, ASSET_VERSIONS
-from marketlake.sources.tables import dedupe_by_seq
 
 VALID_OPS = ("upsert", "delete")
 UPSERT, DELETE = VALID_OPS
@@ -49,15 +52,64 @@ def _same_fields(prev: dict[str, Column]) -> Column:
     return cond
 
 
-def _split(versions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Changes counted once, with ``_reason`` (null when they may be applied)."""
-    current = current_versions(versions).select("asset_id", F.col("valid_from").alias("_current_from"))
-    joined = dedupe_by_seq(changes).join(current, "asset_id", "left")
+# Lanes of the combined table: stored rows kept as they are, the rows of the
+# version chain being extended, and incoming rows that are not applied.
+_PASS, _CHAIN, _OUT = 0, 1, 2
+
+
+def _combined(versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Stored versions and incoming changes in one table, classified per asset.
+
+    Every step below is a window partitioned by asset_id (and lane), so the
+    whole apply shuffles the two inputs once, by asset_id.
+    """
+    stored = versions.select(
+        "asset_id",
+        F.lit(0).alias("_kind"),
+        F.lit(None).cast("long").alias("seq"),
+        F.when(F.col("is_deleted"), F.lit(DELETE)).otherwise(F.lit(UPSERT)).alias("op"),
+        F.col("valid_from").alias("_at"),
+        *ASSET_FIELDS,
+        "source_id",
+        "version_no",
+        "valid_to",
+        "is_deleted",
+    )
+    incoming = changes.select(
+        "asset_id",
+        F.lit(1).alias("_kind"),
+        "seq",
+        "op",
+        F.col("effective_at").alias("_at"),
+        *ASSET_FIELDS,
+        "source_id",
+        F.lit(None).cast("int").alias("version_no"),
+        F.lit(None).cast("timestamp").alias("valid_to"),
+        F.lit(None).cast("boolean").alias("is_deleted"),
+    )
+    rows = stored.unionByName(incoming)
+    whole = Window.partitionBy("asset_id")
+    order = Window.partitionBy("asset_id").orderBy("_kind", "_at", "seq")
+    stored_open = (F.col("_kind") == 0) & F.col("valid_to").isNull()
+    rows = rows.withColumn("_current_no", F.max(F.when(stored_open, F.col("version_no"))).over(whole))
+    is_current = stored_open & (F.col("version_no") == F.col("_current_no"))
+    rows = rows.withColumn("_is_current", F.coalesce(is_current, F.lit(False)))
+    rows = rows.withColumn("_current_from", F.max(F.when(F.col("_is_current"), F.col("_at"))).over(whole))
+    rows = rows.withColumn("_max_no", F.max("version_no").over(whole))
+    # Redelivered changes share seq, time and asset, so they sit next to each other.
+    copy = (F.col("_kind") == 1) & F.lag("seq").over(order).eqNullSafe(F.col("seq"))
     reason = F.when(~F.col("op").isin(*VALID_OPS), F.lit("bad_op")).when(
-        F.col("_current_from").isNotNull() & (F.col("effective_at") < F.col("_current_from")),
-        F.lit("late"),
+        F.col("_current_from").isNotNull() & (F.col("_at") < F.col("_current_from")), F.lit("late")
+    )
+    rows = rows.withColumn("_copy", copy).withColumn(
+        "_reason", F.when(F.col("_kind") == 1, reason)
     )
-    return joined.withColumn("_reason", reason)
+    lane = (
+        F.when((F.col("_kind") == 0) & ~F.col("_is_current"), F.lit(_PASS))
+        .when(F.col("_copy") | F.col("_reason").isNotNull(), F.lit(_OUT))
+        .otherwise(F.lit(_CHAIN))
+    )
+    return rows.withColumn("_lane", lane)
 
 
 def asset_changes_rejected(versions: DataFrame, changes: DataFrame) -> DataFrame:
@@ -65,81 +117,54 @@ def asset_changes_rejected(versions: DataFrame, changes: DataFrame) -> DataFrame
 
     ``bad_op`` for an operation other than exactly ``upsert`` or ``delete``;
     else ``late`` when dated strictly before the stored current version.
+    Redelivered changes count once.
     """
-    return (
-        _split(versions, changes)
-        .filter(F.col("_reason").isNotNull())
-        .select("seq", "asset_id", "effective_at", F.col("_reason").alias("reason"))
+    rows = _combined(versions, changes)
+    return rows.filter((F.col("_lane") == _OUT) & ~F.col("_copy")).select(
+        "seq", "asset_id", F.col("_at").alias("effective_at"), F.col("_reason").alias("reason")
     )
 
 
 def asset_changes_apply(versions: DataFrame, changes: DataFrame) -> DataFrame:
     """The new asset_versions table after applying ``changes`` (see module doc)."""
-    accepted = _split(versions, changes).filter(F.col("_reason").isNull())
-    events = accepted.select(
-        "asset_id",
-        F.lit(1).alias("_kind"),
-        "seq",
-        "op",
-        F.col("effective_at").alias("_at"),
-        *ASSET_FIELDS,
-        "source_id",
-        F.lit(None).cast("int").alias("_seed_no"),
-        F.lit(None).cast("timestamp").alias("_seed_to"),
-    )
-    touched = accepted.select("asset_id").distinct()
-    seeds = current_versions(versions).join(touched, "asset_id", "left_semi")
-    seed_events = seeds.select(
-        "asset_id",
-        F.lit(0).alias("_kind"),
-        F.lit(None).cast("long").alias("seq"),
-        F.when(F.col("is_deleted"), F.lit(DELETE)).otherwise(F.lit(UPSERT)).alias("op"),
-        F.col("valid_from").alias("_at"),
-        *ASSET_FIELDS,
-        "source_id",
-        F.col("version_no").alias("_seed_no"),
-        F.col("valid_to").alias("_seed_to"),
-    )
-    order = Window.partitionBy("asset_id").orderBy("_kind", "_at", "seq")
-    all_events = seed_events.unionByName(events).withColumn("_attrs_key", _canonical_attributes())
-    prev = {f: F.lag(f).over(order) for f in [*ASSET_FIELDS, "_attrs_key"]}
-    prev_op = F.lag("op").over(order)
-    is_seed = F.col("_kind") == 0
+    rows = _combined(versions, changes).filter(F.col("_lane") != _OUT)
+    chain = Window.partitionBy("asset_id", "_lane").orderBy("_kind", "_at", "seq")
+    rows = rows.withColumn("_attrs_key", _canonical_attributes())
+    prev = {f: F.lag(f).over(chain) for f in [*ASSET_FIELDS, "_attrs_key"]}
+    prev_op = F.lag("op").over(chain)
     keep = (
-        F.when(is_seed, F.lit(True))
+        F.when(F.col("_lane") == _PASS, F.lit(True))
+        .when(F.col("_kind") == 0, F.lit(True))
         .when(
             F.col("op") == UPSERT,
             prev_op.isNull() | (prev_op == DELETE) | ~_same_fields(prev),
         )
         .otherwise(prev_op.eqNullSafe(F.lit(UPSERT)))
     )
-    kept = all_events.withColumn("_keep", keep).filter(F.col("_keep"))
-
-    base = versions.groupBy("asset_id").agg(F.max("version_no").alias("_max_no"))
-    kept = kept.join(base, "asset_id", "left")
+    kept = rows.withColumn("_keep", keep).filter(F.col("_keep"))
     # The window now runs over kept rows only, so lag() is the version a new
     # tombstone closes: it copies that version's fields and source.
-    is_new_tombstone = (F.col("_kind") == 1) & (F.col("op") == DELETE)
+    is_new = (F.col("_lane") == _CHAIN) & (F.col("_kind") == 1)
+    is_new_tombstone = is_new & (F.col("op") == DELETE)
     filled = {
-        f: F.when(is_new_tombstone, F.lag(f).over(order)).otherwise(F.col(f)) for f in _CARRIED
+        f: F.when(is_new_tombstone, F.lag(f).over(chain)).otherwise(F.col(f)) for f in _CARRIED
     }
-    new_count = F.sum(F.col("_kind")).over(order.rowsBetween(Window.unboundedPreceding, 0))
-    next_at = F.lead("_at").over(order)
+    new_count = F.sum(F.col("_kind")).over(chain.rowsBetween(Window.unboundedPreceding, 0))
+    next_at = F.lead("_at").over(chain)
+    in_chain = F.col("_lane") == _CHAIN
     out = kept.select(
         "asset_id",
-        F.when(is_seed, F.col("_seed_no"))
-        .otherwise(F.coalesce(F.col("_max_no"), F.lit(0)) + new_count)
+        F.when(is_new, F.coalesce(F.col("_max_no"), F.lit(0)) + new_count)
+        .otherwise(F.col("version_no"))
         .cast("int")
         .alias("version_no"),
         *[filled[f].alias(f) for f in ASSET_FIELDS],
         filled["source_id"].alias("source_id"),
         F.col("_at").alias("valid_from"),
-        F.when(next_at.isNull() & is_seed, F.col("_seed_to")).otherwise(next_at).alias("valid_to"),
-        (F.col("op") == DELETE).alias("is_deleted"),
+        F.when(in_chain & next_at.isNotNull(), next_at).otherwise(F.col("valid_to")).alias("valid_to"),
+        F.when(is_new, F.col("op") == DELETE).otherwise(F.col("is_deleted")).alias("is_deleted"),
     )
-    replaced = seeds.select("asset_id", "version_no")
-    untouched = versions.join(replaced, ["asset_id", "version_no"], "left_anti")
-    return untouched.select(*VERSION_COLUMNS).unionByName(out.select(*VERSION_COLUMNS))
+    return out.select(*VERSION_COLUMNS)
 
 
 def asset_history_rebuild(changes: DataFrame, spark=None) -> DataFrame:
