@@ -17,9 +17,12 @@ loop is needed:
    from the asset's highest stored version_no.
 6. Union with the stored rows that were not replaced.
 
-Stored versions and changes are unioned into one table and every step is a
-window partitioned by asset_id (the lane column only splits a partition), so
-the whole apply costs one shuffle by asset_id and a sort within it.
+Per-asset facts (current version, highest version_no) are grouped aggregates.
+Steps 3 to 5 are windows over each asset, one shuffle by asset_id in all.  An
+asset with a very long batch of rows (a hot asset) instead goes through
+:mod:`marketlake.functions.ordered`, which works per (asset, day) and carries
+neighbours across days through a small per-day table, so it is spread over
+many tasks.
 """
 
 from __future__ import annotations
@@ -27,13 +30,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.ordered import (
+    with_neighbours,
+    with_previous,
+    with_running_max_before,
+    with_running_sum,
+)
 from marketlake.functions.temporal import VERSION_COLUMNS
 from marketlake.schemas import ASSET_FIELDS, ASSET_VERSIONS
+from marketlake.sources.tables import dedupe_by_seq
 
 VALID_OPS = ("upsert", "delete")
 UPSERT, DELETE = VALID_OPS
 
 _CARRIED = [*ASSET_FIELDS, "source_id"]
+_KEYS = ["asset_id"]
+_ORDER = ["_at", "_kind", "seq"]
+
+# Width of the time buckets that split one asset's history: one day.
+HISTORY_BUCKET_SECONDS = 86_400
+# Versions per bucket when versions are ordered by number.
+VERSION_BUCKET_SIZE = 4096
+# An asset with more rows than this to chain in one batch is split by day.
+HOT_ASSET_ROWS = 1_000_000
+# At most this many hot asset ids are brought to the driver.
+MAX_HOT_ASSETS = 10_000
+
+
+def _time_bucket(col: str, seconds: int = HISTORY_BUCKET_SECONDS) -> Column:
+    return F.floor(F.unix_micros(F.col(col)) / F.lit(seconds * 1_000_000)).cast("long")
 
 
 def _canonical_attributes(col: str = "attributes") -> Column:
@@ -41,28 +66,34 @@ def _canonical_attributes(col: str = "attributes") -> Column:
     return F.array_sort(F.map_entries(F.col(col)))
 
 
-def _same_fields(prev: dict[str, Column]) -> Column:
-    """Null-safe equality of the five business fields with the previous row."""
+def _same_fields(prefix: str) -> Column:
+    """Null-safe equality of the five business fields with the ``prefix`` columns."""
     cond = F.lit(True)
     for f in ASSET_FIELDS:
         if f == "attributes":
-            cond = cond & _canonical_attributes().eqNullSafe(prev["_attrs_key"])
+            cond = cond & F.col("_attrs_key").eqNullSafe(F.col(prefix + "_attrs_key"))
         else:
-            cond = cond & F.col(f).eqNullSafe(prev[f])
+            cond = cond & F.col(f).eqNullSafe(F.col(prefix + f))
     return cond
 
 
+def _asset_facts(versions: DataFrame) -> DataFrame:
+    """Per asset: highest version_no, and number and start of the current version."""
+    open_no = F.when(F.col("valid_to").isNull(), F.col("version_no"))
+    return versions.groupBy("asset_id").agg(
+        F.max("version_no").alias("_max_no"),
+        F.max(open_no).alias("_current_no"),
+        F.max_by("valid_from", open_no).alias("_current_from"),
+    )
+
+
 # Lanes of the combined table: stored rows kept as they are, the rows of the
 # version chain being extended, and incoming rows that are not applied.
 _PASS, _CHAIN, _OUT = 0, 1, 2
 
 
 def _combined(versions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored versions and incoming changes in one table, classified per asset.
-
-    Every step below is a window partitioned by asset_id (and lane), so the
-    whole apply shuffles the two inputs once, by asset_id.
-    """
+    """Stored versions and incoming changes (counted once) in one table, with lanes."""
     stored = versions.select(
         "asset_id",
         F.lit(0).alias("_kind"),
@@ -75,7 +106,7 @@ def _combined(versions: DataFrame, changes: DataFrame) -> DataFrame:
         "valid_to",
         "is_deleted",
     )
-    incoming = changes.select(
+    incoming = dedupe_by_seq(changes).select(
         "asset_id",
         F.lit(1).alias("_kind"),
         "seq",
@@ -87,26 +118,17 @@ def _combined(versions: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("valid_to"),
         F.lit(None).cast("boolean").alias("is_deleted"),
     )
-    rows = stored.unionByName(incoming)
-    whole = Window.partitionBy("asset_id")
-    order = Window.partitionBy("asset_id").orderBy("_kind", "_at", "seq")
-    stored_open = (F.col("_kind") == 0) & F.col("valid_to").isNull()
-    rows = rows.withColumn("_current_no", F.max(F.when(stored_open, F.col("version_no"))).over(whole))
-    is_current = stored_open & (F.col("version_no") == F.col("_current_no"))
-    rows = rows.withColumn("_is_current", F.coalesce(is_current, F.lit(False)))
-    rows = rows.withColumn("_current_from", F.max(F.when(F.col("_is_current"), F.col("_at"))).over(whole))
-    rows = rows.withColumn("_max_no", F.max("version_no").over(whole))
-    # Redelivered changes share seq, time and asset, so they sit next to each other.
-    copy = (F.col("_kind") == 1) & F.lag("seq").over(order).eqNullSafe(F.col("seq"))
+    rows = stored.unionByName(incoming).join(_asset_facts(versions), "asset_id", "left")
+    is_current = (
+        (F.col("_kind") == 0) & F.col("valid_to").isNull() & (F.col("version_no") == F.col("_current_no"))
+    )
     reason = F.when(~F.col("op").isin(*VALID_OPS), F.lit("bad_op")).when(
         F.col("_current_from").isNotNull() & (F.col("_at") < F.col("_current_from")), F.lit("late")
     )
-    rows = rows.withColumn("_copy", copy).withColumn(
-        "_reason", F.when(F.col("_kind") == 1, reason)
-    )
+    rows = rows.withColumn("_reason", F.when(F.col("_kind") == 1, reason))
     lane = (
-        F.when((F.col("_kind") == 0) & ~F.col("_is_current"), F.lit(_PASS))
-        .when(F.col("_copy") | F.col("_reason").isNotNull(), F.lit(_OUT))
+        F.when((F.col("_kind") == 0) & ~F.coalesce(is_current, F.lit(False)), F.lit(_PASS))
+        .when(F.col("_reason").isNotNull(), F.lit(_OUT))
         .otherwise(F.lit(_CHAIN))
     )
     return rows.withColumn("_lane", lane)
@@ -119,59 +141,120 @@ def asset_changes_rejected(versions: DataFrame, changes: DataFrame) -> DataFrame
     else ``late`` when dated strictly before the stored current version.
     Redelivered changes count once.
     """
-    rows = _combined(versions, changes)
-    return rows.filter((F.col("_lane") == _OUT) & ~F.col("_copy")).select(
-        "seq", "asset_id", F.col("_at").alias("effective_at"), F.col("_reason").alias("reason")
+    return (
+        _combined(versions, changes)
+        .filter(F.col("_lane") == _OUT)
+        .select("seq", "asset_id", F.col("_at").alias("effective_at"), F.col("_reason").alias("reason"))
     )
 
 
-def asset_changes_apply(versions: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new asset_versions table after applying ``changes`` (see module doc)."""
-    rows = _combined(versions, changes).filter(F.col("_lane") != _OUT)
-    chain = Window.partitionBy("asset_id", "_lane").orderBy("_kind", "_at", "seq")
-    rows = rows.withColumn("_attrs_key", _canonical_attributes())
-    prev = {f: F.lag(f).over(chain) for f in [*ASSET_FIELDS, "_attrs_key"]}
-    prev_op = F.lag("op").over(chain)
-    keep = (
-        F.when(F.col("_lane") == _PASS, F.lit(True))
-        .when(F.col("_kind") == 0, F.lit(True))
-        .when(
-            F.col("op") == UPSERT,
-            prev_op.isNull() | (prev_op == DELETE) | ~_same_fields(prev),
+def asset_changes_apply(
+    versions: DataFrame, changes: DataFrame, hot_rows: int = HOT_ASSET_ROWS
+) -> DataFrame:
+    """The new asset_versions table after applying ``changes`` (see module doc).
+
+    An asset with more than ``hot_rows`` rows to chain is spread over time
+    buckets; all others are chained with one window per asset.  Finding the
+    hot assets is one small aggregate whose result is bounded: at most
+    ``MAX_HOT_ASSETS`` ids reach the driver, and beyond that every asset takes
+    the bucketed path.
+    """
+    rows = _combined(versions, changes)
+    hot = _hot_assets(rows, hot_rows)
+    untouched = rows.filter(F.col("_lane") == _PASS).select(
+        "asset_id", "version_no", *ASSET_FIELDS, "source_id", F.col("_at").alias("valid_from"),
+        "valid_to", "is_deleted",
+    )
+    chain = rows.filter(F.col("_lane") == _CHAIN).withColumn("_attrs_key", _canonical_attributes())
+    if hot is None:
+        extended = _chain_bucketed(chain)
+    elif not hot:
+        extended = _chain_windowed(chain)
+    else:
+        ids = rows.sparkSession.createDataFrame([(h,) for h in hot], "asset_id string")
+        is_hot = F.broadcast(ids)
+        extended = _chain_windowed(chain.join(is_hot, "asset_id", "left_anti")).unionByName(
+            _chain_bucketed(chain.join(is_hot, "asset_id", "left_semi"))
         )
+    return untouched.select(*VERSION_COLUMNS).unionByName(extended.select(*VERSION_COLUMNS))
+
+
+def _hot_assets(rows: DataFrame, hot_rows: int) -> list[str] | None:
+    """Ids of assets with more than ``hot_rows`` chain rows; None if there are too many."""
+    counts = rows.filter(F.col("_lane") == _CHAIN).groupBy("asset_id").count()
+    found = counts.filter(F.col("count") > hot_rows).select("asset_id").limit(MAX_HOT_ASSETS + 1).collect()
+    if len(found) > MAX_HOT_ASSETS:
+        return None
+    return [r.asset_id for r in found]
+
+
+def _keep() -> Column:
+    prev_op = F.col("_p_op")
+    return (
+        F.when(F.col("_kind") == 0, F.lit(True))
+        .when(F.col("op") == UPSERT, prev_op.isNull() | (prev_op == DELETE) | ~_same_fields("_p_"))
         .otherwise(prev_op.eqNullSafe(F.lit(UPSERT)))
     )
-    kept = rows.withColumn("_keep", keep).filter(F.col("_keep"))
-    # The window now runs over kept rows only, so lag() is the version a new
-    # tombstone closes: it copies that version's fields and source.
-    is_new = (F.col("_lane") == _CHAIN) & (F.col("_kind") == 1)
+
+
+def _versions_from_kept() -> list[Column]:
+    """Output columns from kept rows with _k_* (previous kept), _n__at and _new_count."""
+    is_new = F.col("_kind") == 1
     is_new_tombstone = is_new & (F.col("op") == DELETE)
-    filled = {
-        f: F.when(is_new_tombstone, F.lag(f).over(chain)).otherwise(F.col(f)) for f in _CARRIED
-    }
-    new_count = F.sum(F.col("_kind")).over(chain.rowsBetween(Window.unboundedPreceding, 0))
-    next_at = F.lead("_at").over(chain)
-    in_chain = F.col("_lane") == _CHAIN
-    out = kept.select(
-        "asset_id",
-        F.when(is_new, F.coalesce(F.col("_max_no"), F.lit(0)) + new_count)
+    filled = {f: F.when(is_new_tombstone, F.col("_k_" + f)).otherwise(F.col(f)) for f in _CARRIED}
+    return [
+        F.col("asset_id"),
+        F.when(is_new, F.coalesce(F.col("_max_no"), F.lit(0)) + F.col("_new_count"))
         .otherwise(F.col("version_no"))
         .cast("int")
         .alias("version_no"),
         *[filled[f].alias(f) for f in ASSET_FIELDS],
         filled["source_id"].alias("source_id"),
         F.col("_at").alias("valid_from"),
-        F.when(in_chain & next_at.isNotNull(), next_at).otherwise(F.col("valid_to")).alias("valid_to"),
+        F.when(F.col("_n__at").isNotNull(), F.col("_n__at")).otherwise(F.col("valid_to")).alias("valid_to"),
         F.when(is_new, F.col("op") == DELETE).otherwise(F.col("is_deleted")).alias("is_deleted"),
+    ]
+
+
+_COMPARED = ["op", *[f for f in ASSET_FIELDS if f != "attributes"], "_attrs_key"]
+_KEPT_COLUMNS = ["asset_id", "_kind", "seq", "op", "_at", *_CARRIED, "version_no", "valid_to", "is_deleted", "_max_no"]
+
+
+def _chain_windowed(chain: DataFrame) -> DataFrame:
+    """Chain rows to versions with windows over each asset: one shuffle by asset_id."""
+    w = Window.partitionBy("asset_id").orderBy(*_ORDER)
+    prev = [F.lag(c).over(w).alias("_p_" + c) for c in _COMPARED]
+    kept = chain.select("*", *prev).filter(_keep()).select(*_KEPT_COLUMNS)
+    # The window now runs over kept rows only, so lag() is the version a new
+    # tombstone closes: it copies that version's fields and source.
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    kept = kept.select(
+        "*",
+        *[F.lag(c).over(w).alias("_k_" + c) for c in _CARRIED],
+        F.lead("_at").over(w).alias("_n__at"),
+        F.sum("_kind").over(upto).alias("_new_count"),
     )
-    return out.select(*VERSION_COLUMNS)
+    return kept.select(*_versions_from_kept())
+
+
+def _chain_bucketed(chain: DataFrame) -> DataFrame:
+    """Chain rows to versions per (asset, day), neighbours carried across days."""
+    chain = chain.withColumn("_bucket", _time_bucket("_at"))
+    chain = with_previous(chain, _KEYS, "_bucket", _ORDER, _COMPARED, "_p_")
+    kept = chain.filter(_keep()).select(*_KEPT_COLUMNS, "_bucket")
+    kept = with_neighbours(
+        kept, _KEYS, "_bucket", _ORDER,
+        previous=_CARRIED, following=["_at"], running_sums=["_kind"],
+        prev_prefix="_k_", next_prefix="_n_", sum_prefix="_new_count_",
+    ).withColumnRenamed("_new_count__kind", "_new_count")
+    return kept.select(*_versions_from_kept())
 
 
-def asset_history_rebuild(changes: DataFrame, spark=None) -> DataFrame:
+def asset_history_rebuild(changes: DataFrame, spark=None, hot_rows: int = HOT_ASSET_ROWS) -> DataFrame:
     """The whole history rebuilt from the change log alone, from an empty table."""
     session = spark or changes.sparkSession
     empty = session.createDataFrame([], ASSET_VERSIONS)
-    return asset_changes_apply(empty, changes)
+    return asset_changes_apply(empty, changes, hot_rows)
 
 
 def asset_history_stats(versions: DataFrame) -> DataFrame:
@@ -191,6 +274,8 @@ def asset_live_intervals(versions: DataFrame) -> DataFrame:
     """Maximal intervals during which each asset existed (live versions merged).
 
     Overlapping or touching live intervals merge; live_to is null if unbounded.
+    Intervals are sorted by start; one starts a new island when it begins after
+    every earlier interval has ended.
     """
     far = F.lit(9_223_372_036_854_775_807)
     live = versions.filter(
@@ -199,18 +284,16 @@ def asset_live_intervals(versions: DataFrame) -> DataFrame:
         "asset_id",
         F.unix_micros("valid_from").alias("_from"),
         F.coalesce(F.unix_micros("valid_to"), far).alias("_to"),
+        _time_bucket("valid_from").alias("_bucket"),
     )
-    order = Window.partitionBy("asset_id").orderBy("_from", "_to")
-    reach = F.max("_to").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = live.withColumn(
-        "_start", F.when(reach.isNull() | (F.col("_from") > reach), F.lit(1)).otherwise(F.lit(0))
-    )
-    islands = starts.withColumn(
-        "_island", F.sum("_start").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    merged = islands.groupBy("asset_id", "_island").agg(
-        F.min("_from").alias("_from"), F.max("_to").alias("_to")
+    order = ["_from", "_to"]
+    reach = with_running_max_before(live, _KEYS, "_bucket", order, "_to", "_reach")
+    starts = reach.withColumn(
+        "_start",
+        F.when(F.col("_reach").isNull() | (F.col("_from") > F.col("_reach")), F.lit(1)).otherwise(F.lit(0)),
     )
+    islands = with_running_sum(starts, _KEYS, "_bucket", order, "_start", "_island")
+    merged = islands.groupBy("asset_id", "_island").agg(F.min("_from").alias("_from"), F.max("_to").alias("_to"))
     return merged.select(
         "asset_id",
         F.timestamp_micros("_from").alias("live_from"),
@@ -224,6 +307,7 @@ def asset_live_intervals(versions: DataFrame) -> DataFrame:
 HISTORY_CHECKS = ("inverted", "several_open", "not_contiguous", "double_tombstone", "numbering")
 
 
+
 def asset_history_check(versions: DataFrame) -> DataFrame:
     """Every (asset_id, version_no, failed_check) that breaks a history invariant.
 
@@ -233,25 +317,30 @@ def asset_history_check(versions: DataFrame) -> DataFrame:
     tombstone right after a tombstone.  numbering: the first version_no is not
     1, or one is not the previous plus one.  Versions are ordered by version_no.
     """
-    order = Window.partitionBy("asset_id").orderBy("version_no")
-    whole = Window.partitionBy("asset_id")
     is_open = F.col("valid_to").isNull()
-    next_no = F.lead("version_no").over(order)
-    next_from = F.lead("valid_from").over(order)
-    prev_no = F.lag("version_no").over(order)
-    prev_deleted = F.lag("is_deleted").over(order)
-    open_count = F.sum(F.when(is_open, F.lit(1)).otherwise(F.lit(0))).over(whole)
+    open_counts = versions.groupBy("asset_id").agg(F.count(F.when(is_open, F.lit(1))).alias("_open"))
+    rows = versions.select(
+        "asset_id", "version_no", "valid_from", "valid_to", "is_deleted",
+        F.floor(F.col("version_no") / VERSION_BUCKET_SIZE).cast("long").alias("_bucket"),
+    ).join(open_counts, "asset_id")
+    order = ["version_no", "valid_from"]
+    rows = with_neighbours(
+        rows, _KEYS, "_bucket", order,
+        previous=["version_no", "is_deleted"], following=["version_no", "valid_from"],
+        prev_prefix="_p_", next_prefix="_n_",
+    )
+    prev_no = F.col("_p_version_no")
     checks = {
         "inverted": ~is_open & (F.col("valid_to") < F.col("valid_from")),
-        "several_open": is_open & (open_count > 1),
-        "not_contiguous": next_no.isNotNull()
-        & (is_open | ~F.col("valid_to").eqNullSafe(next_from)),
-        "double_tombstone": F.col("is_deleted") & F.coalesce(prev_deleted, F.lit(False)),
+        "several_open": is_open & (F.col("_open") > 1),
+        "not_contiguous": F.col("_n_version_no").isNotNull()
+        & (is_open | ~F.col("valid_to").eqNullSafe(F.col("_n_valid_from"))),
+        "double_tombstone": F.col("is_deleted") & F.coalesce(F.col("_p_is_deleted"), F.lit(False)),
         "numbering": F.when(prev_no.isNull(), F.col("version_no") != 1).otherwise(
             F.col("version_no") != prev_no + 1
         ),
     }
-    flagged = versions.select(
+    flagged = rows.select(
         "asset_id",
         "version_no",
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks.items()]).alias("_checks"),

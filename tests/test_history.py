@@ -26,23 +26,25 @@ def _version_rows(dicts):
     return normalize_rows([tuple(d[c] for c in VERSION_COLUMNS) for d in dicts])
 
 
+@pytest.mark.parametrize("hot_rows", [history.HOT_ASSET_ROWS, 0, 5])
 @pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
-def test_apply_matches_model(spark, scale):
+def test_apply_matches_model(spark, scale, hot_rows):
     d = scale_dir(scale)
     versions = read_table(spark, d, "asset_versions")
     changes = read_table(spark, d, "asset_changes")
     want, want_rejected = apply_model(_dicts(versions), _dicts(changes))
-    got = history.asset_changes_apply(versions, changes)
+    got = history.asset_changes_apply(versions, changes, hot_rows)
     assert normalize_rows(got.collect()) == _version_rows(want)
     rejected = history.asset_changes_rejected(versions, changes).select("seq", "reason")
     assert sorted(map(tuple, rejected.collect())) == sorted(want_rejected)
 
 
+@pytest.mark.parametrize("hot_rows", [history.HOT_ASSET_ROWS, 0])
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_rebuild_matches_model(spark, scale):
+def test_rebuild_matches_model(spark, scale, hot_rows):
     changes = read_table(spark, scale_dir(scale), "asset_changes")
     want, _ = apply_model([], _dicts(changes))
-    got = history.asset_history_rebuild(changes)
+    got = history.asset_history_rebuild(changes, hot_rows=hot_rows)
     assert normalize_rows(got.collect()) == _version_rows(want)
 
 
@@ -91,9 +93,10 @@ def _history(df):
     return sorted(tuple(r) for r in rows)
 
 
-def test_golden_history(spark):
+@pytest.mark.parametrize("hot_rows", [history.HOT_ASSET_ROWS, 0])
+def test_golden_history(spark, hot_rows):
     changes = spark.createDataFrame(GOLDEN_LOG, ASSET_CHANGES)
-    table = history.asset_history_rebuild(changes)
+    table = history.asset_history_rebuild(changes, hot_rows=hot_rows)
     assert _history(table) == GOLDEN_HISTORY
     # Reads on the same history.
     a = table.filter(F.col("asset_id") == "a")
