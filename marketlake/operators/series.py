@@ -27,6 +27,7 @@ from marketlake.functions.ranking import (
     with_local_positions,
     with_positions,
 )
+from marketlake.functions.ordered import with_next
 from marketlake.functions.series import live_points, order_columns, order_key, within
 from marketlake.schemas import SERIES_KEY
 
@@ -292,6 +293,8 @@ def series_load(points: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
 
 
 __all__ = [
+    "points_gap_report",
+    "series_daily_bars",
     "compare_assets",
     "forecast_next",
     "listed_trend_summary",
@@ -302,3 +305,57 @@ __all__ = [
     "series_report",
     "trend_summary",
 ]
+
+
+def series_daily_bars(points: DataFrame) -> DataFrame:
+    """Daily open/high/low/close bars of every series (UTC days).
+
+    Per (asset_id, data_source_id, day) over live points: open and close are
+    the closes of the day's first and last rows in series order (null if that
+    close is null), high and low the extreme non-null closes, volume the sum of
+    non-null volumes, n_points the row count.  The key includes the day, so a
+    hot series spreads over its days, and partial aggregation runs before the
+    shuffle.
+    """
+    key = order_key()
+    return (
+        live_points(points)
+        .withColumn("day", F.to_date("ts"))
+        .groupBy(*KEYS, "day")
+        .agg(
+            F.min_by("close", key).alias("open"),
+            F.max("close").alias("high"),
+            F.min("close").alias("low"),
+            F.max_by("close", key).alias("close"),
+            F.sum("volume").alias("volume"),
+            F.count(F.lit(1)).alias("n_points"),
+        )
+    )
+
+
+# Gaps longer than this between consecutive live points are reported: three days.
+DEFAULT_MIN_GAP_SECONDS = 3 * 86_400
+
+
+def points_gap_report(points: DataFrame, min_gap_seconds: int = DEFAULT_MIN_GAP_SECONDS) -> DataFrame:
+    """Stretches without live points longer than ``min_gap_seconds``, per series.
+
+    One row per pair of consecutive distinct live timestamps of a series more
+    than ``min_gap_seconds`` apart: gap_start, gap_end and gap_seconds.  The
+    next timestamp comes from per-day windows carried across days
+    (:mod:`marketlake.functions.ordered`), so a hot series is not sorted in one task.
+    """
+    stamps = (
+        live_points(points)
+        .select(*KEYS, "ts")
+        .distinct()
+        .withColumn("_day", F.floor(F.unix_micros("ts") / F.lit(86_400 * 1_000_000)).cast("long"))
+    )
+    paired = with_next(stamps, KEYS, "_day", ["ts"], ["ts"], "_next_")
+    gap = F.unix_micros("_next_ts") - F.unix_micros("ts")
+    return paired.filter(F.col("_next_ts").isNotNull() & (gap > F.lit(int(min_gap_seconds) * 1_000_000))).select(
+        *KEYS,
+        F.col("ts").alias("gap_start"),
+        F.col("_next_ts").alias("gap_end"),
+        (gap / F.lit(1_000_000.0)).alias("gap_seconds"),
+    )

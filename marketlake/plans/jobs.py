@@ -88,6 +88,18 @@ def series_range(
     return series.series_range(_t(spark, tables_dir, "price_points"), start, end)
 
 
+def series_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily open/high/low/close bars of every series."""
+    return series.series_daily_bars(_t(spark, tables_dir, "price_points"))
+
+
+def points_gap_report(
+    spark: SparkSession, tables_dir: str, min_gap_seconds: int = series.DEFAULT_MIN_GAP_SECONDS
+) -> DataFrame:
+    """Stretches longer than ``min_gap_seconds`` without live points, per series."""
+    return series.points_gap_report(_t(spark, tables_dir, "price_points"), min_gap_seconds)
+
+
 # ---------------------------------------------------------------- asset history reads
 
 
