@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import double_text
+from marketlake.schemas import CHART_BODY
 from marketlake.sources.payloads import (
     CHART,
     SNAPSHOT,
@@ -153,27 +154,30 @@ def chart_ingest(charts: DataFrame) -> DataFrame:
     Columns: seq, pos, asset_id, data_source_id (both from the payload row),
     ts (epoch milliseconds as UTC time), close, volume (the ``total_volumes``
     value at the same position, null past its end), fetched_at.
+
+    Bodies are read with the declared chart schema (``from_json``); only the
+    shape check uses the generic parse.  Redelivered payloads are counted once
+    on the narrow exploded points, so bodies are never shuffled.
     """
-    bodies = parsed(charts).filter(body_problem(CHART).isNull())
-    v = F.col("_v")
-    exploded = bodies.select(
+    valid = charts.withColumn("_v", F.try_parse_json(F.col("body"))).filter(body_problem(CHART).isNull())
+    body = F.from_json(F.col("body"), CHART_BODY)
+    exploded = valid.select(
         "seq",
         "asset_id",
         "data_source_id",
         "fetched_at",
-        F.try_variant_get(v, "$.total_volumes", "array<variant>").alias("_vols"),
-        F.posexplode(F.try_variant_get(v, "$.prices", "array<variant>")).alias("pos", "_p"),
+        body["total_volumes"].alias("_vols"),
+        F.posexplode(body["prices"]).alias("pos", "_p"),
     )
-    millis = number(element(F.col("_p"), 0))
-    volume_entry = F.get(F.col("_vols"), F.col("pos"))
-    return exploded.filter(millis.isNotNull()).select(
+    millis = F.get(F.col("_p"), 0)
+    points = exploded.filter(millis.isNotNull()).select(
         "seq",
         F.col("pos").cast("int").alias("pos"),
         "asset_id",
         "data_source_id",
         F.timestamp_millis(millis.cast("long")).alias("ts"),
-        number(element(F.col("_p"), 1)).alias("close"),
-        number(element(volume_entry, 1)).alias("volume"),
+        F.get(F.col("_p"), 1).alias("close"),
+        F.get(F.get(F.col("_vols"), F.col("pos")), 1).alias("volume"),
         "fetched_at",
     )
-
+    return points.dropDuplicates()

@@ -60,9 +60,10 @@ def points_append(stored: DataFrame, batch: DataFrame, batch_time, order: str =
     bad = [c for c in extra if c in RESERVED_MEASURES]
     if bad:
         raise ValueError(f"incoming measures may not use reserved names: {bad}")
-    rows = batch if order != "seq" else dedupe_by_seq(batch)
-    firsts = first_arrivals(rows.filter(~_null_key()), order)
-    added = firsts.join(stored_keys(stored), KEY, "left_anti")
+    # Copies of one message share its seq, so the min_by pick below already
+    # counts them once.
+    firsts = first_arrivals(batch.filter(~_null_key()), order)
+    added = firsts.join(stored.select(*KEY), KEY, "left_anti")
     return added.select(
         *KEY,
         F.lit(batch_time).cast("timestamp").alias("ingested_at"),
