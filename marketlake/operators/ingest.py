@@ -160,14 +160,16 @@ def chart_ingest(charts: DataFrame) -> DataFrame:
     on the narrow exploded points, so bodies are never shuffled.
     """
     valid = charts.withColumn("_v", F.try_parse_json(F.col("body"))).filter(body_problem(CHART).isNull())
-    body = F.from_json(F.col("body"), CHART_BODY)
-    exploded = valid.select(
+    bodies = valid.select(
+        "seq", "asset_id", "data_source_id", "fetched_at", F.from_json(F.col("body"), CHART_BODY).alias("_b")
+    )
+    exploded = bodies.select(
         "seq",
         "asset_id",
         "data_source_id",
         "fetched_at",
-        body["total_volumes"].alias("_vols"),
-        F.posexplode(body["prices"]).alias("pos", "_p"),
+        F.col("_b.total_volumes").alias("_vols"),
+        F.posexplode("_b.prices").alias("pos", "_p"),
     )
     millis = F.get(F.col("_p"), 0)
     points = exploded.filter(millis.isNotNull()).select(

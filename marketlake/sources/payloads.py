@@ -73,7 +73,9 @@ def body_problem(kind: str) -> Column:
     space around the JSON is allowed.  An empty array, ``{}`` and a chart
     without prices are valid and simply load nothing.
     """
-    shape_ok = is_array(F.col("_v")) if kind == SNAPSHOT else is_object(F.col("_v"))
+    # For valid JSON the first character after white space decides the shape.
+    opening = r"^[ \t\r\n]*\[" if kind == SNAPSHOT else r"^[ \t\r\n]*\{"
+    shape_ok = F.col("body").rlike(opening)
     return (
         F.when(F.col("body").isNull(), F.lit("null_body"))
         .when(F.col("_v").isNull(), F.lit("bad_json"))
