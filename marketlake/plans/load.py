@@ -7,6 +7,10 @@
 4. Write the three tables, the quarantined payloads and the rejected entries
    and changes to the output folder.
 
+The parsed changes and chart points are first written to ``<out>/staged/``,
+so the payloads are parsed once; independent outputs are written as
+concurrent jobs.
+
 Bad payloads and entries are written aside and never stop the load.  Every
 output is computed from the inputs alone and written with overwrite, so a
 restarted run writes the same tables, and a rerun on its own output with the
@@ -17,6 +21,8 @@ point keys block the append.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,16 +40,30 @@ _SORT = {
 }
 
 
+def staged_inputs(snapshots: DataFrame, charts: DataFrame) -> dict[str, DataFrame]:
+    """The payloads turned into asset changes and chart points (nothing written)."""
+    return {
+        "snapshot_changes": ingest.snapshot_ingest(snapshots),
+        "chart_points": ingest.chart_ingest(charts),
+    }
+
+
 def load_tables(
     stored: dict[str, DataFrame],
     requests: DataFrame,
     snapshots: DataFrame,
     charts: DataFrame,
     batch_time,
+    staged: dict[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """The new tables and side outputs of a load, as DataFrames (nothing written)."""
-    changes = ingest.snapshot_ingest(snapshots)
-    chart_batch = ingest.chart_ingest(charts).select(
+    """The new tables and side outputs of a load, as DataFrames (nothing written).
+
+    ``staged`` may hold the output of :func:`staged_inputs` read back from
+    files, so the payloads are parsed only once.
+    """
+    staged = staged or staged_inputs(snapshots, charts)
+    changes = staged["snapshot_changes"]
+    chart_batch = staged["chart_points"].select(
         "asset_id",
         "data_source_id",
         "ts",
@@ -65,6 +85,20 @@ def load_tables(
     }
 
 
+def write_all(outputs: dict[str, DataFrame], out: str, max_parallel: int = 4) -> dict[str, DataFrame]:
+    """Write independent outputs as concurrent Spark jobs; returns them read back.
+
+    Each output goes to ``<out>/<name>.parquet``.  Jobs submitted from several
+    threads share the executors, so small writes overlap instead of queueing.
+    """
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = {
+            name: pool.submit(write_parquet, df, f"{out}/{name}.parquet", _SORT.get(name))
+            for name, df in outputs.items()
+        }
+        return {name: f.result() for name, f in futures.items()}
+
+
 def _row_counts(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for name in TABLE_NAMES:
@@ -93,14 +127,16 @@ def full_load(
     inputs = payloads_dir or tables_dir
     out = output_dir(spark, "full_load", out_dir)
     stored = {name: read_table(spark, tables_dir, name) for name in TABLE_NAMES}
+    snapshots = read_table(spark, inputs, "snapshot_payloads")
+    charts = read_table(spark, inputs, "chart_payloads")
+    staged = write_all(staged_inputs(snapshots, charts), f"{out}/staged")
     result = load_tables(
         stored,
         read_table(spark, inputs, "provider_requests"),
-        read_table(spark, inputs, "snapshot_payloads"),
-        read_table(spark, inputs, "chart_payloads"),
+        snapshots,
+        charts,
         batch_time,
+        staged,
     )
-    written = {}
-    for name, df in result.items():
-        written[name] = write_parquet(df, f"{out}/{name}.parquet", _SORT.get(name))
+    written = write_all(result, out)
     return _row_counts(stored, written)
