@@ -250,6 +250,44 @@ def _chain_bucketed(chain: DataFrame) -> DataFrame:
     return kept.select(*_versions_from_kept())
 
 
+def _as_changes(rows: DataFrame, op: str, as_of) -> DataFrame:
+    at = F.col("effective_at") if "effective_at" in rows.columns else F.lit(None).cast("timestamp")
+    default = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+    cols = [
+        F.col("seq").cast("long").alias("seq"),
+        F.lit(op).alias("op"),
+        F.col("asset_id"),
+        F.coalesce(at, default).alias("effective_at"),
+    ]
+    for f in [*ASSET_FIELDS, "source_id"]:
+        if f in rows.columns:
+            cols.append(F.col(f))
+        else:
+            cols.append(F.lit(None).cast(ASSET_VERSIONS[f].dataType).alias(f))
+    return rows.select(*cols)
+
+
+def asset_upsert(versions: DataFrame, upserts: DataFrame, as_of=None) -> DataFrame:
+    """Upsert many assets at once; returns the new asset_versions table.
+
+    ``upserts`` has seq (call order), asset_id, the five business fields and
+    source_id, and optionally effective_at; rows without a time take ``as_of``
+    (now when not given).  An unchanged live asset is left as it is; a changed
+    or deleted one gets a new version.
+    """
+    return asset_changes_apply(versions, _as_changes(upserts, UPSERT, as_of))
+
+
+def asset_delete(versions: DataFrame, deletes: DataFrame, as_of=None) -> DataFrame:
+    """Delete many assets at once (seq, asset_id, optional effective_at); returns the new table.
+
+    Each live asset gets a tombstone copying its current fields and source;
+    unknown and already deleted assets are left as they are.
+    """
+    keep = ["seq", "asset_id"] + (["effective_at"] if "effective_at" in deletes.columns else [])
+    return asset_changes_apply(versions, _as_changes(deletes.select(*keep), DELETE, as_of))
+
+
 def asset_history_rebuild(changes: DataFrame, spark=None, hot_rows: int = HOT_ASSET_ROWS) -> DataFrame:
     """The whole history rebuilt from the change log alone, from an empty table."""
     session = spark or changes.sparkSession

@@ -138,3 +138,21 @@ def test_history_invariants_hold_after_apply(spark):
     assert history.asset_history_check(rebuilt).count() == 0
     open_per_asset = rebuilt.filter(F.col("valid_to").isNull()).groupBy("asset_id").count()
     assert open_per_asset.filter(F.col("count") != 1).count() == 0
+
+
+def test_upsert_and_delete_calls(spark):
+    from pyspark.sql.types import StructType
+
+    empty = spark.createDataFrame([], ASSET_VERSIONS)
+    fields = ["seq", "asset_id", "symbol", "instrument_class", "description", "region_of_origin", "attributes", "source_id"]
+    schema = StructType([ASSET_CHANGES[f] for f in fields])
+    first = spark.createDataFrame([(1, "a", "S", "crypto", "d", "Global", {"price": "1"}, "p1")], schema)
+    table = history.asset_upsert(empty, first, as_of=utc(2026, 1, 1))
+    same = spark.createDataFrame([(2, "a", "S", "crypto", "d", "Global", {"price": "1"}, "p2")], schema)
+    table = spark.createDataFrame(history.asset_upsert(table, same, as_of=utc(2026, 1, 2)).collect(), ASSET_VERSIONS)
+    assert table.count() == 1
+    gone = spark.createDataFrame([(3, "a"), (4, "zz")], "seq long, asset_id string")
+    table = history.asset_delete(table, gone, as_of=utc(2026, 1, 3))
+    rows = sorted(table.collect(), key=lambda r: r.version_no)
+    assert [(r.version_no, r.is_deleted, r.source_id, r.attributes["price"]) for r in rows] == [
+        (1, False, "p1", "1"), (2, True, "p1", "1")]
