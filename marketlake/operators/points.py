@@ -33,6 +33,19 @@ def stored_keys(stored: DataFrame) -> DataFrame:
     return stored.select(*KEY).distinct()
 
 
+def stored_near(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """Stored rows with ts inside the batch's time range: the only ones it can collide with.
+
+    The range is two scalars computed from the batch; as a filter on ``ts`` it
+    reaches the Parquet scan, so a table laid out by time is read only where
+    the batch falls, and the anti-join shuffles only those keys.
+    """
+    lo, hi = batch.agg(F.min("ts"), F.max("ts")).first()
+    if lo is None:
+        return stored.filter(F.lit(False))
+    return stored.filter((F.col("ts") >= F.lit(lo)) & (F.col("ts") <= F.lit(hi)))
+
+
 def first_arrivals(batch: DataFrame, order: str = "seq") -> DataFrame:
     """Per key, the incoming row that arrived first, by ``order``.
 
@@ -63,7 +76,7 @@ def points_append(stored: DataFrame, batch: DataFrame, batch_time, order: str =
     # Copies of one message share its seq, so the min_by pick below already
     # counts them once.
     firsts = first_arrivals(batch.filter(~_null_key()), order)
-    added = firsts.join(stored.select(*KEY), KEY, "left_anti")
+    added = firsts.join(stored_near(stored, batch).select(*KEY), KEY, "left_anti")
     return added.select(
         *KEY,
         F.lit(batch_time).cast("timestamp").alias("ingested_at"),
@@ -84,7 +97,7 @@ def points_append_dropped(stored: DataFrame, batch: DataFrame) -> DataFrame:
     rows = dedupe_by_seq(batch)
     keyed = rows.filter(~_null_key())
     winners = first_arrivals(keyed).select(*KEY, F.col("seq").alias("_winner"))
-    known = stored_keys(stored).withColumn("_stored", F.lit(True))
+    known = stored_keys(stored_near(stored, keyed)).withColumn("_stored", F.lit(True))
     checked = keyed.join(known, KEY, "left").join(winners, KEY, "left")
     dropped = checked.filter(F.col("_stored").isNotNull() | (F.col("seq") != F.col("_winner")))
     dropped = dropped.select(

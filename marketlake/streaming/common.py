@@ -50,23 +50,32 @@ def stream_table(
 
 
 class BatchFolder:
-    """A table written one micro-batch at a time, as ``<root>/batch=<id>``."""
+    """A table written one micro-batch at a time, as ``<root>/batch=<id>``.
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    With ``partition_by``, each batch is further split into folders by those
+    columns (for example the day of a timestamp), so a later micro-batch that
+    filters on them reads only the folders it needs.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, partition_by: list[str] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = list(partition_by or [])
         make_dirs(spark, self.root)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
-            f"{self.root}/{BATCH}={int(batch_id)}"
-        )
+        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.root}/{BATCH}={int(batch_id)}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All written rows with their batch id; only batches < ``before`` if given."""
-        schema = StructType([*self.schema.fields, StructField(BATCH, LongType())])
-        df = self.spark.read.schema(schema).parquet(self.root)
+        data = [f for f in self.schema.fields if f.name not in self.partition_by]
+        parts = [f for f in self.schema.fields if f.name in self.partition_by]
+        schema = StructType([*data, StructField(BATCH, LongType()), *parts])
+        df = self.spark.read.schema(schema).parquet(self.root).select(*self.schema.fieldNames(), BATCH)
         return df if before is None else df.filter(F.col(BATCH) < F.lit(int(before)))
 
     def latest(self, keys: list[str]) -> DataFrame:
@@ -98,3 +107,22 @@ def start_batches(stream: DataFrame, process, checkpoint: str, name: str, output
         .trigger(availableNow=True)
         .start()
     )
+
+
+# Number of hash buckets that split per-asset stream state into folders.
+ASSET_STATE_BUCKETS = 64
+
+
+def asset_state_bucket(col: str = "asset_id"):
+    """Folder bucket of an asset id for per-asset stream state."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(ASSET_STATE_BUCKETS)).cast("int")
+
+
+def day_number(col: str = "ts"):
+    """Days since the epoch of a timestamp, as a folder key for time-keyed state."""
+    return F.floor(F.unix_micros(F.col(col)) / F.lit(86_400 * 1_000_000)).cast("long")
+
+
+def distinct_values(df: DataFrame, col: str) -> list:
+    """The distinct values of a column whose range is bounded (days, buckets)."""
+    return [r[0] for r in df.select(col).distinct().collect()]

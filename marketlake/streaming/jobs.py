@@ -23,6 +23,9 @@ from marketlake.sources.tables import read_table
 from marketlake.streaming.common import (
     BATCH,
     BatchFolder,
+    asset_state_bucket,
+    day_number,
+    distinct_values,
     run_to_end,
     start_batches,
     stream_table,
@@ -52,19 +55,30 @@ def points_stream_append(
     """
     work = work_dir_for(spark, "points_stream_append", work_dir)
     stored = read_table(spark, tables_dir, "price_points")
-    schema = points.points_append(stored, _empty(spark, "point_batches"), batch_time).schema
-    added = BatchFolder(spark, f"{work}/price_points_added", schema)
+    schema = points.points_append(stored, _empty(spark, "point_batches"), batch_time).select(
+        "*", day_number().alias("_day")
+    ).schema
+    added = BatchFolder(spark, f"{work}/price_points_added", schema, partition_by=["_day"])
     null_keys = BatchFolder(spark, f"{work}/null_key_points", TABLES["point_batches"])
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        known = stored.select(*KEY).unionByName(added.read(before=batch_id).select(*KEY))
-        added.write(points.points_append(known, batch, batch_time), batch_id)
+        earlier = _added_near(added, batch, batch_id)
+        known = stored.select(*KEY).unionByName(earlier)
+        out = points.points_append(known, batch, batch_time)
+        added.write(out.withColumn("_day", day_number()), batch_id)
         null_key = F.col("asset_id").isNull() | F.col("data_source_id").isNull() | F.col("ts").isNull()
         null_keys.write(batch.filter(null_key), batch_id)
 
     source = stream_table(spark, source_dir or tables_dir, "point_batches", max_files_per_trigger)
     run_to_end(start_batches(source, process, f"{work}/checkpoint", "points_stream_append"))
-    return added.read().drop(BATCH)
+    return added.read().drop(BATCH, "_day")
+
+
+def _added_near(added: BatchFolder, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Keys added by earlier micro-batches on the days this batch covers (folder-pruned)."""
+    days = distinct_values(batch.filter(F.col("ts").isNotNull()).select(day_number().alias("_day")), "_day")
+    earlier = added.read(before=batch_id)
+    return earlier.filter(F.col("_day").isin(days) if days else F.lit(False)).select(*KEY)
 
 
 def retractions_stream_apply(
@@ -110,15 +124,24 @@ def asset_changes_stream(
     """
     work = work_dir_for(spark, "asset_changes_stream", work_dir)
     versions = read_table(spark, tables_dir, "asset_versions")
-    log = BatchFolder(spark, f"{work}/asset_changes", TABLES["asset_changes"])
+    log_schema = _empty(spark, "asset_changes").select("*", asset_state_bucket().alias("_part")).schema
+    log = BatchFolder(spark, f"{work}/asset_changes", log_schema, partition_by=["_part"])
     hist = BatchFolder(spark, f"{work}/asset_history", ASSET_VERSIONS)
     rejected_schema = history.asset_changes_rejected(versions, _empty(spark, "asset_changes")).schema
     rejected = BatchFolder(spark, f"{work}/asset_changes_rejected", rejected_schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.withColumn("_part", asset_state_bucket())
         log.write(batch, batch_id)
         touched = batch.select("asset_id").distinct()
-        so_far = log.read(before=batch_id + 1).join(touched, "asset_id", "left_semi").drop(BATCH)
+        parts = distinct_values(batch, "_part")
+        so_far = (
+            log.read(before=batch_id + 1)
+            .filter(F.col("_part").isin(parts))
+            .join(touched, "asset_id", "left_semi")
+            .drop(BATCH, "_part")
+        )
+        batch = batch.drop("_part")
         base = versions.join(touched, "asset_id", "left_semi")
         hist.write(history.asset_changes_apply(base, so_far), batch_id)
         rejected.write(history.asset_changes_rejected(base, batch), batch_id)
@@ -183,17 +206,24 @@ def forecast_next_stream(
     source = stream_table(spark, source_dir or tables_dir, "price_points", max_files_per_trigger)
     row_cols = [*SERIES, "ts", "ingested_at", "close", "volume"]
     rows_schema = live_points(_empty(spark, "price_points")).select(
-        *row_cols, time_bucket("ts", bucket_seconds).alias(BUCKET)
+        *row_cols, time_bucket("ts", bucket_seconds).alias(BUCKET), day_number().alias("_day")
     ).schema
-    rows = BatchFolder(spark, f"{work}/live_points", rows_schema)
+    rows = BatchFolder(spark, f"{work}/live_points", rows_schema, partition_by=["_day"])
     stats_schema = series.bucket_stats(_empty(spark, "price_points"), bucket_seconds).schema
     buckets = BatchFolder(spark, f"{work}/bucket_sums", stats_schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        live = live_points(batch).select(*row_cols, time_bucket("ts", bucket_seconds).alias(BUCKET))
+        live = live_points(batch).select(
+            *row_cols, time_bucket("ts", bucket_seconds).alias(BUCKET), day_number().alias("_day")
+        )
         rows.write(live, batch_id)
         touched = live.select(*SERIES, BUCKET).distinct()
-        so_far = rows.read(before=batch_id + 1).join(touched, [*SERIES, BUCKET], "left_semi")
+        days = distinct_values(live, "_day")
+        so_far = (
+            rows.read(before=batch_id + 1)
+            .filter(F.col("_day").isin(days) if days else F.lit(False))
+            .join(touched, [*SERIES, BUCKET], "left_semi")
+        )
         buckets.write(series.bucket_stats(so_far.select(*row_cols), bucket_seconds), batch_id)
 
     run_to_end(start_batches(source, process, f"{work}/checkpoint", "forecast_next_stream"))
@@ -226,11 +256,11 @@ def payload_stream_load(
         stored["providers"], read_table(spark, inputs, "provider_requests"), batch_time
     )
     empty_snap, empty_chart = _empty(spark, "snapshot_payloads"), _empty(spark, "chart_payloads")
-    entries_schema = ingest.snapshot_entries(empty_snap).schema
     rejects_schema = ingest.snapshot_entries_rejected(empty_snap).schema
     quarantine_schema = ingest.landed_payloads_quarantine(empty_snap, empty_chart).schema
     late_schema = history.asset_changes_rejected(versions, _empty(spark, "asset_changes")).schema
-    entries = BatchFolder(spark, f"{work}/snapshot_entries", entries_schema)
+    entries_schema = ingest.snapshot_entries(empty_snap).select("*", asset_state_bucket().alias("_part")).schema
+    entries = BatchFolder(spark, f"{work}/snapshot_entries", entries_schema, partition_by=["_part"])
     entry_rejects = BatchFolder(spark, f"{work}/snapshot_entries_rejected", rejects_schema)
     hist = BatchFolder(spark, f"{work}/asset_history", ASSET_VERSIONS)
     late = BatchFolder(spark, f"{work}/asset_changes_rejected", late_schema)
@@ -239,22 +269,33 @@ def payload_stream_load(
 
     def process_snapshots(batch: DataFrame, batch_id: int) -> None:
         found = ingest.snapshot_entries(batch)
-        entries.write(found.filter(F.col("reason").isNull()), batch_id)
+        valid = found.filter(F.col("reason").isNull()).withColumn("_part", asset_state_bucket())
+        entries.write(valid, batch_id)
+        parts = distinct_values(valid, "_part")
         entry_rejects.write(ingest.snapshot_entries_rejected(batch), batch_id)
         snap_quarantine.write(ingest.landed_payloads_quarantine(batch, empty_chart), batch_id)
         touched = found.filter(F.col("reason").isNull()).select("asset_id").distinct()
-        so_far = entries.read(before=batch_id + 1).join(touched, "asset_id", "left_semi").drop(BATCH)
+        so_far = (
+            entries.read(before=batch_id + 1)
+            .filter(F.col("_part").isin(parts) if parts else F.lit(False))
+            .join(touched, "asset_id", "left_semi")
+            .drop(BATCH, "_part")
+        )
         changes = ingest.changes_from_entries(so_far)
         base = versions.join(touched, "asset_id", "left_semi")
         hist.write(history.asset_changes_apply(base, changes), batch_id)
         late.write(history.asset_changes_rejected(base, changes), batch_id)
 
-    chart_schema = points.points_append(stored_points, _chart_batch(empty_chart), batch_time, "_arrival").schema
-    added = BatchFolder(spark, f"{work}/price_points_added", chart_schema)
+    chart_schema = points.points_append(stored_points, _chart_batch(empty_chart), batch_time, "_arrival").select(
+        "*", day_number().alias("_day")
+    ).schema
+    added = BatchFolder(spark, f"{work}/price_points_added", chart_schema, partition_by=["_day"])
 
     def process_charts(batch: DataFrame, batch_id: int) -> None:
-        known = stored_points.select(*KEY).unionByName(added.read(before=batch_id).select(*KEY))
-        added.write(points.points_append(known, _chart_batch(batch), batch_time, "_arrival"), batch_id)
+        chart_batch = _chart_batch(batch)
+        known = stored_points.select(*KEY).unionByName(_added_near(added, chart_batch, batch_id))
+        out = points.points_append(known, chart_batch, batch_time, "_arrival")
+        added.write(out.withColumn("_day", day_number()), batch_id)
         chart_quarantine.write(ingest.landed_payloads_quarantine(empty_snap, batch), batch_id)
 
     snaps = stream_table(spark, inputs, "snapshot_payloads", max_files_per_trigger)
