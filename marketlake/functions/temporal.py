@@ -22,6 +22,8 @@ VERSION_COLUMNS = [f.name for f in ASSET_VERSIONS.fields]
 
 # Width of the time buckets that split the as-of range join: 30 days.
 DEFAULT_ASOF_BUCKET_DAYS = 30
+# Copies of each open version, so one asset's keys spread over this many tasks.
+OPEN_VERSION_SALTS = 32
 
 
 def highest_version(candidates: DataFrame, keys=("asset_id",)) -> DataFrame:
@@ -71,8 +73,10 @@ def resolve_visible(
     The range join is split into fixed time buckets: each closed version is
     listed once per bucket it overlaps and joined on (asset_id, bucket), so a
     key is compared only with versions near its time, never with an asset's
-    whole history.  Open versions (at most a few per asset) join on asset_id
-    alone.  Returns the key columns plus all version columns.
+    whole history.  Open versions (at most a few per asset) are copied into
+    a fixed number of salts and joined on (asset_id, salt), the key taking the
+    salt of its time, so a hot asset's keys spread over many tasks.  Returns
+    the key columns plus all version columns.
     """
     keys = keys.select("asset_id", t_col).distinct()
     at_now = keys.filter(F.col(t_col).isNull())
@@ -96,9 +100,12 @@ def resolve_visible(
     closed_hits = at_time.join(closed, ["asset_id", "_b"]).filter(
         (F.col("valid_from") <= vt) & (vt < F.col("valid_to"))
     )
-    open_hits = at_time.join(versions.filter(F.col("valid_to").isNull()), "asset_id").filter(
-        F.col("valid_from") <= vt
-    )
+    # Open versions are few per asset but may meet very many keys of a hot
+    # asset: copy each into every salt and give each key one salt from its time.
+    salts = F.explode(F.sequence(F.lit(0), F.lit(OPEN_VERSION_SALTS - 1)))
+    open_versions = versions.filter(F.col("valid_to").isNull()).withColumn("_salt", salts)
+    salted_keys = at_time.withColumn("_salt", F.pmod(F.xxhash64(vt), F.lit(OPEN_VERSION_SALTS)).cast("int"))
+    open_hits = salted_keys.join(open_versions, ["asset_id", "_salt"]).filter(F.col("valid_from") <= vt)
     hits = closed_hits.select("asset_id", t_col, *VERSION_COLUMNS[1:]).unionByName(
         open_hits.select("asset_id", t_col, *VERSION_COLUMNS[1:])
     )
