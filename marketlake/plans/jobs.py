@@ -264,8 +264,8 @@ def points_append(
     out = output_dir(spark, "points_append", out_dir)
     stored = _t(spark, tables_dir, "price_points")
     batch = _t(spark, tables_dir, "point_batches")
-    dropped = points.points_append_dropped(stored, batch)
-    write_parquet(dropped.filter(F.col("reason") == "null_key"), f"{out}/null_key_points.parquet")
+    null_key = F.col("asset_id").isNull() | F.col("data_source_id").isNull() | F.col("ts").isNull()
+    write_parquet(batch.filter(null_key).dropDuplicates(["seq"]), f"{out}/null_key_points.parquet")
     added = points.points_append(stored, batch, batch_time)
     return write_parquet(added, f"{out}/price_points.parquet", ["asset_id", "data_source_id", "ts"])
 
