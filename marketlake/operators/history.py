@@ -403,3 +403,42 @@ def export_json(versions: DataFrame) -> DataFrame:
         "version_no",
         F.to_json(F.struct(*VERSION_COLUMNS), options).alias("json_text"),
     )
+
+
+def attribute_changes(versions: DataFrame) -> DataFrame:
+    """Per asset and attribute key, each change between consecutive live versions.
+
+    Live versions of an asset are taken in version_no order; each one after
+    the first is compared with the live version before it.  One row per key
+    whose value differs (a key present on one side only counts, and null
+    equals null): asset_id, attr_key, version_no and changed_at (the newer
+    version's number and valid_from), old_value and new_value (null when the
+    key is absent on that side).  Tombstones are skipped, so a revival is
+    compared with the version before the deletion.
+    """
+    live = versions.filter(~F.col("is_deleted")).select(
+        "asset_id",
+        "version_no",
+        "valid_from",
+        F.coalesce(F.col("attributes"), F.create_map().cast(ASSET_VERSIONS["attributes"].dataType)).alias("_attrs"),
+        F.floor(F.col("version_no") / VERSION_BUCKET_SIZE).cast("long").alias("_bucket"),
+    )
+    paired = with_previous(live, _KEYS, "_bucket", ["version_no"], ["version_no", "_attrs"], "_p_")
+    paired = paired.filter(F.col("_p_version_no").isNotNull())
+    old, new = F.col("_p__attrs"), F.col("_attrs")
+    keys = F.array_distinct(F.concat(F.map_keys(old), F.map_keys(new)))
+    rows = paired.select("asset_id", "version_no", "valid_from", old.alias("_old"), new.alias("_new"), F.explode(keys).alias("attr_key"))
+    k = F.col("attr_key")
+    in_old = F.array_contains(F.map_keys(F.col("_old")), k)
+    in_new = F.array_contains(F.map_keys(F.col("_new")), k)
+    old_value = F.when(in_old, F.element_at(F.col("_old"), k))
+    new_value = F.when(in_new, F.element_at(F.col("_new"), k))
+    changed = (in_old != in_new) | ~old_value.eqNullSafe(new_value)
+    return rows.filter(changed).select(
+        "asset_id",
+        "attr_key",
+        "version_no",
+        F.col("valid_from").alias("changed_at"),
+        old_value.alias("old_value"),
+        new_value.alias("new_value"),
+    )

@@ -169,6 +169,11 @@ def asset_live_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.asset_live_intervals(_t(spark, tables_dir, "asset_versions"))
 
 
+def attribute_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per asset and attribute key, each value change between consecutive live versions."""
+    return history.attribute_changes(_t(spark, tables_dir, "asset_versions"))
+
+
 def asset_history_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation report: every version breaking a history invariant."""
     return history.asset_history_check(_t(spark, tables_dir, "asset_versions"))

@@ -156,3 +156,21 @@ def test_upsert_and_delete_calls(spark):
     rows = sorted(table.collect(), key=lambda r: r.version_no)
     assert [(r.version_no, r.is_deleted, r.source_id, r.attributes["price"]) for r in rows] == [
         (1, False, "p1", "1"), (2, True, "p1", "1")]
+
+
+def test_attribute_changes_golden(spark):
+    def v(no, attrs, deleted=False):
+        return ("a", no, "S", "crypto", "d", "Global", attrs, "p1", utc(2026, 1, no), None, deleted)
+
+    rows = [v(1, {"x": "1", "y": "2"}), v(2, {"x": "1", "y": None}), v(3, {"x": "1", "y": None}, True),
+            v(4, {"x": "5", "z": "9"}), v(5, None)]
+    table = spark.createDataFrame(rows, ASSET_VERSIONS)
+    got = sorted((r.version_no, r.attr_key, r.old_value, r.new_value) for r in history.attribute_changes(table).collect())
+    assert got == [
+        (2, "y", "2", None),
+        (4, "x", "1", "5"),
+        (4, "y", None, None),
+        (4, "z", None, "9"),
+        (5, "x", "5", None),
+        (5, "z", "9", None),
+    ]
