@@ -118,7 +118,7 @@ def asset_changes_stream(
 
     Changes take effect in (effective_at, seq) order, not arrival order: each
     micro-batch re-applies, for the assets it touches, every change received
-    so far to the history read at the start.  Lateness is judged against that
+    so far to the history read at the start.  Lateness is measured against that
     starting history.  The final table takes each asset's rows from the last
     micro-batch that touched it.
     """
