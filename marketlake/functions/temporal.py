@@ -26,18 +26,21 @@ DEFAULT_ASOF_BUCKET_DAYS = 30
 OPEN_VERSION_SALTS = 32
 
 
-def highest_version(candidates: DataFrame, keys=("asset_id",)) -> DataFrame:
-    """Per key, the candidate version row with the highest version_no."""
-    return (
-        candidates.groupBy(*keys)
-        .agg(F.max_by(F.struct(*VERSION_COLUMNS), "version_no").alias("_v"))
-        .select(*[c for c in keys if c not in VERSION_COLUMNS], "_v.*")
-    )
+def highest_version(candidates: DataFrame, versions: DataFrame, keys=("asset_id",)) -> DataFrame:
+    """Per key, the full version row with the highest version_no among the candidates.
+
+    The pick is a hash aggregate of ``max(version_no)``; the version's columns
+    are then joined from ``versions`` on (asset_id, version_no), which is
+    unique there, so no sort-based aggregate of whole rows is needed.
+    """
+    best = candidates.groupBy(*keys).agg(F.max("version_no").alias("version_no"))
+    extra = [c for c in keys if c != "asset_id"]
+    return best.join(versions, ["asset_id", "version_no"]).select(*extra, *VERSION_COLUMNS)
 
 
 def current_versions(versions: DataFrame) -> DataFrame:
     """Each asset's open version with the highest version_no, tombstones included."""
-    return highest_version(versions.filter(F.col("valid_to").isNull()))
+    return highest_version(versions.filter(F.col("valid_to").isNull()), versions)
 
 
 def valid_at(t: Column) -> Column:
@@ -46,7 +49,7 @@ def valid_at(t: Column) -> Column:
 
 def versions_as_of(versions: DataFrame, at) -> DataFrame:
     """Each asset's version valid at ``at``, tombstones included."""
-    return highest_version(versions.filter(valid_at(F.lit(at))))
+    return highest_version(versions.filter(valid_at(F.lit(at))), versions)
 
 
 def visible(df: DataFrame) -> DataFrame:
@@ -106,9 +109,9 @@ def resolve_visible(
     open_versions = versions.filter(F.col("valid_to").isNull()).withColumn("_salt", salts)
     salted_keys = at_time.withColumn("_salt", F.pmod(F.xxhash64(vt), F.lit(OPEN_VERSION_SALTS)).cast("int"))
     open_hits = salted_keys.join(open_versions, ["asset_id", "_salt"]).filter(F.col("valid_from") <= vt)
-    hits = closed_hits.select("asset_id", t_col, *VERSION_COLUMNS[1:]).unionByName(
-        open_hits.select("asset_id", t_col, *VERSION_COLUMNS[1:])
+    hits = closed_hits.select("asset_id", t_col, "version_no").unionByName(
+        open_hits.select("asset_id", t_col, "version_no")
     )
-    picked = highest_version(hits, keys=("asset_id", t_col))
+    picked = highest_version(hits, versions, keys=("asset_id", t_col))
     picked = visible(picked).select("asset_id", t_col, *VERSION_COLUMNS[1:])
     return picked.unionByName(now)
