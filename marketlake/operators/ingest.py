@@ -20,7 +20,6 @@ from marketlake.sources.payloads import (
     CHART,
     SNAPSHOT,
     body_problem,
-    element,
     field,
     is_object,
     is_string,

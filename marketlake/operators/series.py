@@ -11,6 +11,8 @@ A series is the live points of one (asset_id, data_source_id) in series order
   time buckets (:mod:`marketlake.functions.ranking`), so no series is sorted
   in one task; the least-squares sums are combined from per-bucket sums.
 * ``series_load`` / ``series_range`` give every live point its position.
+* ``series_daily_bars`` rolls points up to daily open/high/low/close bars, and
+  ``points_gap_report`` lists long stretches without points in each feed.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.ordered import with_next
 from marketlake.functions.ranking import (
     BUCKET,
     DEFAULT_BUCKET_SECONDS,
@@ -27,7 +30,6 @@ from marketlake.functions.ranking import (
     with_local_positions,
     with_positions,
 )
-from marketlake.functions.ordered import with_next
 from marketlake.functions.series import live_points, order_columns, order_key, within
 from marketlake.schemas import SERIES_KEY
 
@@ -63,7 +65,7 @@ TREND_MIN_POINTS = 2
 FORECAST_MIN_POINTS = 5
 
 
-def _finish_trend(agg: DataFrame, with_forecast: bool = False) -> DataFrame:
+def finish_trend(agg: DataFrame, with_forecast: bool = False) -> DataFrame:
     """From per-series aggregates (_n, _n_close, _first, _last, …) to trend rows.
 
     With ``with_forecast``, also the three forecast columns, null where the
@@ -125,11 +127,6 @@ def trend_aggregates(live: DataFrame) -> DataFrame:
     )
 
 
-def finish_trend(agg: DataFrame) -> DataFrame:
-    """Trend rows from :func:`trend_aggregates` output."""
-    return _finish_trend(agg)
-
-
 def bucket_stats(live: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Per (series, time bucket) sums for the trend and the position fit."""
     local = with_local_positions(live, KEYS, "ts", order_columns(), bucket_seconds)
@@ -221,7 +218,7 @@ def series_report(points: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECOND
     """
     stats = _fit(_series_stats(bucket_stats(live_points(points), bucket_seconds)))
     stats = stats.withColumn("_avg", F.col("_sum_y") / F.col("_n_close"))
-    return _finish_trend(stats, with_forecast=True)
+    return finish_trend(stats, with_forecast=True)
 
 
 def compare_assets(pairs: DataFrame, trend: DataFrame) -> DataFrame:
@@ -292,19 +289,6 @@ def series_load(points: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS)
     return series_range(points, None, None, bucket_seconds)
 
 
-__all__ = [
-    "points_gap_report",
-    "series_daily_bars",
-    "compare_assets",
-    "forecast_next",
-    "listed_trend_summary",
-    "series_catalog",
-    "series_latest_point",
-    "series_load",
-    "series_range",
-    "series_report",
-    "trend_summary",
-]
 
 
 def series_daily_bars(points: DataFrame) -> DataFrame:
