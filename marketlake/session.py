@@ -58,17 +58,30 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/marketlake/{job}/{uuid.uuid4().hex}"
 
 
-def build_session(app_name: str = "marketlake", master: str | None = None) -> SparkSession:
-    """A session with the settings the jobs are tuned for (AQE on, UTC)."""
+# Settings the jobs are tuned for.  Adaptive execution sizes shuffle
+# partitions from the data (about 128 MB each), turns small join sides into
+# broadcasts at run time and splits skewed join partitions; file splits of
+# 256 MB keep scan tasks few on large tables.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(
+    app_name: str = "marketlake", master: str | None = None, **settings: str
+) -> SparkSession:
+    """A session with :data:`SESSION_SETTINGS`, plus any ``settings`` given."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    spark = (
-        builder.config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
-    return spark
+    for key, value in {**SESSION_SETTINGS, **settings}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
