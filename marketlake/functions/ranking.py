@@ -65,7 +65,13 @@ def with_positions(
     ``keys`` must not be null.  Exact copies get successive positions.
     """
     local = with_local_positions(df, keys, ts_col, order, bucket_seconds)
-    counts = local.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    # Counted from the input, so this branch is a partial aggregate of the
+    # scan rather than a second pass over the sorted window.
+    counts = (
+        df.withColumn(BUCKET, time_bucket(ts_col, bucket_seconds))
+        .groupBy(*keys, BUCKET)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     offsets = bucket_offsets(counts, keys, "_n").select(*keys, BUCKET, OFFSET)
     return (
         local.join(offsets, [*keys, BUCKET])
