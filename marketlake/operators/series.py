@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.ordered import with_next
+from marketlake.functions.ordered import with_next, with_previous
 from marketlake.functions.ranking import (
     BUCKET,
     DEFAULT_BUCKET_SECONDS,
@@ -343,3 +343,30 @@ def points_gap_report(points: DataFrame, min_gap_seconds: int = DEFAULT_MIN_GAP_
         F.col("_next_ts").alias("gap_end"),
         (gap / F.lit(1_000_000.0)).alias("gap_seconds"),
     )
+
+
+def series_daily_returns(points: DataFrame) -> DataFrame:
+    """Day-over-day return of every series' daily close.
+
+    One row per daily bar (see :func:`series_daily_bars`) that has an earlier
+    bar in its series: day, close, prev_day and prev_close (the nearest earlier
+    day with a bar) and daily_return = close / prev_close - 1, null when
+    either close is null or prev_close is 0.  The previous bar comes from
+    monthly buckets carried across months, not a window over the series.
+    """
+    bars = series_daily_bars(points).select(
+        *KEYS,
+        "day",
+        "close",
+        F.date_trunc("month", F.col("day").cast("timestamp")).alias("_month"),
+    )
+    paired = with_previous(bars, KEYS, "_month", ["day"], ["day", "close"], "_prev_")
+    ret = F.try_divide(F.col("close"), F.col("_prev_close")) - F.lit(1.0)
+    return paired.filter(F.col("_prev_day").isNotNull()).select(
+        *KEYS,
+        "day",
+        "close",
+        F.col("_prev_day").alias("prev_day"),
+        F.col("_prev_close").alias("prev_close"),
+        F.when(F.col("_prev_close") != 0, ret).alias("daily_return"),
+    )

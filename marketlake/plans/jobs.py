@@ -93,6 +93,11 @@ def series_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.series_daily_bars(_t(spark, tables_dir, "price_points"))
 
 
+def series_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day returns of every series' daily close."""
+    return series.series_daily_returns(_t(spark, tables_dir, "price_points"))
+
+
 def points_gap_report(
     spark: SparkSession, tables_dir: str, min_gap_seconds: int = series.DEFAULT_MIN_GAP_SECONDS
 ) -> DataFrame:
