@@ -169,3 +169,17 @@ def points_with_asset_version(points: DataFrame, versions: DataFrame) -> DataFra
         "instrument_class",
         "region_of_origin",
     )
+
+
+def class_snapshot_counts(versions: DataFrame, at) -> DataFrame:
+    """Per instrument class at ``at``: how many assets are live and how many deleted.
+
+    Each asset counts under the class of its version valid at ``at`` (a
+    tombstone keeps the class of the version it closed).  Assets not yet
+    created by then are not counted.
+    """
+    snapshot = versions_as_of(versions, at)
+    return snapshot.groupBy("instrument_class").agg(
+        F.count(F.when(~F.col("is_deleted"), F.lit(1))).alias("live_assets"),
+        F.count(F.when(F.col("is_deleted"), F.lit(1))).alias("deleted_assets"),
+    )

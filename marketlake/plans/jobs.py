@@ -133,6 +133,11 @@ def asset_get(spark: SparkSession, tables_dir: str, at=params.AS_OF) -> DataFram
     return assets.asset_get(_t(spark, tables_dir, "asset_versions"), at)
 
 
+def class_snapshot_counts(spark: SparkSession, tables_dir: str, at=params.AS_OF) -> DataFrame:
+    """Live and deleted asset counts per instrument class at ``at``."""
+    return assets.class_snapshot_counts(_t(spark, tables_dir, "asset_versions"), at)
+
+
 def asset_versions_since(spark: SparkSession, tables_dir: str, since=params.FEED_SINCE) -> DataFrame:
     """Versions that started or ended at or after ``since``."""
     return assets.asset_versions_since(_t(spark, tables_dir, "asset_versions"), since)

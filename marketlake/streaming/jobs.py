@@ -300,8 +300,13 @@ def payload_stream_load(
 
     snaps = stream_table(spark, inputs, "snapshot_payloads", max_files_per_trigger)
     charts = stream_table(spark, inputs, "chart_payloads", max_files_per_trigger)
-    run_to_end(start_batches(snaps, process_snapshots, f"{work}/checkpoint_snapshots", "snapshot_payloads"))
-    run_to_end(start_batches(charts, process_charts, f"{work}/checkpoint_charts", "chart_payloads"))
+    # The two streams keep separate state, so they run side by side.
+    running = [
+        start_batches(snaps, process_snapshots, f"{work}/checkpoint_snapshots", "snapshot_payloads"),
+        start_batches(charts, process_charts, f"{work}/checkpoint_charts", "chart_payloads"),
+    ]
+    for query in running:
+        run_to_end(query)
 
     final = {
         "providers": new_providers,
