@@ -65,7 +65,12 @@ class BatchFolder:
         make_dirs(spark, self.root)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        writer = df.select(*self.schema.fieldNames()).write.mode("overwrite")
+        rows = df.select(*self.schema.fieldNames())
+        if self.partition_by:
+            # One writer per folder key, so a batch spanning many days writes
+            # one file per day instead of one per task and day.
+            rows = rows.repartition(*self.partition_by)
+        writer = rows.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(f"{self.root}/{BATCH}={int(batch_id)}")
