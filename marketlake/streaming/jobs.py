@@ -90,16 +90,16 @@ def retractions_stream_apply(
 ) -> DataFrame:
     """Apply retraction requests as they arrive; returns the resulting points table.
 
-    Each micro-batch records the stored keys its requests hit; the points
-    table is the stored rows with those keys flagged, written at the end.
+    Each micro-batch records the distinct keys it requests, without touching
+    the stored table; the points table is the stored rows left-joined to all
+    recorded keys, flagged where they match, and written at the end.
     """
     work = work_dir_for(spark, "retractions_stream_apply", work_dir)
     stored = read_table(spark, tables_dir, "price_points")
     hits = BatchFolder(spark, f"{work}/retracted_keys", stored.select(*KEY).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        keys = batch.select(*KEY).distinct().join(stored.select(*KEY), KEY, "left_semi")
-        hits.write(keys, batch_id)
+        hits.write(batch.select(*KEY).distinct(), batch_id)
 
     source = stream_table(spark, source_dir or tables_dir, "retractions", max_files_per_trigger)
     run_to_end(start_batches(source, process, f"{work}/checkpoint", "retractions_stream_apply"))
