@@ -100,15 +100,20 @@ def write_all(outputs: dict[str, DataFrame], out: str, max_parallel: int = 4) ->
 
 
 def _row_counts(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rows_before, rows_after) per table, from one aggregate per side."""
     parts = []
     for name in TABLE_NAMES:
-        b = before[name].agg(F.count(F.lit(1)).alias("rows_before"))
-        a = after[name].agg(F.count(F.lit(1)).alias("rows_after"))
-        parts.append(b.join(a).select(F.lit(name).alias("table_name"), "rows_before", "rows_after"))
-    out = parts[0]
+        for side, df in (("rows_before", before[name]), ("rows_after", after[name])):
+            parts.append(df.agg(F.count(F.lit(1)).alias("_n")).select(
+                F.lit(name).alias("table_name"), F.lit(side).alias("_side"), "_n"
+            ))
+    rows = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = rows.unionByName(p)
+    return rows.groupBy("table_name").agg(
+        F.max(F.when(F.col("_side") == "rows_before", F.col("_n"))).alias("rows_before"),
+        F.max(F.when(F.col("_side") == "rows_after", F.col("_n"))).alias("rows_after"),
+    )
 
 
 def full_load(
