@@ -194,3 +194,29 @@ def points_orphans(stored: DataFrame, providers: DataFrame, versions: DataFrame)
         "reason", F.lit("unknown_asset")
     )
     return no_provider.select(*cols).unionByName(no_asset.select(*cols))
+
+
+# A point counts as late when ingested more than this after its time: one day.
+LATE_AFTER_SECONDS = 86_400
+
+
+def provider_freshness(stored: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Ingestion lag per provider and UTC day of ingestion.
+
+    Over all stored rows: n_points, min_lag_seconds, avg_lag_seconds and
+    max_lag_seconds of ``ingested_at - ts``, and late_points, the rows ingested
+    more than ``late_after_seconds`` after their time.  A grouped aggregate
+    with partial aggregation, so a busy provider costs no extra shuffle.
+    """
+    lag = (F.unix_micros("ingested_at") - F.unix_micros("ts")) / F.lit(1_000_000.0)
+    return (
+        stored.withColumn("_lag", lag)
+        .groupBy("data_source_id", F.to_date("ingested_at").alias("ingest_day"))
+        .agg(
+            F.count(F.lit(1)).alias("n_points"),
+            F.min("_lag").alias("min_lag_seconds"),
+            F.avg("_lag").alias("avg_lag_seconds"),
+            F.max("_lag").alias("max_lag_seconds"),
+            F.count(F.when(F.col("_lag") > F.lit(float(late_after_seconds)), F.lit(1))).alias("late_points"),
+        )
+    )

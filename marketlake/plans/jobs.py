@@ -334,6 +334,11 @@ def points_ingested_between(
     return points.points_ingested_between(_t(spark, tables_dir, "price_points"), lo, hi)
 
 
+def provider_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingestion lag per provider and day of ingestion, with the count of late points."""
+    return points.provider_freshness(_t(spark, tables_dir, "price_points"))
+
+
 def points_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series whose provider is unregistered or whose asset has no version."""
     return points.points_orphans(
