@@ -7,8 +7,8 @@ word there; lines that meet under a hash are linked to the earliest of them and
 compared word by word.
 
 Most lines have no near copy.  One word cannot lie both in the first and the
-second half of a line, so only lines that share their first or last words with
-another line emit all their variants.
+second half of a line, so only lines that share one of their halves with another
+line emit all their variants.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from marketlake.llm.staging import staged
 from marketlake.llm.words import SPACES, words
 
 FEWEST_WORDS = 5
-ANCHOR_WORDS = 8
 
 ROW = ["doc_id", "_text"]
 LINE = ["h1", "h2"]
@@ -46,16 +45,16 @@ def _lines(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def _anchors() -> Column:
-    """Hashes of a line's first and last words, so that near copies share at least one.
+    """Hashes of a line's halves, so that near copies share at least one.
 
-    The number of words taken depends on the length without the changed word,
-    which is the line's own or one less.
+    Halves are taken of the length without the changed word, which is the line's
+    own or one less.
     """
     def pair(length: Column) -> list[Column]:
-        take = F.least(F.lit(ANCHOR_WORDS), F.floor(length / 2).cast("int"))
+        take = F.floor(length / 2).cast("int")
         return [
-            F.xxhash64(F.lit("first"), take, F.slice("words", F.lit(1), take)),
-            F.xxhash64(F.lit("last"), take, F.slice("words", F.col("n") - take + 1, take)),
+            F.xxhash64(F.lit("first"), length, F.slice("words", F.lit(1), take)),
+            F.xxhash64(F.lit("last"), length, F.slice("words", F.col("n") - length + take + 1, length - take)),
         ]
 
     near = F.array_distinct(F.array(*pair(F.col("n")), *pair(F.col("n") - 1)))
@@ -63,21 +62,24 @@ def _anchors() -> Column:
 
 
 def _gap_hashes(lines: DataFrame) -> DataFrame:
-    """For each line and gap: hashes of the line, and of the line without the word there.
+    """(h1, gap, key) for each line and gap: hashes of the line, and of the line without the word there.
 
     A sequence of words hashes to the exclusive or of its words' hashes with
     their positions, so one running pass gives every variant.
     """
-    line = Window.partitionBy(*LINE)
+    line = Window.partitionBy("h1")
     before = line.orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     upto = line.orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     zero = F.lit(0).cast("long")
-    spread = lines.select(*LINE, "first", "n", F.posexplode("words").alias("at", "word")).select(
-        *LINE, "first", "n", "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved")
+    # Lines are dealt out before they are spread into words, which then stay in place.
+    spread = (
+        lines.select("h1", "n", "words")
+        .repartition("h1")
+        .select("h1", "n", F.posexplode("words").alias("at", "word"))
+        .select("h1", "n", "at", F.xxhash64("word", "at").alias("here"), F.xxhash64("word", F.col("at") - 1).alias("moved"))
     )
     parts = spread.select(
-        *LINE,
-        "first",
+        "h1",
         "n",
         "at",
         F.bit_xor("here").over(line).alias("whole"),
@@ -91,7 +93,7 @@ def _gap_hashes(lines: DataFrame) -> DataFrame:
         F.struct(F.col("at").alias("gap"), F.xxhash64("whole", "at").alias("key")),
         F.when(F.col("at") == F.col("n") - 1, F.struct(F.col("n").alias("gap"), F.xxhash64("whole", "n").alias("key"))),
     )
-    return parts.select(*LINE, "first", F.explode(F.array_compact(keys)).alias("v")).select(*LINE, "first", "v.gap", "v.key")
+    return parts.select("h1", F.explode(F.array_compact(keys)).alias("v")).select("h1", "v.gap", "v.key")
 
 
 def _within_one_word(a: Column, b: Column, gap: Column) -> Column:
@@ -123,13 +125,13 @@ def near_copies(docs: DataFrame, firsts: DataFrame) -> DataFrame:
         "line-suspects",
     )
     keys = _gap_hashes(lines)
-    earliest = keys.groupBy("key").agg(F.min(F.struct("first", *LINE)).alias("e"), F.count("*").alias("met")).where("met > 1")
-    pairs = keys.join(earliest, "key").where("e.h1 <> h1 OR e.h2 <> h2").select(*LINE, "gap", "e").distinct()
-    mine = lines.select(*LINE, F.col("words").alias("mine"))
-    theirs = lines.select(F.col("h1").alias("_h1"), F.col("h2").alias("_h2"), F.col("words").alias("theirs"))
+    shared = keys.groupBy("key").agg(F.min("h1").alias("least"), F.max("h1").alias("most")).where("least <> most")
+    met = staged(keys.join(shared.select("key"), "key"), "line-variants").join(lines, "h1")
+    earliest = met.groupBy("key").agg(F.min(F.struct("first", *LINE)).alias("e"))
+    pairs = met.join(earliest, "key").where("e.h1 <> h1").select(*LINE, "gap", F.col("words").alias("mine"), F.col("e.h1").alias("_h1"))
+    theirs = lines.select(F.col("h1").alias("_h1"), F.col("words").alias("theirs"))
     return (
-        pairs.join(mine, LINE)
-        .join(theirs, (F.col("e.h1") == F.col("_h1")) & (F.col("e.h2") == F.col("_h2")))
+        pairs.join(theirs, "_h1")
         .where(_within_one_word(F.col("mine"), F.col("theirs"), F.col("gap")))
         .select(*LINE)
         .distinct()
