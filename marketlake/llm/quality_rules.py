@@ -104,11 +104,19 @@ def trust_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     scaled to the size of the corpus, and both counts get ``PRIOR_COUNT`` more.
     Without trusted documents all ratios are 0.
     """
-    known = trusted.select(F.col("doc_id").alias("_trusted")).distinct()
+    # The list grows with the corpus, so it is joined by a shuffle at any size; the
+    # n-grams travel as two-byte numbers, the words before the pairs.
+    known = trusted.select(F.col("doc_id").alias("_trusted")).distinct().hint("merge")
+    short = F.transform(ngram_buckets(F.col("text")), lambda b: (b % BUCKETS - BUCKETS // 2).cast("short"))
+    is_pair = F.col("at") >= (F.col("size") + 1) / 2
     grams = (
-        docs.select("doc_id", ngram_buckets(F.col("text")).alias("grams"))
+        docs.select("doc_id", short.alias("grams"))
         .join(known, F.col("doc_id") == F.col("_trusted"), "left")
-        .select(F.explode("grams").alias("bucket"), F.col("_trusted").isNotNull().cast("long").alias("good"))
+        .select("_trusted", F.size("grams").alias("size"), F.posexplode("grams").alias("at", "gram"))
+        .select(
+            (F.col("gram") + BUCKETS // 2 + F.when(is_pair, BUCKETS).otherwise(0)).cast("int").alias("bucket"),
+            F.col("_trusted").isNotNull().cast("long").alias("good"),
+        )
     )
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("good").alias("good"))
     every = docs.sparkSession.range(2 * BUCKETS).select(F.col("id").cast("int").alias("bucket"), F.lit(0).alias("n"), F.lit(0).alias("good"))
