@@ -90,7 +90,7 @@ def asset_changes_between(versions: DataFrame, t1, t2) -> DataFrame:
 
 
 # A whole decimal or scientific number, such as 41740.86, -3, 1.0E12 or 2.5e-05.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def attribute_timeline(versions: DataFrame) -> DataFrame:

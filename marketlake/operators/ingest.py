@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.text import double_text
-from marketlake.schemas import CHART_BODY
 from marketlake.sources.payloads import (
     CHART,
     SNAPSHOT,
     body_problem,
+    element,
     field,
     is_object,
     is_string,
     number,
     parsed,
+    parsed_body,
     text,
 )
 
@@ -154,31 +155,29 @@ def chart_ingest(charts: DataFrame) -> DataFrame:
     ts (epoch milliseconds as UTC time), close, volume (the ``total_volumes``
     value at the same position, null past its end), fetched_at.
 
-    Bodies are read with the declared chart schema (``from_json``); only the
-    shape check uses the generic parse.  Redelivered payloads are counted once
-    on the narrow exploded points, so bodies are never shuffled.
+    Entries are read one by one, so an odd one costs only itself: a value that is
+    no number is null, and an entry without a time is left out.  Redelivered
+    payloads are counted once on the narrow exploded points, so bodies are never
+    shuffled.
     """
-    valid = charts.withColumn("_v", F.try_parse_json(F.col("body"))).filter(body_problem(CHART).isNull())
-    bodies = valid.select(
-        "seq", "asset_id", "data_source_id", "fetched_at", F.from_json(F.col("body"), CHART_BODY).alias("_b")
-    )
-    exploded = bodies.select(
+    valid = parsed_body(charts).filter(body_problem(CHART).isNull())
+    entries = lambda name: F.try_variant_get(F.col("_v"), f"$.{name}", "array<variant>")
+    exploded = valid.select(
         "seq",
         "asset_id",
         "data_source_id",
         "fetched_at",
-        F.col("_b.total_volumes").alias("_vols"),
-        F.posexplode("_b.prices").alias("pos", "_p"),
+        entries("total_volumes").alias("_vols"),
+        F.posexplode(entries("prices")).alias("pos", "_p"),
     )
-    millis = F.get(F.col("_p"), 0)
-    points = exploded.filter(millis.isNotNull()).select(
+    points = exploded.select(
         "seq",
         F.col("pos").cast("int").alias("pos"),
         "asset_id",
         "data_source_id",
-        F.timestamp_millis(millis.cast("long")).alias("ts"),
-        F.get(F.col("_p"), 1).alias("close"),
-        F.get(F.get(F.col("_vols"), F.col("pos")), 1).alias("volume"),
+        F.timestamp_millis(number(element(F.col("_p"), 0)).cast("long")).alias("ts"),
+        number(element(F.col("_p"), 1)).alias("close"),
+        number(element(F.get(F.col("_vols"), F.col("pos")), 1)).alias("volume"),
         "fetched_at",
-    )
+    ).filter(F.col("ts").isNotNull())
     return points.dropDuplicates()

@@ -20,6 +20,9 @@ from marketlake.sources.tables import dedupe_by_seq
 KEY = list(POINT_KEY)
 POINT_COLUMNS = [f.name for f in PRICE_POINTS.fields]
 
+# Stored keys are looked up in periods of 30 days.
+PERIOD_MICROS = 30 * 86_400_000_000
+
 # Names an incoming measure may not take: they belong to the point itself.
 RESERVED_MEASURES = ("asset_id", "data_source_id", "ts", "ingested_at", "is_deleted", "seq")
 
@@ -34,16 +37,23 @@ def stored_keys(stored: DataFrame) -> DataFrame:
 
 
 def stored_near(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored rows with ts inside the batch's time range: the only ones it can collide with.
+    """Stored rows in the 30-day periods that the batch has points in: the only ones it can collide with.
 
-    The range is two scalars computed from the batch; as a filter on ``ts`` it
-    reaches the Parquet scan, so a table laid out by time is read only where
-    the batch falls, and the anti-join shuffles only those keys.
+    The periods, a few per year, are numbers computed from the batch; as a filter
+    on ``ts`` they reach the Parquet scan, so a table laid out by time is read
+    only where the batch falls.  A few backfilled rows add their own periods, not
+    all the time between.
     """
-    lo, hi = batch.agg(F.min("ts"), F.max("ts")).first()
-    if lo is None:
-        return stored.filter(F.lit(False))
-    return stored.filter((F.col("ts") >= F.lit(lo)) & (F.col("ts") <= F.lit(hi)))
+    period = F.floor(F.unix_micros("ts") / PERIOD_MICROS).alias("period")
+    found = sorted(r["period"] for r in batch.select(period).distinct().dropna().collect())
+    near = F.lit(False)
+    for first in (p for p in found if p - 1 not in found):
+        last = first
+        while last + 1 in found:
+            last += 1
+        begins, ends = (F.timestamp_micros(F.lit(p * PERIOD_MICROS)) for p in (first, last + 1))
+        near = near | ((F.col("ts") >= begins) & (F.col("ts") < ends))
+    return stored.filter(near)
 
 
 def first_arrivals(batch: DataFrame, order: str = "seq") -> DataFrame:

@@ -2,19 +2,53 @@
 
 Every write goes to a folder of its own and is read back from there, which
 also cuts the lineage: a lost executor recomputes from the written files, not
-from the inputs.  Writes overwrite their target, so a job restarted after a
-stop writes the same files again.
+from the inputs.  Most writes overwrite their target, so a job restarted after
+a stop writes the same files again; they refuse the folder they read from.
 """
 
 from __future__ import annotations
 
+import os
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marketlake.session import new_work_dir
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
-    return out_dir.rstrip("/") if out_dir else new_work_dir(spark, job)
+def _plain(path: str) -> str:
+    """A folder's path without scheme, repeated slashes or steps to itself, for comparison."""
+    return os.path.normpath(re.sub(r"^file:(//)?(?=/)", "", path))
+
+
+def output_dir(spark: SparkSession, job: str, out_dir: str | None, tables_dir: str | None = None) -> str:
+    """The folder a job writes to: ``out_dir`` or a new one.
+
+    An ``out_dir`` equal to ``tables_dir`` is an error, since the job would
+    overwrite the tables it reads.
+    """
+    if not out_dir:
+        return new_work_dir(spark, job)
+    if tables_dir and _plain(out_dir) == _plain(tables_dir):
+        raise ValueError(f"{job} would overwrite the tables it reads in {tables_dir}; choose another out_dir")
+    return out_dir.rstrip("/")
+
+
+def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if there is none yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def append_parquet(df: DataFrame, path: str) -> None:
+    """Add ``df`` as new files to the Parquet table at ``path``; its files stay as they are."""
+    df.write.mode("append").parquet(path)
 
 
 def write_parquet(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import assets, history, ingest, points, providers, series
 from marketlake.plans import params
-from marketlake.plans.io import output_dir, write_json_lines, write_parquet
+from marketlake.plans.io import append_parquet, output_dir, read_if_written, write_json_lines, write_parquet
+from marketlake.session import new_work_dir
 from marketlake.sources.tables import read_table
 
 
@@ -195,7 +196,7 @@ def export_json(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     Writes ``<out>/asset_versions.jsonl/`` (text files, one object per line)
     and ``<out>/export.parquet`` (the keyed rows).
     """
-    out = output_dir(spark, "export_json", out_dir)
+    out = output_dir(spark, "export_json", out_dir, tables_dir)
     rows = history.export_json(_t(spark, tables_dir, "asset_versions"))
     written = write_parquet(rows, f"{out}/export.parquet")
     write_json_lines(written, "json_text", f"{out}/asset_versions.jsonl")
@@ -214,7 +215,7 @@ def asset_changes_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def asset_changes_apply(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the change log to the stored history; write the new table and the rejects."""
-    out = output_dir(spark, "asset_changes_apply", out_dir)
+    out = output_dir(spark, "asset_changes_apply", out_dir, tables_dir)
     versions = _t(spark, tables_dir, "asset_versions")
     changes = _t(spark, tables_dir, "asset_changes")
     write_parquet(history.asset_changes_rejected(versions, changes), f"{out}/asset_changes_rejected.parquet")
@@ -227,7 +228,7 @@ def asset_changes_apply(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 def asset_history_rebuild(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the whole history from the change log alone and write it."""
-    out = output_dir(spark, "asset_history_rebuild", out_dir)
+    out = output_dir(spark, "asset_history_rebuild", out_dir, tables_dir)
     rebuilt = history.asset_history_rebuild(_t(spark, tables_dir, "asset_changes"), spark)
     return write_parquet(rebuilt, f"{out}/asset_versions.parquet", ["asset_id", "version_no"])
 
@@ -249,7 +250,7 @@ def source_register(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_time=params.BATCH_TIME
 ) -> DataFrame:
     """Register new providers from the requests and write the providers table."""
-    out = output_dir(spark, "source_register", out_dir)
+    out = output_dir(spark, "source_register", out_dir, tables_dir)
     table = providers.source_register(
         _t(spark, tables_dir, "providers"), _t(spark, tables_dir, "provider_requests"), batch_time
     )
@@ -273,16 +274,26 @@ def points_append(
 ) -> DataFrame:
     """Append the new point batch: writes only the added rows, and the null-key rows aside.
 
-    The added rows go to ``<out>/price_points.parquet`` as new files; stored
-    files are never rewritten.  Returns the added rows.
+    Added rows become new files of ``<out>/price_points.parquet``, which may be
+    the stored table itself.  Files already there are never rewritten, and their
+    keys count as stored, so a repeated batch adds nothing.  Returns the added
+    rows.
     """
     out = output_dir(spark, "points_append", out_dir)
     stored = _t(spark, tables_dir, "price_points")
     batch = _t(spark, tables_dir, "point_batches")
     null_key = F.col("asset_id").isNull() | F.col("data_source_id").isNull() | F.col("ts").isNull()
-    write_parquet(batch.filter(null_key).dropDuplicates(["seq"]), f"{out}/null_key_points.parquet")
-    added = points.points_append(stored, batch, batch_time)
-    return write_parquet(added, f"{out}/price_points.parquet", ["asset_id", "data_source_id", "ts"])
+    aside = batch.filter(null_key).dropDuplicates(["seq"])
+    if out_dir:
+        stored = stored.unionByName(read_if_written(spark, f"{out}/price_points.parquet", stored.schema))
+        known = read_if_written(spark, f"{out}/null_key_points.parquet", batch.schema)
+        aside = aside.join(known.select("seq"), "seq", "left_anti").select(*batch.columns)
+    # Written to a folder of its own first: the append must not read what it adds.
+    work = new_work_dir(spark, "points_append_rows")
+    added = write_parquet(points.points_append(stored, batch, batch_time), f"{work}/added", ["asset_id", "data_source_id", "ts"])
+    append_parquet(write_parquet(aside, f"{work}/aside"), f"{out}/null_key_points.parquet")
+    append_parquet(added, f"{out}/price_points.parquet")
+    return added
 
 
 def points_append_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,7 +305,7 @@ def points_append_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def points_retract(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the retraction requests and write the new points table."""
-    out = output_dir(spark, "points_retract", out_dir)
+    out = output_dir(spark, "points_retract", out_dir, tables_dir)
     table = points.points_retract(
         _t(spark, tables_dir, "price_points"), _t(spark, tables_dir, "retractions")
     )
@@ -305,7 +316,7 @@ def points_daily_refresh(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_time=params.BATCH_TIME
 ) -> DataFrame:
     """Append the point batch, apply retractions, write the next points table."""
-    out = output_dir(spark, "points_daily_refresh", out_dir)
+    out = output_dir(spark, "points_daily_refresh", out_dir, tables_dir)
     table = points.points_daily_refresh(
         _t(spark, tables_dir, "price_points"),
         _t(spark, tables_dir, "point_batches"),
@@ -317,7 +328,7 @@ def points_daily_refresh(
 
 def price_points_compact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collapse the points to one row per key and write the compacted table."""
-    out = output_dir(spark, "price_points_compact", out_dir)
+    out = output_dir(spark, "price_points_compact", out_dir, tables_dir)
     table = points.price_points_compact(_t(spark, tables_dir, "price_points"))
     return write_parquet(table, f"{out}/price_points.parquet", ["asset_id", "data_source_id", "ts"])
 
@@ -353,7 +364,7 @@ def points_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landed_payloads_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Payload rows whose body cannot be loaded; written to a quarantine folder."""
-    out = output_dir(spark, "landed_payloads_quarantine", out_dir)
+    out = output_dir(spark, "landed_payloads_quarantine", out_dir, tables_dir)
     rows = ingest.landed_payloads_quarantine(
         _t(spark, tables_dir, "snapshot_payloads"), _t(spark, tables_dir, "chart_payloads")
     )
@@ -362,7 +373,7 @@ def landed_payloads_quarantine(spark: SparkSession, tables_dir: str, out_dir: st
 
 def snapshot_entries_rejected(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Snapshot entries without a text id, symbol or name; written to a folder."""
-    out = output_dir(spark, "snapshot_entries_rejected", out_dir)
+    out = output_dir(spark, "snapshot_entries_rejected", out_dir, tables_dir)
     rows = ingest.snapshot_entries_rejected(_t(spark, tables_dir, "snapshot_payloads"))
     return write_parquet(rows, f"{out}/snapshot_entries_rejected.parquet")
 

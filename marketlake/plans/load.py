@@ -130,7 +130,7 @@ def full_load(
     tables go to ``<out>/<table>.parquet``.
     """
     inputs = payloads_dir or tables_dir
-    out = output_dir(spark, "full_load", out_dir)
+    out = output_dir(spark, "full_load", out_dir, tables_dir)
     stored = {name: read_table(spark, tables_dir, name) for name in TABLE_NAMES}
     snapshots = read_table(spark, inputs, "snapshot_payloads")
     charts = read_table(spark, inputs, "chart_payloads")

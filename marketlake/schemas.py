@@ -126,33 +126,6 @@ ASSET_PAIRS = _struct(
     ("data_source_id", StringType()),
 )
 
-# Output of chart flattening: one row per prices entry of a landed chart.
-CHART_POINTS = _struct(
-    ("seq", LongType()),
-    ("pos", IntegerType()),
-    ("asset_id", StringType()),
-    ("data_source_id", StringType()),
-    ("ts", TimestampType()),
-    ("close", DoubleType()),
-    ("volume", DoubleType()),
-    ("fetched_at", TimestampType()),
-)
-
-# Schema of a snapshot body once validated: see marketlake.sources.payloads.
-SNAPSHOT_ENTRY = _struct(
-    ("id", StringType()),
-    ("symbol", StringType()),
-    ("name", StringType()),
-    ("market_cap", DoubleType()),
-    ("circulating_supply", DoubleType()),
-    ("current_price", DoubleType()),
-)
-
-CHART_BODY = _struct(
-    ("prices", ArrayType(ArrayType(DoubleType()))),
-    ("total_volumes", ArrayType(ArrayType(DoubleType()))),
-)
-
 TABLES = {
     "providers": PROVIDERS,
     "provider_requests": PROVIDER_REQUESTS,

@@ -61,9 +61,26 @@ def text(v: Column) -> Column:
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
 
 
+def parsed_body(payloads: DataFrame) -> DataFrame:
+    """``payloads`` with the body parsed into ``_v``; null unless the whole body is one JSON value.
+
+    The parser ignores text after a complete value.  So the body is parsed as
+    the first of two list elements, and both must come out.  A repeated key is
+    valid JSON, and its last value counts.
+    """
+    payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = F.col("_pair")
+    whole = (F.try_variant_get(pair, "$[1]", "int") == 0) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return (
+        payloads.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))))
+        .withColumn("_v", F.when(whole, F.try_variant_get(pair, "$[0]", "variant")))
+        .drop("_pair")
+    )
+
+
 def parsed(payloads: DataFrame) -> DataFrame:
     """Payload rows counted once per ``seq``, with the body parsed into ``_v``."""
-    return dedupe_by_seq(payloads).withColumn("_v", F.try_parse_json(F.col("body")))
+    return parsed_body(dedupe_by_seq(payloads))
 
 
 def body_problem(kind: str) -> Column:

@@ -88,3 +88,21 @@ def test_quarantine(spark):
         ("snapshot_payloads", 4, "bad_json"),
         ("snapshot_payloads", 5, "wrong_shape"),
     ]
+
+
+def test_odd_chart_entries_cost_only_themselves(spark):
+    # Invented charts, some deliberately odd.
+    bodies = [
+        '{"prices":[[1767225600000,"1"],[1767312000000,2],5,[null,3],["x",4]],"total_volumes":[[0,7],[0,"8"]]}',
+        '{"prices":[[1767225600000,1]],"prices":[[1767225600000,6]]}',
+        '{"prices":[[1767225600000,1]]} trailing',
+        '{"prices":[[1767225600000,1]]},0',
+        '{"prices":"none"}',
+    ]
+    charts = spark.createDataFrame([(i, "p", "a", T1, b) for i, b in enumerate(bodies)], CHART_PAYLOADS)
+    points = sorted((r.seq, r.pos, r.ts.day, r.close, r.volume) for r in ingest.chart_ingest(charts).collect() if r.seq != 1)
+    assert [p[:2] for p in points] == [(0, 0), (0, 1)]
+    assert [p[3:] for p in points] == [(None, 7.0), (2.0, None)]
+    assert [r.seq for r in ingest.chart_ingest(charts).collect()].count(1) == 1
+    refused = ingest.landed_payloads_quarantine(_snapshots(spark, []), charts).collect()
+    assert sorted((r.seq, r.reason) for r in refused) == [(2, "bad_json"), (3, "bad_json")]
