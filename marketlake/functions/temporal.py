@@ -40,7 +40,8 @@ def highest_version(candidates: DataFrame, versions: DataFrame, keys=("asset_id"
 
 def current_versions(versions: DataFrame) -> DataFrame:
     """Each asset's open version with the highest version_no, tombstones included."""
-    return highest_version(versions.filter(F.col("valid_to").isNull()), versions)
+    still_open = versions.filter(F.col("valid_to").isNull())
+    return highest_version(still_open, still_open)
 
 
 def valid_at(t: Column) -> Column:
@@ -49,7 +50,8 @@ def valid_at(t: Column) -> Column:
 
 def versions_as_of(versions: DataFrame, at) -> DataFrame:
     """Each asset's version valid at ``at``, tombstones included."""
-    return highest_version(versions.filter(valid_at(F.lit(at))), versions)
+    valid = versions.filter(valid_at(F.lit(at)))
+    return highest_version(valid, valid)
 
 
 def visible(df: DataFrame) -> DataFrame:

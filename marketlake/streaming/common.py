@@ -49,6 +49,9 @@ def stream_table(
     return reader.option("pathGlobFilter", base).parquet(parent)
 
 
+WRITERS_PER_KEY = 16
+
+
 class BatchFolder:
     """A table written one micro-batch at a time, as ``<root>/batch=<id>``.
 
@@ -67,9 +70,10 @@ class BatchFolder:
     def write(self, df: DataFrame, batch_id: int) -> None:
         rows = df.select(*self.schema.fieldNames())
         if self.partition_by:
-            # One writer per folder key, so a batch spanning many days writes
-            # one file per day instead of one per task and day.
-            rows = rows.repartition(*self.partition_by)
+            # At most this many writers per folder key: few files for a batch that
+            # spans many days, several tasks for one that falls on a single day.
+            writer_no = F.spark_partition_id() % WRITERS_PER_KEY
+            rows = rows.withColumn("_writer", writer_no).repartition(*self.partition_by, "_writer").drop("_writer")
         writer = rows.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)

@@ -65,7 +65,8 @@ def test_catalog_reads_only_needed_columns(spark):
 
 def test_open_versions_filter_reaches_the_scan(spark):
     plan = _plan(jobs.asset_current_version(spark, scale_dir("sf0.01")))
-    assert any("IsNull(valid_to)" in s for s in _scan_lines(plan))
+    scans = _scan_lines(plan)
+    assert scans and all("IsNull(valid_to)" in s for s in scans)
 
 
 def test_load_counts_have_no_pairwise_join(spark, tmp_path):
