@@ -18,16 +18,16 @@ loop is needed:
 6. Union with the stored rows that were not replaced.
 
 Per-asset facts (current version, highest version_no) are grouped aggregates.
-Steps 3 to 5 are windows over each asset, one shuffle by asset_id in all.  An
-asset with a very long batch of rows (a hot asset) instead goes through
+Only the current versions of assets in the batch join the changes; closed
+versions pass through without a shuffle.  Steps 3 to 5 use
 :mod:`marketlake.functions.ordered`, which works per (asset, day) and carries
-neighbours across days through a small per-day table, so it is spread over
-many tasks.
+neighbours across days through a small per-day table, so an asset with a very
+long batch is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.ordered import (
@@ -51,10 +51,6 @@ _ORDER = ["_at", "_kind", "seq"]
 HISTORY_BUCKET_SECONDS = 86_400
 # Versions per bucket when versions are ordered by number.
 VERSION_BUCKET_SIZE = 4096
-# An asset with more rows than this to chain in one batch is split by day.
-HOT_ASSET_ROWS = 1_000_000
-# At most this many hot asset ids are brought to the driver.
-MAX_HOT_ASSETS = 10_000
 
 
 def _time_bucket(col: str, seconds: int = HISTORY_BUCKET_SECONDS) -> Column:
@@ -93,8 +89,8 @@ _PASS, _CHAIN, _OUT = 0, 1, 2
 
 
 def _combined(versions: DataFrame, changes: DataFrame) -> DataFrame:
-    """Stored versions and incoming changes (counted once) in one table, with lanes."""
-    stored = versions.select(
+    """Stored open versions and incoming changes (counted once) in one table, with lanes."""
+    stored = versions.filter(F.col("valid_to").isNull()).select(
         "asset_id",
         F.lit(0).alias("_kind"),
         F.lit(None).cast("long").alias("seq"),
@@ -118,10 +114,10 @@ def _combined(versions: DataFrame, changes: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("valid_to"),
         F.lit(None).cast("boolean").alias("is_deleted"),
     )
-    rows = stored.unionByName(incoming).join(_asset_facts(versions), "asset_id", "left")
-    is_current = (
-        (F.col("_kind") == 0) & F.col("valid_to").isNull() & (F.col("version_no") == F.col("_current_no"))
-    )
+    touched = changes.select("asset_id").distinct().withColumn("_touched", F.lit(True))
+    facts = _asset_facts(versions).join(touched, "asset_id")
+    rows = stored.unionByName(incoming).join(facts, "asset_id", "left")
+    is_current = (F.col("_kind") == 0) & F.col("_touched") & (F.col("version_no") == F.col("_current_no"))
     reason = F.when(~F.col("op").isin(*VALID_OPS), F.lit("bad_op")).when(
         F.col("_current_from").isNotNull() & (F.col("_at") < F.col("_current_from")), F.lit("late")
     )
@@ -148,44 +144,20 @@ def asset_changes_rejected(versions: DataFrame, changes: DataFrame) -> DataFrame
     )
 
 
-def asset_changes_apply(
-    versions: DataFrame, changes: DataFrame, hot_rows: int = HOT_ASSET_ROWS
-) -> DataFrame:
-    """The new asset_versions table after applying ``changes`` (see module doc).
-
-    An asset with more than ``hot_rows`` rows to chain is spread over time
-    buckets; all others are chained with one window per asset.  Finding the
-    hot assets is one small aggregate whose result is bounded: at most
-    ``MAX_HOT_ASSETS`` ids reach the driver, and beyond that every asset takes
-    the bucketed path.
-    """
+def asset_changes_apply(versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new asset_versions table after applying ``changes`` (see module doc)."""
     rows = _combined(versions, changes)
-    hot = _hot_assets(rows, hot_rows)
+    closed = versions.filter(F.col("valid_to").isNotNull())
     untouched = rows.filter(F.col("_lane") == _PASS).select(
         "asset_id", "version_no", *ASSET_FIELDS, "source_id", F.col("_at").alias("valid_from"),
         "valid_to", "is_deleted",
     )
     chain = rows.filter(F.col("_lane") == _CHAIN).withColumn("_attrs_key", _canonical_attributes())
-    if hot is None:
-        extended = _chain_bucketed(chain)
-    elif not hot:
-        extended = _chain_windowed(chain)
-    else:
-        ids = rows.sparkSession.createDataFrame([(h,) for h in hot], "asset_id string")
-        is_hot = F.broadcast(ids)
-        extended = _chain_windowed(chain.join(is_hot, "asset_id", "left_anti")).unionByName(
-            _chain_bucketed(chain.join(is_hot, "asset_id", "left_semi"))
-        )
-    return untouched.select(*VERSION_COLUMNS).unionByName(extended.select(*VERSION_COLUMNS))
-
-
-def _hot_assets(rows: DataFrame, hot_rows: int) -> list[str] | None:
-    """Ids of assets with more than ``hot_rows`` chain rows; None if there are too many."""
-    counts = rows.filter(F.col("_lane") == _CHAIN).groupBy("asset_id").count()
-    found = counts.filter(F.col("count") > hot_rows).select("asset_id").limit(MAX_HOT_ASSETS + 1).collect()
-    if len(found) > MAX_HOT_ASSETS:
-        return None
-    return [r.asset_id for r in found]
+    return (
+        closed.select(*VERSION_COLUMNS)
+        .unionByName(untouched.select(*VERSION_COLUMNS))
+        .unionByName(_chained(chain).select(*VERSION_COLUMNS))
+    )
 
 
 def _keep() -> Column:
@@ -220,24 +192,7 @@ _COMPARED = ["op", *[f for f in ASSET_FIELDS if f != "attributes"], "_attrs_key"
 _KEPT_COLUMNS = ["asset_id", "_kind", "seq", "op", "_at", *_CARRIED, "version_no", "valid_to", "is_deleted", "_max_no"]
 
 
-def _chain_windowed(chain: DataFrame) -> DataFrame:
-    """Chain rows to versions with windows over each asset: one shuffle by asset_id."""
-    w = Window.partitionBy("asset_id").orderBy(*_ORDER)
-    prev = [F.lag(c).over(w).alias("_p_" + c) for c in _COMPARED]
-    kept = chain.select("*", *prev).filter(_keep()).select(*_KEPT_COLUMNS)
-    # The window now runs over kept rows only, so lag() is the version a new
-    # tombstone closes: it copies that version's fields and source.
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    kept = kept.select(
-        "*",
-        *[F.lag(c).over(w).alias("_k_" + c) for c in _CARRIED],
-        F.lead("_at").over(w).alias("_n__at"),
-        F.sum("_kind").over(upto).alias("_new_count"),
-    )
-    return kept.select(*_versions_from_kept())
-
-
-def _chain_bucketed(chain: DataFrame) -> DataFrame:
+def _chained(chain: DataFrame) -> DataFrame:
     """Chain rows to versions per (asset, day), neighbours carried across days."""
     chain = chain.withColumn("_bucket", _time_bucket("_at"))
     chain = with_previous(chain, _KEYS, "_bucket", _ORDER, _COMPARED, "_p_")
@@ -288,11 +243,11 @@ def asset_delete(versions: DataFrame, deletes: DataFrame, as_of=None) -> DataFra
     return asset_changes_apply(versions, _as_changes(deletes.select(*keep), DELETE, as_of))
 
 
-def asset_history_rebuild(changes: DataFrame, spark=None, hot_rows: int = HOT_ASSET_ROWS) -> DataFrame:
+def asset_history_rebuild(changes: DataFrame, spark=None) -> DataFrame:
     """The whole history rebuilt from the change log alone, from an empty table."""
     session = spark or changes.sparkSession
     empty = session.createDataFrame([], ASSET_VERSIONS)
-    return asset_changes_apply(empty, changes, hot_rows)
+    return asset_changes_apply(empty, changes)
 
 
 def asset_history_stats(versions: DataFrame) -> DataFrame:

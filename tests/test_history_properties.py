@@ -46,11 +46,11 @@ def _expected(rows):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(log=st.lists(change, min_size=1, max_size=14), hot=st.booleans())
-def test_random_logs_match_model(spark, log, hot):
+@given(log=st.lists(change, min_size=1, max_size=14))
+def test_random_logs_match_model(spark, log):
     rows = _rows(log)
     changes = spark.createDataFrame(rows, ASSET_CHANGES)
-    got = history.asset_history_rebuild(changes, hot_rows=0 if hot else history.HOT_ASSET_ROWS)
+    got = history.asset_history_rebuild(changes)
     table = got.collect()
     assert normalize_rows(table) == _expected(rows)
     # One open version per asset, contiguous intervals, at most one row per as-of read.
