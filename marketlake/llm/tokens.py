@@ -10,8 +10,8 @@ import json
 import os
 import unicodedata
 from functools import lru_cache
+from struct import pack
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
@@ -21,7 +21,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_WORDS = 1_000_000
 
 # Letters for which Python's and the library's lower-casing agree in any context.
-_LATIN = regex.compile("[\x21-ɏ]+")
+LAST_LATIN = "\u024f"
+_LATIN = regex.compile(f"[\x21-{LAST_LATIN}]+")
 
 
 def tokenizer_file(folder: str | None = None, name: str = WORD_TOKENIZER) -> str:
@@ -56,16 +57,17 @@ class WordIds(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         text = word.decode()
-        if word[-1:] in (b",", b".") and word[-2:-1].isalpha():
+        lowered = text.lower()
+        if word[-1:] in (b",", b".") and lowered[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1:]]
-        elif word.isalpha():
-            ids = self.piece(text.lower())
+        elif lowered.isalpha() and max(text) <= LAST_LATIN:
+            ids = self.piece(lowered)
         elif _LATIN.fullmatch(text) and not any(s in text for s in self.specials):
             plain = text if text.isascii() else unicodedata.normalize("NFC", text)
             ids = b"".join(self.piece(p) for p in self.split(plain.lower()))
         else:
             found = self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids = np.array(found, dtype="<u4").tobytes()
+            ids = pack(f"<{len(found)}I", *found)
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
             self.pieces.clear()
@@ -79,7 +81,7 @@ class WordIds(dict):
             if not piece.isascii():
                 letters = piece.encode().decode("latin-1").translate(self.letters)
             found = [t.id for t in self.tokenizer.model.tokenize(letters)]
-            ids = self.pieces[piece] = np.array(found, dtype="<u4").tobytes()
+            ids = self.pieces[piece] = pack(f"<{len(found)}I", *found)
         return ids
 
     def text_bytes(self, text: str | None) -> bytes:
