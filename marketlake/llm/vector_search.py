@@ -9,6 +9,7 @@ could not beat its k-th score.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
@@ -33,37 +34,45 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray):
         self.ids, self.rows = ids, rows
-        self.rising = np.argsort(rows, axis=0, kind="stable").T
-        self.sorted = np.take_along_axis(rows, self.rising.T, axis=0).T
+        rising = np.argsort(rows, axis=0, kind="stable")
+        self.sorted = np.take_along_axis(rows, rising, axis=0)
+        self.rising = np.ascontiguousarray(rising.T.astype("i4"))
 
     def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the k best rows other than the query's own; ties go to smaller ids."""
-        used = np.flatnonzero(query)
-        falling = query[used] > 0
-        lists = np.where(falling[:, None], self.rising[used, ::-1], self.rising[used])
-        values = np.where(falling[:, None], self.sorted[used, ::-1], self.sorted[used])
-        count, weights = len(self.ids), query[used]
+        count = len(self.ids)
+        up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
+        rising, falling = np.maximum(query, 0), np.minimum(query, 0)
+
+        def limit(depth: int) -> float:
+            """No row outside the first ``depth`` of every list scores more."""
+            return rising @ self.sorted[count - 1 - depth] + falling @ self.sorted[depth]
+
         met = self.ids == query_id
         ids, scores = self.ids[:0], np.empty(0)
-        start, stop = 0, max(k, count // 64)
-        while not met.all():
-            seen = np.zeros(count, dtype=bool)
-            seen[lists[:, start:stop].ravel()] = True
-            if stop >= count:
-                seen[:] = True
+        depth, enough = 0, min(k, count)
+        while depth < count:
+            # Up to the depth that the scores so far call for, in growing steps.
+            depth = min(enough, max(4 * depth, k))
+            seen = np.full(count, depth >= count)
+            if depth < count:
+                for d in up:
+                    seen[self.rising[d, count - depth :]] = True
+                for d in down:
+                    seen[self.rising[d, :depth]] = True
             new = np.flatnonzero(seen & ~met)
             met |= seen
             ids = np.concatenate([ids, self.ids[new]])
             scores = np.concatenate([scores, self.rows[new] @ query])
-            if len(ids) > k:
-                last = np.partition(scores, -k)[-k]
-                near = scores >= last
+            enough = count
+            if len(ids) >= k:
+                near = scores >= np.partition(scores, -k)[-k]
                 ids, scores = ids[near], scores[near]
                 order = np.lexsort((ids, -scores))[:k]
                 ids, scores = ids[order], scores[order]
-                if stop < count and last > weights @ values[:, stop - 1]:
-                    break
-            start, stop = stop, min(count, stop * 4)
+                enough = depth + bisect_right(range(depth, count), -scores[-1], key=lambda d: -limit(d))
+            if depth >= enough:
+                break
         return ids, scores
 
 
