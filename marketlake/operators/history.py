@@ -397,3 +397,21 @@ def attribute_changes(versions: DataFrame) -> DataFrame:
         old_value.alias("old_value"),
         new_value.alias("new_value"),
     )
+
+
+def asset_history_repair(versions: DataFrame) -> DataFrame:
+    """The history as one gapless sequence of versions per asset.
+
+    Versions are taken in order of ``valid_from``, then ``version_no``.  A
+    tombstone right after a tombstone goes; the others are numbered from 1, and
+    each ends where the next begins.  A sound history comes back unchanged.
+    """
+    order = ["valid_from", "version_no"]
+    dated = versions.select(*VERSION_COLUMNS).withColumn("_day", _time_bucket("valid_from"))
+    marked = with_previous(dated, _KEYS, "_day", order, ["is_deleted"], "_prev_")
+    again = F.col("is_deleted") & F.coalesce("_prev_is_deleted", F.lit(False))
+    kept = marked.filter(~again).withColumn("_one", F.lit(1))
+    chained = with_neighbours(kept, _KEYS, "_day", order, following=["valid_from"], running_sums=["_one"])
+    return chained.withColumns(
+        {"version_no": F.col("_sum__one").cast("int"), "valid_to": F.col("_next_valid_from")}
+    ).select(*VERSION_COLUMNS)

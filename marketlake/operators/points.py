@@ -230,3 +230,22 @@ def provider_freshness(stored: DataFrame, late_after_seconds: int = LATE_AFTER_S
             F.count(F.when(F.col("_lag") > F.lit(float(late_after_seconds)), F.lit(1))).alias("late_points"),
         )
     )
+
+
+def price_restatements(stored: DataFrame, batch: DataFrame, batch_time) -> DataFrame:
+    """Prices for which the batch's latest close differs from the one that an append of it keeps.
+
+    The first write of a key wins, so a provider's later corrections stay out of
+    the table; this lists them.  Incoming rows with a null key, or a null or NaN
+    close, restate nothing.  Only stored rows with a restated key are compared.
+    """
+    sent = batch.filter(~_null_key() & F.col("close").isNotNull() & ~F.isnan("close"))
+    latest = sent.groupBy(*KEY).agg(F.max_by("close", "seq").alias("restated_close"), F.max("seq").alias("seq"))
+    known = stored_near(stored, sent).select(*POINT_COLUMNS).join(latest.select(*KEY), KEY, "left_semi")
+    added = points_append(stored, batch, batch_time).select(*POINT_COLUMNS)
+    table = price_points_compact(known.unionByName(added)).withColumnRenamed("close", "stored_close")
+    return (
+        table.join(latest, KEY)
+        .filter(~F.col("stored_close").eqNullSafe(F.col("restated_close")))
+        .select(*KEY, "stored_close", "restated_close", "seq", "is_deleted")
+    )

@@ -17,7 +17,7 @@ A series is the live points of one (asset_id, data_source_id) in series order
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.ordered import with_next, with_previous
@@ -370,3 +370,60 @@ def series_daily_returns(points: DataFrame) -> DataFrame:
         F.col("_prev_close").alias("prev_close"),
         F.when(F.col("_prev_close") != 0, ret).alias("daily_return"),
     )
+
+
+# Calendar days over which volatility is measured.
+DEFAULT_WINDOW_DAYS = 30
+
+
+def day_closes(points: DataFrame) -> DataFrame:
+    """(asset_id, data_source_id, day, close): the last finite live close of each series and UTC day."""
+    finite = live_points(points).filter(F.abs("close") < float("inf"))
+    last = F.max_by("close", F.struct("ts", "ingested_at", "close"))
+    return finite.groupBy(*KEYS, F.to_date("ts").alias("day")).agg(last.alias("close"))
+
+
+def series_volatility(points: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
+    """Standard deviation of daily returns, in percent, over the ``window_days`` days up to each day.
+
+    One row per series and day with a close.  A return compares with the nearest
+    earlier day that has a close; there is none if that close is 0.
+    ``volatility_pct`` is null with fewer than two returns.  The windows run over
+    one row per day, so a series with very many points costs no more than any other.
+    """
+    by_day = Window.partitionBy(*KEYS).orderBy("_number")
+    trailing = by_day.rangeBetween(1 - window_days, Window.currentRow)
+    before = F.lag("close").over(by_day)
+    returns = (
+        day_closes(points)
+        .withColumn("_number", F.unix_date("day"))
+        .withColumn("_return", F.try_divide(F.col("close") - before, before) * 100)
+    )
+    return returns.select(
+        *KEYS,
+        "day",
+        F.count("_return").over(trailing).alias("n_returns"),
+        F.round(F.stddev_samp("_return").over(trailing), 4).alias("volatility_pct"),
+    )
+
+
+def provider_close_spread(points: DataFrame) -> DataFrame:
+    """How far providers disagree on an instrument's close, per UTC day that several of them price.
+
+    ``spread_pct`` is relative to the lowest close and null unless that is above
+    0.  Among providers with the same close the first id in code point order is named.
+    """
+    lowest, highest = F.col("min_close"), F.col("max_close")
+    return (
+        day_closes(points)
+        .groupBy("asset_id", "day")
+        .agg(
+            F.count(F.lit(1)).alias("providers"),
+            F.min("close").alias("min_close"),
+            F.max("close").alias("max_close"),
+            F.min(F.struct("close", "data_source_id"))["data_source_id"].alias("lowest_source"),
+            F.min(F.struct(-F.col("close"), "data_source_id"))["data_source_id"].alias("highest_source"),
+        )
+        .filter(F.col("providers") >= 2)
+        .withColumn("spread_pct", F.when(lowest > 0, F.round((highest - lowest) / lowest * 100, 4)))
+    )

@@ -99,6 +99,18 @@ def series_daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.series_daily_returns(_t(spark, tables_dir, "price_points"))
 
 
+def series_volatility(
+    spark: SparkSession, tables_dir: str, window_days: int = series.DEFAULT_WINDOW_DAYS
+) -> DataFrame:
+    """Standard deviation of every series' daily returns over a trailing window of days."""
+    return series.series_volatility(_t(spark, tables_dir, "price_points"), window_days)
+
+
+def provider_close_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far providers disagree on each instrument's daily close."""
+    return series.provider_close_spread(_t(spark, tables_dir, "price_points"))
+
+
 def points_gap_report(
     spark: SparkSession, tables_dir: str, min_gap_seconds: int = series.DEFAULT_MIN_GAP_SECONDS
 ) -> DataFrame:
@@ -233,6 +245,13 @@ def asset_history_rebuild(spark: SparkSession, tables_dir: str, out_dir: str | N
     return write_parquet(rebuilt, f"{out}/asset_versions.parquet", ["asset_id", "version_no"])
 
 
+def asset_history_repair(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the stored history into one gapless sequence per asset and write it."""
+    out = output_dir(spark, "asset_history_repair", out_dir, tables_dir)
+    repaired = history.asset_history_repair(_t(spark, tables_dir, "asset_versions"))
+    return write_parquet(repaired, f"{out}/asset_versions.parquet", ["asset_id", "version_no"])
+
+
 # ---------------------------------------------------------------- providers
 
 
@@ -333,6 +352,13 @@ def price_points_compact(spark: SparkSession, tables_dir: str, out_dir: str | No
     return write_parquet(table, f"{out}/price_points.parquet", ["asset_id", "data_source_id", "ts"])
 
 
+def price_restatements(spark: SparkSession, tables_dir: str, batch_time=params.BATCH_TIME) -> DataFrame:
+    """Stored prices for which the new batch holds another, later close."""
+    return points.price_restatements(
+        _t(spark, tables_dir, "price_points"), _t(spark, tables_dir, "point_batches"), batch_time
+    )
+
+
 def points_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validation report: point keys held by more than one stored row."""
     return points.points_key_check(_t(spark, tables_dir, "price_points"))
@@ -359,6 +385,25 @@ def points_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def nightly_update(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_time=params.BATCH_TIME
+) -> DataFrame:
+    """Apply all incoming asset changes, points and retractions; report every listed instrument's series.
+
+    Writes the next ``asset_versions`` and ``price_points`` tables, and beside
+    them the changes and points that could not be applied.  The report, trend and
+    forecast with the current symbol and class, is computed from the new tables.
+    """
+    out = output_dir(spark, "nightly_update", out_dir, tables_dir)
+    versions = asset_changes_apply(spark, tables_dir, out)
+    write_parquet(points_append_dropped(spark, tables_dir), f"{out}/points_append_dropped.parquet")
+    refreshed = points_daily_refresh(spark, tables_dir, out, batch_time)
+    listed = assets.assets_list(versions).select("asset_id", "symbol", "instrument_class")
+    report = series.series_report(refreshed)
+    named = [c for c in report.columns if c not in ("asset_id", "data_source_id")]
+    return report.join(listed, "asset_id").select("asset_id", "data_source_id", "symbol", "instrument_class", *named)
+
+
 # ---------------------------------------------------------------- payloads
 
 
