@@ -1,104 +1,208 @@
 """Pack documents into training sequences with lexically related neighbours.
 
-Documents that share words are brought together and indexed in shards.  Each
-window starts with a seed document; a BM25 search of the shard's inverted index
-ranks the unused documents for it, and they fill the window in that order.  The
-last one is cut where the window ends, and its rest is the next seed, so only
-the last sequence of a task is short.
+Each window starts with a seed document, and the unused documents of the whole
+corpus that match it best by BM25 fill it in that order.  The last one is cut
+where the window ends, and its rest is the next seed, or stays among the unused
+as long as no match is known for it.
+
+The search compares blocks of documents with every shard of the corpus and keeps
+the ``NEIGHBOURS`` best matches of each document.  Windows are then filled from
+these lists.  A window whose list is used up waits for a new search among the
+documents still unused, so every document that joins a window is the best match
+left at that moment.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.staging import staged
 from marketlake.llm.tokens import word_ids
 
-SHARD_DOCUMENTS = 512
+SHARD_DOCUMENTS = 2048
+NEIGHBOURS = 64
 K1, B = 1.2, 0.75
 
+# The most frequent terms are scored by one matrix product, the others term by term.
+COMMON_TERMS = 1024
+
+# Scores closer than this count as equal.
+STEP = 1e-3
+
+
 PIECE = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, token_ids array<int>"
 )
 
 
-class ShardIndex:
-    """Inverted index of some documents' token ids, with BM25 weights."""
+class Shard(NamedTuple):
+    """Inverted index of some documents, sorted by term, with BM25 weights."""
+
+    terms: np.ndarray
+    owners: np.ndarray
+    weights: np.ndarray
+    count: int
 
-    def __init__(self, documents: list[np.ndarray], rarity: np.ndarray, mean_length: float):
+    @classmethod
+    def of(cls, documents: list[np.ndarray], rarity: np.ndarray, mean_length: float) -> Shard:
         lengths = np.array([len(d) for d in documents])
-        owner = np.repeat(np.arange(len(documents)), lengths)
-        pairs, times = np.unique(np.concatenate(documents).astype("i8") << 32 | owner, return_counts=True)
-        self.terms, self.owners = pairs >> 32, pairs & 0xFFFFFFFF
+        found = [np.unique(d, return_counts=True) for d in documents]
+        terms, times = (np.concatenate([f[i] for f in found]) for i in (0, 1))
+        owners = np.repeat(np.arange(len(documents)), [len(f[0]) for f in found])
+        order = np.argsort(terms, kind="stable")
+        terms, times, owners = terms[order], times[order], owners[order]
         norm = K1 * (1 - B + B * lengths / mean_length)
-        self.weights = rarity[self.terms] * times * (K1 + 1) / (times + norm[self.owners])
-        self.count = len(documents)
+        weights = rarity[terms] * times * (K1 + 1) / (times + norm[owners])
+        return cls(terms.astype("u4"), owners.astype("u4"), weights.astype("f4"), len(documents))
+
+    def only(self, wanted: np.ndarray) -> Shard:
+        """The index of the documents at the positions that ``wanted`` marks."""
+        if wanted.all():
+            return self
+        held, place = wanted[self.owners], np.cumsum(wanted) - 1
+        return Shard(self.terms[held], place[self.owners[held]], self.weights[held], int(wanted.sum()))
+
+    def common(self, values: np.ndarray | float) -> np.ndarray:
+        """A row for each document with ``values`` at its common terms."""
+        out = np.zeros((self.count, COMMON_TERMS), dtype="f4")
+        end = np.searchsorted(self.terms, COMMON_TERMS)
+        out[self.owners[:end], self.terms[:end]] = values[:end] if isinstance(values, np.ndarray) else values
+        return out
+
+    def rare(self) -> dict[int, slice]:
+        """Where the documents of each other term lie."""
+        first = np.searchsorted(self.terms, COMMON_TERMS)
+        terms, starts = np.unique(self.terms[first:], return_index=True)
+        ends = [*(starts[1:] + first), len(self.terms)]
+        return {t: slice(a, b) for t, a, b in zip(terms.tolist(), (starts + first).tolist(), ends)}
+
+
+class Search:
+    """The best matches of some documents, each taken as a query, in the shards seen so far."""
+
+    def __init__(self, queries: Shard, places: np.ndarray, corpus: int):
+        self.queries, self.places, self.corpus = queries, places, corpus
+        self.common, self.rare = queries.common(1.0), queries.rare()
+        self.least = np.full(queries.count, -np.inf, dtype="f4")
+        self.found: list[tuple[np.ndarray, ...]] = []
+        self.pending = 0
+
+    def scores(self, shard: Shard) -> np.ndarray:
+        out = self.common @ shard.common(shard.weights).T
+        for term, at in shard.rare().items():
+            if term in self.rare:
+                out[np.ix_(self.queries.owners[self.rare[term]], shard.owners[at])] += shard.weights[at]
+        return out
 
-    def ranked(self, query: np.ndarray) -> np.ndarray:
-        """Positions of all documents, best match for the query's terms first."""
-        terms = np.unique(query)
-        first, last = np.searchsorted(self.terms, terms), np.searchsorted(self.terms, terms, "right")
-        sizes = last - first
-        at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
-        return np.argsort(-np.bincount(self.owners[at], self.weights[at], self.count), kind="stable")
+    def add(self, shard: Shard, places: np.ndarray) -> None:
+        """Search a shard whose documents have these places in the corpus."""
+        scores = self.scores(shard)
+        for at in range(0, len(scores), 256):
+            part, least = scores[at : at + 256], self.least[at : at + 256]
+            if shard.count > NEIGHBOURS + 1 and np.isinf(least).any():
+                # One more, as a document also finds itself.
+                least = np.maximum(least, np.partition(part, -NEIGHBOURS - 1, axis=1)[:, -NEIGHBOURS - 1])
+            query, match = np.nonzero(part >= least[:, None] - STEP)
+            value, query, match = np.rint(part[query, match] / STEP).astype("i8"), query + at, places[match]
+            other = self.places[query] != match
+            self.found.append((query[other], value[other], match[other]))
+            self.pending += int(other.sum())
+        if self.pending > len(scores) * NEIGHBOURS:
+            self.best()
+
+    def best(self) -> tuple[np.ndarray, np.ndarray]:
+        """Queries and their matches, best first; of equal ones those that follow the query in the corpus."""
+        query, value, match = map(np.concatenate, zip(*self.found))
+        order = np.lexsort(((match - self.places[query]) % self.corpus, -value, query))
+        query, value, match = query[order], value[order], match[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        kept = rank < NEIGHBOURS
+        last = rank == NEIGHBOURS - 1
+        self.least[query[last]] = value[last] * STEP
+        self.found, self.pending = [(query[kept], value[kept], match[kept])], 0
+        return query[kept], match[kept]
+
+
+class Window:
+    """A sequence being filled: its seed and its pieces (document, start, length)."""
+
+    def __init__(self, seed: int):
+        self.seed, self.pieces, self.filled = seed, [], 0
 
 
 class Packer:
-    """Fills sequences of ``window`` tokens, numbered from ``sequence``."""
-
-    def __init__(self, window: int, sequence: int, rarity: np.ndarray, mean_length: float):
-        self.window, self.sequence, self.offset = window, sequence, 0
-        self.rarity, self.mean_length = rarity, mean_length
-        self.seed: np.ndarray | None = None
-
-    def place(self, doc_id: int | None, ids: np.ndarray) -> Iterator[tuple]:
-        """Cut a document into pieces; it becomes the seed of a window that it begins."""
-        start = 0
-        while start < len(ids):
-            if self.offset == 0:
-                self.seed = ids
-            piece = ids[start : start + self.window - self.offset]
-            yield doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids), self.sequence, self.offset, piece
-            start += len(piece)
-            self.offset += len(piece)
-            if self.offset == self.window:
-                self.sequence, self.offset, self.seed = self.sequence + 1, 0, None
-
-    def pack(self, doc_ids: list, documents: list[np.ndarray]) -> Iterator[tuple]:
-        """Pieces of all documents of a shard, in the order of their sequences."""
-        index = ShardIndex(documents, self.rarity, self.mean_length)
-        unused = np.ones(len(documents), dtype=bool)
-        while unused.any():
-            seed = self.seed
-            order = np.flatnonzero(unused)[:1] if seed is None else (ranked := index.ranked(seed))[unused[ranked]]
-            for i in order:
-                unused[i] = False
-                yield from self.place(doc_ids[i], documents[i])
-                if self.seed is not seed:
+    """Fills windows of ``size`` tokens with documents known by their place in the corpus."""
+
+    def __init__(self, size: int, lengths: np.ndarray):
+        self.size, self.lengths, self.starts = size, lengths.tolist(), [0] * len(lengths)
+        self.unused = np.ones(len(lengths), dtype=bool)
+        self.left = sum(self.lengths)
+        self.full: list[Window] = []
+        self.waiting: list[Window] = []
+
+    def place(self, window: Window, document: int) -> None:
+        """Put as much of a document's rest into a window as it takes."""
+        start = self.starts[document]
+        length = min(self.lengths[document] - start, self.size - window.filled)
+        window.pieces.append((document, start, length))
+        window.filled += length
+        self.starts[document] += length
+        self.left -= length
+        self.unused[document] = self.starts[document] < self.lengths[document]
+
+    def match(self, near: dict[int, np.ndarray], seed: int) -> int | None:
+        return next((m for m in near.get(seed, np.empty(0, "i4")).tolist() if m != seed and self.unused[m]), None)
+
+    def fill(self, near: dict[int, np.ndarray]) -> None:
+        """Fill windows as far as the lists of best unused matches go."""
+        resumed, self.waiting, room = self.waiting, [], 0
+        for window in resumed:
+            room += self.extend(window, near)
+        for seed in np.flatnonzero(self.unused).tolist():
+            # The rest of the document that ends a window is the next seed.
+            while seed is not None and self.unused[seed]:
+                # A window begins only if enough is left to fill it and those that wait.
+                if room and self.left < room + self.size:
+                    return
+                rest = self.lengths[seed] - self.starts[seed]
+                if rest < min(self.size, self.left) and self.match(near, seed) is None:
                     break
+                window = Window(seed)
+                self.place(window, seed)
+                room += self.extend(window, near)
+                seed = window.pieces[-1][0]
+
+    def extend(self, window: Window, near: dict[int, np.ndarray]) -> int:
+        """Add the seed's best matches; the room that is left when there are no more."""
+        while window.filled < self.size:
+            match = self.match(near, window.seed)
+            if match is None:
+                self.waiting.append(window)
+                return self.size - window.filled
+            self.place(window, match)
+        self.full.append(window)
+        return 0
 
 
 def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """(doc_id, ids, topic): ids as little-endian uint32 bytes with ``end_id``, topic a min-hash of them."""
+    """(doc_id, ids): ids as little-endian uint32 bytes with ``end_id``."""
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(tokenizer)
         for batch in batches:
             ids = [encoder.text_bytes(text) + end for text in batch.column("text").to_pylist()]
-            topics = [int((np.frombuffer(x, "<u4") * np.uint32(2654435761)).min()) for x in ids]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids), pa.array(topics)], ["doc_id", "ids", "topic"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return slim.mapInArrow(encode, "doc_id long, ids binary, topic long")
+    return slim.mapInArrow(encode, "doc_id long, ids binary")
 
 
 def term_rarity(documents: DataFrame, vocabulary: int) -> tuple[np.ndarray, float]:
@@ -125,34 +229,134 @@ def term_rarity(documents: DataFrame, vocabulary: int) -> tuple[np.ndarray, floa
     return np.log1p((docs - found + 0.5) / (found + 0.5)), tokens / max(docs, 1)
 
 
+def indexed(documents: DataFrame, rarity: np.ndarray, mean_length: float) -> DataFrame:
+    """Shards of the corpus: rows and lengths of their documents and the inverted index, as bytes.
+
+    Terms are numbered from the most frequent on.
+    """
+    order = np.argsort(rarity, kind="stable")
+    number = np.empty(len(order), dtype="u4")
+    number[order] = np.arange(len(order))
+    ranked = rarity[order]
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), SHARD_DOCUMENTS):
+                part = batch.slice(at, SHARD_DOCUMENTS)
+                ids = [number[np.frombuffer(x.as_buffer(), "<u4")] for x in part.column("ids")]
+                rows, lengths = part.column("row").to_numpy(), np.array([len(x) for x in ids], dtype="i8")
+                columns = [rows, lengths, *Shard.of(ids, ranked, mean_length)[:3]]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([rows[0]]), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
+                    ["shard", "rows", "lengths", "terms", "owners", "weights"],
+                )
+
+    kinds = "shard long, rows binary, lengths binary, terms binary, owners binary, weights binary"
+    return documents.select("row", "ids").mapInArrow(index, kinds)
+
+
+def best_matches(shards: DataFrame, spans: dict[int, tuple[int, int]], asked: np.ndarray, unused: np.ndarray) -> dict[int, np.ndarray]:
+    """The best unused matches of each document that ``asked`` marks, in the whole corpus.
+
+    ``spans`` has the first place in the corpus of each shard and its number of documents.
+    """
+    context = shards.sparkSession.sparkContext
+    marks = context.broadcast((np.packbits(asked), np.packbits(unused)))
+    corpus = len(asked)
+
+    def part(row: tuple, mark: np.ndarray) -> tuple[Shard, np.ndarray]:
+        first, count = spans[row[0]]
+        wanted = np.unpackbits(mark, count=corpus)[first : first + count].astype(bool)
+        columns = (np.frombuffer(x, kind) for x, kind in zip(row[1:], ("u4", "u4", "f4")))
+        return Shard(*columns, count).only(wanted), first + np.flatnonzero(wanted)
+
+    def search(pairs: Iterable[tuple[tuple, tuple]]) -> Iterator[tuple[bytes, bytes]]:
+        shard, found = None, None
+
+        def result() -> Iterator[tuple[bytes, bytes]]:
+            if found and found.found:
+                query, match = found.best()
+                yield found.places[query].astype("i4").tobytes(), match.astype("i4").tobytes()
+
+        for mine, theirs in pairs:
+            if mine[0] != shard:
+                yield from result()
+                shard, (queries, places) = mine[0], part(mine, marks.value[0])
+                found = Search(queries, places, corpus) if len(places) else None
+            if found:
+                pool, places = part(theirs, marks.value[1])
+                if len(places):
+                    found.add(pool, places)
+        yield from result()
+
+    rows = shards.select("shard", "terms", "owners", "weights")
+    dealt = rows.repartitionByRange(max(len(spans), 1), "shard").rdd
+    # Each task holds the queries of one shard and reads all shards one after another.
+    near = {}
+    for queries, matches in dealt.cartesian(rows.coalesce(1).rdd).mapPartitions(search).collect():
+        queries, matches = np.frombuffer(queries, "i4"), np.frombuffer(matches, "i4")
+        starts = np.flatnonzero(np.diff(queries, prepend=-1))
+        near.update(zip(queries[starts].tolist(), np.split(matches, starts[1:])))
+    marks.destroy()
+    return near
+
+
+def planned(shards: DataFrame, window: int) -> pa.Table:
+    """Row, start and length of each piece, and its place in the sequences."""
+    sizes = [(r[0], np.frombuffer(r[1], "i8"), np.frombuffer(r[2], "i8")) for r in shards.select("shard", "rows", "lengths").collect()]
+    spans, first = {}, 0
+    for shard, rows, _ in sizes:
+        spans[shard] = first, len(rows)
+        first += len(rows)
+    rows, lengths = (np.concatenate([np.empty(0, "i8"), *(s[i] for s in sizes)]) for i in (1, 2))
+    packer = Packer(window, lengths)
+    while packer.left:
+        asked = packer.unused.copy()
+        asked[[w.seed for w in packer.waiting]] = True
+        packer.fill(best_matches(shards, spans, asked, packer.unused))
+    pieces = [(d, start, n, i) for i, w in enumerate(packer.full + packer.waiting) for d, start, n in w.pieces]
+    document, start, length, sequence = np.array(pieces, dtype="i8").reshape(-1, 4).T
+    # All sequences but the last are full.
+    offset = (np.cumsum(length) - length) % window
+    names = ["row", "start", "length", "sequence_id", "offset"]
+    return pa.table([rows[document], start, length, sequence, offset], names)
+
+
 def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, with_ids: bool = True) -> DataFrame:
     """Pieces of documents in sequences of ``window`` tokens.
 
     Every token of every row, and ``end_id`` after it, lies in one piece:
     doc_id, start in the document, length, CRC-32 of its ids, the document's
     doc_tokens, sequence_id, offset in the sequence and, with ``with_ids``, the
-    token_ids.  Offsets run without gaps; short sequences are to be padded to
-    ``window``.  Null and empty texts hold only ``end_id``; rows that repeat are
-    packed as often as they come.
+    token_ids.  Offsets run without gaps; only the last sequence can be short and
+    is to be padded to ``window``.  Null and empty texts hold only ``end_id``;
+    rows that repeat are packed as often as they come.
     """
-    documents = staged(tokenized(docs, tokenizer, end_id), "packing-tokens")
+    rows = tokenized(docs, tokenizer, end_id).withColumn("row", F.monotonically_increasing_id())
+    documents = staged(rows, "packing-tokens")
     vocabulary = max(word_ids(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
-    rarity, mean_length = term_rarity(documents, vocabulary)
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(window, TaskContext.get().partitionId() << 32, rarity, mean_length)
-        for batch in batches:
-            for at in range(0, len(batch), SHARD_DOCUMENTS):
-                shard = batch.slice(at, SHARD_DOCUMENTS)
-                ids = [np.frombuffer(x.as_buffer(), "<u4") for x in shard.column("ids")]
-                pieces = list(zip(*packer.pack(shard.column("doc_id").to_pylist(), ids)))
-                columns = [pa.array(c, type=pa.int64()) for c in pieces[:-1]]
-                parts = pieces[-1] if with_ids else [p[:0] for p in pieces[-1]]
-                ends = pa.array(np.cumsum([0, *map(len, parts)]), type=pa.int32())
-                columns.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(parts).astype("i4"))))
-                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECE.split(", ")])
-
-    packed = (
-        documents.hint("rebalance", "topic").sortWithinPartitions("topic", "doc_id").select("doc_id", "ids").mapInArrow(fill, PIECE)
+    shards = staged(indexed(documents, *term_rarity(documents, vocabulary)), "packing-index")
+    plan = docs.sparkSession.createDataFrame(planned(shards, window), "row long, start long, length long, sequence_id long, offset long")
+    piece = F.substring("ids", (F.col("start") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int"))
+    # The plan has been in one place already, and the documents need not move for it.
+    pieces = documents.join(F.broadcast(plan), "row").select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32(piece).alias("ids_crc32"),
+        F.expr("octet_length(ids) div 4").alias("doc_tokens"),
+        "sequence_id",
+        "offset",
+        *[piece.alias("token_ids")] * with_ids,
     )
-    return packed if with_ids else packed.drop("token_ids")
+    packed = pieces.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
+    return packed.mapInArrow(with_arrays, PIECE) if with_ids else packed
+
+
+def with_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Token ids as arrays instead of bytes."""
+    for batch in batches:
+        parts = [np.frombuffer(x.as_buffer(), "<i4") for x in batch.column("token_ids")]
+        ends = pa.array(np.cumsum([0, *map(len, parts)]), type=pa.int32())
+        arrays = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, "i4"), *parts])))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], arrays], batch.schema.names)

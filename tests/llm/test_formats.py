@@ -168,5 +168,20 @@ def test_every_token_is_packed_once(spark, texts):
 def test_bm25_ranks_documents_that_share_rare_terms_first():
     documents = [np.array(x, dtype="<u4") for x in ([1, 2, 3, 9], [1, 1, 1, 1], [1, 7, 8, 9], [4, 5, 6, 6])]
     rarity = np.log1p((4 - np.array([0, 3, 1, 1, 1, 1, 1, 1, 1, 2]) + 0.5) / (np.array([0, 3, 1, 1, 1, 1, 1, 1, 1, 2]) + 0.5))
-    index = packing.ShardIndex(documents, rarity, 4.0)
-    assert list(index.ranked(np.array([7, 8, 1]))[:2]) == [2, 1]
+    shard, query = (packing.Shard.of(d, rarity, 4.0) for d in (documents, [np.array([7, 8, 1])]))
+    search = packing.Search(query, np.array([4]), 5)
+    search.add(shard, np.arange(4))
+    assert list(search.best()[1][:2]) == [2, 1]
+
+
+def test_windows_hold_the_best_matches_of_the_whole_corpus(spark):
+    # Documents i and i + 600 share four rare words, and all share forty others.
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    words = [w for w in sorted(tokenizer.get_vocab()) if w.isascii() and w.isalpha() and w.islower()]
+    words = [w for w in words if len(tokenizer.encode(w, add_special_tokens=False).ids) == 1][:2440]
+    text = lambda i: " ".join(words[:40] + words[40 + i % 600 * 4 :][:4])
+    docs = spark.createDataFrame([(i, text(i), "x") for i in range(1200)], DOCS)
+    sequences = {}
+    for p in packing.pack(docs, tokenizer_file(), 1, window=90, with_ids=False).collect():
+        sequences.setdefault(p["sequence_id"], []).append(p["doc_id"])
+    assert sorted(map(sorted, sequences.values())) == [[i, i + 600] for i in range(600)]
