@@ -3,12 +3,12 @@
 A list entry is a host (``example.com`` also covers its subdomains) or a host
 with a path (``example.com/ads`` covers everything below it).  Dated changes of
 the list become validity intervals, and each capture is judged by the entries
-in force on the day it was fetched.
+in force at the moment it was fetched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,41 +37,34 @@ def entry_keys(url: Column) -> Column:
 
 
 def validity(changes: DataFrame) -> DataFrame:
-    """(entry, periods): when each entry was listed, as intervals [since, until) of days.
+    """(entry, since, until): one row for each interval [since, until) in which an entry was listed.
 
     ``changes`` has ``entry``, ``listed`` (false when it was taken off) and
-    ``changed_on``.  The last change of a day counts, taken off before listed; a
-    null ``until`` is still in force.  An entry has at most one change a day, so
-    its periods fit one row however long the log is.  Rows with a null are
-    ignored.
+    ``changed_on``.  Of changes at the same moment, taken off comes before listed;
+    a null ``until`` is still in force.  Rows with a null are ignored.
     """
-    daily = (
-        changes.select(F.lower("entry").alias("entry"), F.to_date("changed_on").alias("day"), "changed_on", "listed")
+    moments = (
+        changes.select(F.lower("entry").alias("entry"), F.col("changed_on").cast("timestamp").alias("since"), "listed")
         .dropna()
-        .groupBy("entry", "day")
-        .agg(F.max(F.struct("changed_on", "listed"))["listed"].alias("listed"))
+        .groupBy("entry", "since")
+        .agg(F.max("listed").alias("listed"))
     )
-    history = daily.groupBy("entry").agg(F.array_sort(F.collect_list(F.struct("day", "listed"))).alias("days"))
-    period = lambda d, i: F.struct(
-        d["day"].alias("since"), F.get(F.col("days"), i + 1)["day"].alias("until"), d["listed"].alias("listed")
-    )
-    return history.select(
-        "entry", F.filter(F.transform("days", period), lambda p: p["listed"]).alias("periods")
-    ).where(F.size("periods") > 0)
+    until = F.lead("since").over(Window.partitionBy("entry").orderBy("since"))
+    return moments.withColumn("until", until).where("listed").select("entry", "since", "until")
 
 
 def judge(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """(page_id, fetched_at, url, host, blocked, entry) for each distinct capture.
 
-    ``entry`` is the longest entry in force on the day of the fetch, or null.  A
+    ``entry`` is the longest entry in force when the page was fetched, or null.  A
     capture without a host or fetch time matches nothing and is not blocked.
     """
     lists = validity(changes)
-    day = F.to_date("fetched_at")
     keys = captures.select("page_id", "fetched_at", "url", F.explode_outer(entry_keys(F.col("url"))).alias("key"))
-    active = F.exists("periods", lambda p: (p["since"] <= day) & (p["until"].isNull() | (day < p["until"])))
-    matched = keys.join(lists, F.lower(keys["key"]) == lists["entry"], "left").withColumn(
-        "hit", F.when(active, F.struct(F.length("entry").alias("length"), F.col("entry")))
+    fetched = keys["fetched_at"].cast("timestamp")
+    active = (lists["since"] <= fetched) & (lists["until"].isNull() | (fetched < lists["until"]))
+    matched = keys.join(lists, (F.lower(keys["key"]) == lists["entry"]) & active, "left").withColumn(
+        "hit", F.when(F.col("entry").isNotNull(), F.struct(F.length("entry").alias("length"), F.col("entry")))
     )
     return (
         matched.groupBy("page_id", "fetched_at", "url")

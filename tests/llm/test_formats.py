@@ -108,6 +108,25 @@ def test_urls_are_judged_by_the_list_of_their_day(spark):
     assert {r["page_id"]: r["blocked"] for r in out.collect()} == {c[0]: c[3] for c in captures}
 
 
+def test_urls_are_judged_by_the_list_of_their_moment(spark):
+    at = lambda day, hour: datetime(2025, 1, day, hour)
+    changes = [("a.example", True, at(5, 18)), ("a.example", False, at(9, 12)), ("b.example", True, at(5, 8)), ("b.example", False, at(5, 10))]
+    captures = [
+        ("a.example", at(5, 3), False),
+        ("a.example", at(5, 18), True),
+        ("a.example", at(9, 11), True),
+        ("a.example", at(9, 12), False),
+        ("b.example", at(5, 7), False),
+        ("b.example", at(5, 9), True),
+        ("b.example", at(5, 11), False),
+    ]
+    out = url_lists.judge(
+        spark.createDataFrame([(i, f"http://{c[0]}/", c[1]) for i, c in enumerate(captures)], "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame(changes, "entry string, listed boolean, changed_on timestamp"),
+    )
+    assert {r["page_id"]: r["blocked"] for r in out.collect()} == {i: c[2] for i, c in enumerate(captures)}
+
+
 @pytest.fixture(scope="module")
 def texts():
     odd = ["", None, "Σας ΟΔΟΣ", "a<|endoftext|>b <|ENDOFTEXT|>", "it's 12 dogs'll,", "x\x1cy\x85z w", "éa 漢字", "a., b.. Ça,"]
