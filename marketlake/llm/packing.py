@@ -1,221 +1,111 @@
 """Pack documents into training sequences with lexically related neighbours.
 
-Each window starts with a seed document, and the unused documents of the whole
-corpus that match it best by BM25 fill it in that order.  The last one is cut
-where the window ends, and its rest is the next seed, or stays among the unused
-as long as no match is known for it.
-
-The search compares blocks of documents with every shard of the corpus and keeps
-the ``NEIGHBOURS`` best matches of each document.  Windows are then filled from
-these lists.  A window whose list is used up waits for a new search among the
-documents still unused, so every document that joins a window is the best match
-left at that moment.
+Each window starts with a seed document, and the unused documents that match it
+best by BM25 fill it in that order.  The last one is cut where the window ends,
+and its rest is the next seed.
+
+The inverted index is made of shards.  Documents are put in an order in which
+those that share their rarest words lie side by side, and each task packs its
+part of that order by itself, one shard after another.  So the work grows with
+the corpus and not with its square, and nothing but counts of bounded size
+leaves the executors.  The best match in the whole corpus is found if it lies in
+the seed's shard, as near copies do; among documents that are no closer to one
+another than any others, a seed gets the best of its shard.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.staging import staged
 from marketlake.llm.tokens import word_ids
 
-SHARD_DOCUMENTS = 2048
-NEIGHBOURS = 64
+SHARD_DOCUMENTS = 1024
+
+# The last documents of a shard are matched again with those of the next one.
+KEPT_DOCUMENTS = 64
+
+# Tokens that one task packs.
+TASK_TOKENS = 16_000_000
+
 K1, B = 1.2, 0.75
 
-# The most frequent terms are scored by one matrix product, the others term by term.
+# The most frequent terms are scored by one matrix product, the others by their lists in the index.
 COMMON_TERMS = 1024
 
-# Scores closer than this count as equal.
-STEP = 1e-3
+# How strongly rare words decide which documents lie side by side.
+RARITY_POWER = 10
 
+# An order key that more documents share is dealt out over the whole corpus.
+SHARED_KEY = 256
+MOST_SHARED_KEYS = 100_000
 
-PIECE = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
-    "sequence_id long, offset long, token_ids array<int>"
-)
+PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class Shard(NamedTuple):
-    """Inverted index of some documents, sorted by term, with BM25 weights."""
+def order_numbers(vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """A priority for each token id, and a random number from 0 on for each priority.
 
-    terms: np.ndarray
-    owners: np.ndarray
-    weights: np.ndarray
-    count: int
+    A document's first priority is that of one of its tokens, chosen at random but
+    alike for all documents, with rare tokens ahead: two documents have it in
+    common as often as their tokens are alike.  The ids of a trained tokenizer rise
+    from frequent tokens to rare ones.
+    """
+    random = np.random.default_rng(0)
+    race = random.exponential(size=vocabulary) / np.log(np.arange(vocabulary) + 2.0) ** RARITY_POWER
+    priority = np.empty(vocabulary, "i8")
+    priority[np.argsort(race)] = np.arange(vocabulary)
+    return priority, random.permutation(vocabulary)
 
-    @classmethod
-    def of(cls, documents: list[np.ndarray], rarity: np.ndarray, mean_length: float) -> Shard:
-        lengths = np.array([len(d) for d in documents])
-        found = [np.unique(d, return_counts=True) for d in documents]
-        terms, times = (np.concatenate([f[i] for f in found]) for i in (0, 1))
-        owners = np.repeat(np.arange(len(documents)), [len(f[0]) for f in found])
-        order = np.argsort(terms, kind="stable")
-        terms, times, owners = terms[order], times[order], owners[order]
-        norm = K1 * (1 - B + B * lengths / mean_length)
-        weights = rarity[terms] * times * (K1 + 1) / (times + norm[owners])
-        return cls(terms.astype("u4"), owners.astype("u4"), weights.astype("f4"), len(documents))
-
-    def only(self, wanted: np.ndarray) -> Shard:
-        """The index of the documents at the positions that ``wanted`` marks."""
-        if wanted.all():
-            return self
-        held, place = wanted[self.owners], np.cumsum(wanted) - 1
-        return Shard(self.terms[held], place[self.owners[held]], self.weights[held], int(wanted.sum()))
-
-    def common(self, values: np.ndarray | float) -> np.ndarray:
-        """A row for each document with ``values`` at its common terms."""
-        out = np.zeros((self.count, COMMON_TERMS), dtype="f4")
-        end = np.searchsorted(self.terms, COMMON_TERMS)
-        out[self.owners[:end], self.terms[:end]] = values[:end] if isinstance(values, np.ndarray) else values
-        return out
-
-    def rare(self) -> dict[int, slice]:
-        """Where the documents of each other term lie."""
-        first = np.searchsorted(self.terms, COMMON_TERMS)
-        terms, starts = np.unique(self.terms[first:], return_index=True)
-        ends = [*(starts[1:] + first), len(self.terms)]
-        return {t: slice(a, b) for t, a, b in zip(terms.tolist(), (starts + first).tolist(), ends)}
-
-
-class Search:
-    """The best matches of some documents, each taken as a query, in the shards seen so far."""
-
-    def __init__(self, queries: Shard, places: np.ndarray, corpus: int):
-        self.queries, self.places, self.corpus = queries, places, corpus
-        self.common, self.rare = queries.common(1.0), queries.rare()
-        self.least = np.full(queries.count, -np.inf, dtype="f4")
-        self.found: list[tuple[np.ndarray, ...]] = []
-        self.pending = 0
-
-    def scores(self, shard: Shard) -> np.ndarray:
-        out = self.common @ shard.common(shard.weights).T
-        for term, at in shard.rare().items():
-            if term in self.rare:
-                out[np.ix_(self.queries.owners[self.rare[term]], shard.owners[at])] += shard.weights[at]
-        return out
-
-    def add(self, shard: Shard, places: np.ndarray) -> None:
-        """Search a shard whose documents have these places in the corpus."""
-        scores = self.scores(shard)
-        for at in range(0, len(scores), 256):
-            part, least = scores[at : at + 256], self.least[at : at + 256]
-            if shard.count > NEIGHBOURS + 1 and np.isinf(least).any():
-                # One more, as a document also finds itself.
-                least = np.maximum(least, np.partition(part, -NEIGHBOURS - 1, axis=1)[:, -NEIGHBOURS - 1])
-            query, match = np.nonzero(part >= least[:, None] - STEP)
-            value, query, match = np.rint(part[query, match] / STEP).astype("i8"), query + at, places[match]
-            other = self.places[query] != match
-            self.found.append((query[other], value[other], match[other]))
-            self.pending += int(other.sum())
-        if self.pending > len(scores) * NEIGHBOURS:
-            self.best()
-
-    def best(self) -> tuple[np.ndarray, np.ndarray]:
-        """Queries and their matches, best first; of equal ones those that follow the query in the corpus."""
-        query, value, match = map(np.concatenate, zip(*self.found))
-        order = np.lexsort(((match - self.places[query]) % self.corpus, -value, query))
-        query, value, match = query[order], value[order], match[order]
-        rank = np.arange(len(query)) - np.searchsorted(query, query)
-        kept = rank < NEIGHBOURS
-        last = rank == NEIGHBOURS - 1
-        self.least[query[last]] = value[last] * STEP
-        self.found, self.pending = [(query[kept], value[kept], match[kept])], 0
-        return query[kept], match[kept]
-
-
-class Window:
-    """A sequence being filled: its seed and its pieces (document, start, length)."""
-
-    def __init__(self, seed: int):
-        self.seed, self.pieces, self.filled = seed, [], 0
 
-
-class Packer:
-    """Fills windows of ``size`` tokens with documents known by their place in the corpus."""
-
-    def __init__(self, size: int, lengths: np.ndarray):
-        self.size, self.lengths, self.starts = size, lengths.tolist(), [0] * len(lengths)
-        self.unused = np.ones(len(lengths), dtype=bool)
-        self.left = sum(self.lengths)
-        self.full: list[Window] = []
-        self.waiting: list[Window] = []
-
-    def place(self, window: Window, document: int) -> None:
-        """Put as much of a document's rest into a window as it takes."""
-        start = self.starts[document]
-        length = min(self.lengths[document] - start, self.size - window.filled)
-        window.pieces.append((document, start, length))
-        window.filled += length
-        self.starts[document] += length
-        self.left -= length
-        self.unused[document] = self.starts[document] < self.lengths[document]
-
-    def match(self, near: dict[int, np.ndarray], seed: int) -> int | None:
-        return next((m for m in near.get(seed, np.empty(0, "i4")).tolist() if m != seed and self.unused[m]), None)
-
-    def fill(self, near: dict[int, np.ndarray]) -> None:
-        """Fill windows as far as the lists of best unused matches go."""
-        resumed, self.waiting, room = self.waiting, [], 0
-        for window in resumed:
-            room += self.extend(window, near)
-        for seed in np.flatnonzero(self.unused).tolist():
-            # The rest of the document that ends a window is the next seed.
-            while seed is not None and self.unused[seed]:
-                # A window begins only if enough is left to fill it and those that wait.
-                if room and self.left < room + self.size:
-                    return
-                rest = self.lengths[seed] - self.starts[seed]
-                if rest < min(self.size, self.left) and self.match(near, seed) is None:
-                    break
-                window = Window(seed)
-                self.place(window, seed)
-                room += self.extend(window, near)
-                seed = window.pieces[-1][0]
-
-    def extend(self, window: Window, near: dict[int, np.ndarray]) -> int:
-        """Add the seed's best matches; the room that is left when there are no more."""
-        while window.filled < self.size:
-            match = self.match(near, window.seed)
-            if match is None:
-                self.waiting.append(window)
-                return self.size - window.filled
-            self.place(window, match)
-        self.full.append(window)
-        return 0
-
-
-def tokenized(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """(doc_id, ids): ids as little-endian uint32 bytes with ``end_id``."""
-    end = np.array([end_id], dtype="<u4").tobytes()
+def tokenized(docs: DataFrame, tokenizer: str, end_id: int, vocabulary: int) -> DataFrame:
+    """(doc_id, place, size, ids): the place in the order of alike documents, and ids as bytes with ``end_id``."""
+    kind = id_kind(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_ids(tokenizer)
+        priority, spread = order_numbers(vocabulary)
+        end = np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
-            ids = [encoder.text_bytes(text) + end for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            places, sizes, found = [], [], []
+            for text in batch.column("text").to_pylist():
+                ids = np.frombuffer(encoder.text_bytes(text) + end, "<u4")
+                ranks = priority[ids]
+                first = ranks.min()
+                second = ranks[ranks > first].min(initial=vocabulary - 1)
+                places.append(spread[first] * vocabulary + second)
+                sizes.append(len(ids))
+                found.append(ids.astype(kind).tobytes())
+            columns = [pa.array(places, pa.int64()), pa.array(sizes, pa.int64()), pa.array(found, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "place", "size", "ids"])
 
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return slim.mapInArrow(encode, "doc_id long, ids binary")
+    return slim.mapInArrow(encode, "doc_id long, place long, size long, ids binary")
+
+
+def id_kind(vocabulary: int) -> str:
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
-def term_rarity(documents: DataFrame, vocabulary: int) -> tuple[np.ndarray, float]:
-    """BM25's inverse document frequency of every token id, and the mean document length."""
+def term_rarity(documents: DataFrame, vocabulary: int) -> tuple[np.ndarray, float, int]:
+    """BM25's inverse document frequency of every token id, the mean document length and the number of documents."""
+    kind = id_kind(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(vocabulary + 2, dtype="i8")
         for batch in batches:
             for ids in batch.column("ids"):
-                ids = np.frombuffer(ids.as_buffer(), "<u4")
+                ids = np.frombuffer(ids.as_buffer(), kind)
                 seen = np.zeros(vocabulary, dtype=bool)
                 seen[ids] = True
-                found[:vocabulary][seen] += 1
+                found[:vocabulary] += seen
                 found[vocabulary:] += (1, len(ids))
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found[used])], ["term", "n"])
@@ -226,100 +116,112 @@ def term_rarity(documents: DataFrame, vocabulary: int) -> tuple[np.ndarray, floa
     for term, n in rows:
         totals[term] = n
     found, (docs, tokens) = totals[:vocabulary], totals[vocabulary:]
-    return np.log1p((docs - found + 0.5) / (found + 0.5)), tokens / max(docs, 1)
+    return np.log1p((docs - found + 0.5) / (found + 0.5)), tokens / max(docs, 1), int(docs)
 
 
-def indexed(documents: DataFrame, rarity: np.ndarray, mean_length: float) -> DataFrame:
-    """Shards of the corpus: rows and lengths of their documents and the inverted index, as bytes.
+class Shard:
+    """Inverted index of some documents with their BM25 weights.
 
-    Terms are numbered from the most frequent on.
+    Terms are numbered from the most frequent on; ``rarity`` has their inverse
+    document frequencies.
     """
-    order = np.argsort(rarity, kind="stable")
-    number = np.empty(len(order), dtype="u4")
-    number[order] = np.arange(len(order))
-    ranked = rarity[order]
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), SHARD_DOCUMENTS):
-                part = batch.slice(at, SHARD_DOCUMENTS)
-                ids = [number[np.frombuffer(x.as_buffer(), "<u4")] for x in part.column("ids")]
-                rows, lengths = part.column("row").to_numpy(), np.array([len(x) for x in ids], dtype="i8")
-                columns = [rows, lengths, *Shard.of(ids, ranked, mean_length)[:3]]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([rows[0]]), *(pa.array([c.tobytes()], pa.binary()) for c in columns)],
-                    ["shard", "rows", "lengths", "terms", "owners", "weights"],
-                )
+    def __init__(self, documents: list[np.ndarray], rarity: np.ndarray, mean_length: float):
+        lengths = np.array([len(d) for d in documents])
+        flat = np.concatenate([np.sort(d) for d in documents])
+        owners = np.repeat(np.arange(len(documents)), lengths)
+        first = np.flatnonzero((np.diff(flat, prepend=flat[:1]) != 0) | (np.diff(owners, prepend=-1) != 0))
+        times = np.diff(first, append=len(flat))
+        terms, owners = flat[first], owners[first]
+        norm = K1 * (1 - B + B * lengths / mean_length)
+        weights = (rarity[terms] * times * (K1 + 1) / (times + norm[owners])).astype("f4")
+        self.count = len(documents)
+        common = terms < COMMON_TERMS
+        self.common = np.zeros((self.count, COMMON_TERMS), dtype="f4")
+        self.common[owners[common], terms[common]] = weights[common]
+        order = np.flatnonzero(~common)
+        order = order[np.argsort(terms[order], kind="stable")]
+        self.terms, self.owners, self.weights = terms[order], owners[order], weights[order]
+
+    def scores(self) -> np.ndarray:
+        """The BM25 score of each document (columns) for each document as a query of distinct terms (rows)."""
+        found = (self.common > 0).astype("f4") @ self.common.T
+        # Each entry of a term's list meets all entries of that list.
+        starts = np.flatnonzero(np.diff(self.terms, prepend=-1))
+        sizes = np.diff(starts, append=len(self.terms))
+        meets = np.repeat(sizes, sizes)
+        query = np.repeat(self.owners, meets)
+        match = np.arange(len(query)) - np.repeat(np.cumsum(meets) - meets - np.repeat(starts, sizes), meets)
+        cells = query * self.count + self.owners[match]
+        return found + np.bincount(cells, self.weights[match], self.count**2).reshape(found.shape)
+
+
+class Document:
+    """A tokenized document and how many of its ids have been packed."""
+
+    __slots__ = ("doc_id", "ids", "start")
 
-    kinds = "shard long, rows binary, lengths binary, terms binary, owners binary, weights binary"
-    return documents.select("row", "ids").mapInArrow(index, kinds)
+    def __init__(self, doc_id: int | None, ids: np.ndarray):
+        self.doc_id, self.ids, self.start = doc_id, ids, 0
 
 
-def best_matches(shards: DataFrame, spans: dict[int, tuple[int, int]], asked: np.ndarray, unused: np.ndarray) -> dict[int, np.ndarray]:
-    """The best unused matches of each document that ``asked`` marks, in the whole corpus.
+class Packer:
+    """Fills windows of ``size`` tokens from shards that come one after another.
 
-    ``spans`` has the first place in the corpus of each shard and its number of documents.
+    Of equal matches the first in the shard is taken.  A text that a window already
+    holds joins it again only when the shard has no other left.  So that this is
+    rare, a text joins each window as soon as it has more copies than windows are left.
     """
-    context = shards.sparkSession.sparkContext
-    marks = context.broadcast((np.packbits(asked), np.packbits(unused)))
-    corpus = len(asked)
-
-    def part(row: tuple, mark: np.ndarray) -> tuple[Shard, np.ndarray]:
-        first, count = spans[row[0]]
-        wanted = np.unpackbits(mark, count=corpus)[first : first + count].astype(bool)
-        columns = (np.frombuffer(x, kind) for x, kind in zip(row[1:], ("u4", "u4", "f4")))
-        return Shard(*columns, count).only(wanted), first + np.flatnonzero(wanted)
-
-    def search(pairs: Iterable[tuple[tuple, tuple]]) -> Iterator[tuple[bytes, bytes]]:
-        shard, found = None, None
-
-        def result() -> Iterator[tuple[bytes, bytes]]:
-            if found and found.found:
-                query, match = found.best()
-                yield found.places[query].astype("i4").tobytes(), match.astype("i4").tobytes()
-
-        for mine, theirs in pairs:
-            if mine[0] != shard:
-                yield from result()
-                shard, (queries, places) = mine[0], part(mine, marks.value[0])
-                found = Search(queries, places, corpus) if len(places) else None
-            if found:
-                pool, places = part(theirs, marks.value[1])
-                if len(places):
-                    found.add(pool, places)
-        yield from result()
-
-    rows = shards.select("shard", "terms", "owners", "weights")
-    dealt = rows.repartitionByRange(max(len(spans), 1), "shard").rdd
-    # Each task holds the queries of one shard and reads all shards one after another.
-    near = {}
-    for queries, matches in dealt.cartesian(rows.coalesce(1).rdd).mapPartitions(search).collect():
-        queries, matches = np.frombuffer(queries, "i4"), np.frombuffer(matches, "i4")
-        starts = np.flatnonzero(np.diff(queries, prepend=-1))
-        near.update(zip(queries[starts].tolist(), np.split(matches, starts[1:])))
-    marks.destroy()
-    return near
-
-
-def planned(shards: DataFrame, window: int) -> pa.Table:
-    """Row, start and length of each piece, and its place in the sequences."""
-    sizes = [(r[0], np.frombuffer(r[1], "i8"), np.frombuffer(r[2], "i8")) for r in shards.select("shard", "rows", "lengths").collect()]
-    spans, first = {}, 0
-    for shard, rows, _ in sizes:
-        spans[shard] = first, len(rows)
-        first += len(rows)
-    rows, lengths = (np.concatenate([np.empty(0, "i8"), *(s[i] for s in sizes)]) for i in (1, 2))
-    packer = Packer(window, lengths)
-    while packer.left:
-        asked = packer.unused.copy()
-        asked[[w.seed for w in packer.waiting]] = True
-        packer.fill(best_matches(shards, spans, asked, packer.unused))
-    pieces = [(d, start, n, i) for i, w in enumerate(packer.full + packer.waiting) for d, start, n in w.pieces]
-    document, start, length, sequence = np.array(pieces, dtype="i8").reshape(-1, 4).T
-    # All sequences but the last are full.
-    offset = (np.cumsum(length) - length) % window
-    names = ["row", "start", "length", "sequence_id", "offset"]
-    return pa.table([rows[document], start, length, sequence, offset], names)
+
+    def __init__(self, size: int, number: np.ndarray, rarity: np.ndarray, mean_length: float):
+        self.size, self.number, self.rarity, self.mean_length = size, number, rarity, mean_length
+        self.sequence, self.filled = 0, 0
+
+    def fill(self, documents: list[Document], keep: int = 0) -> Iterator[tuple]:
+        """Pack documents until ``keep`` are left, which stay in the list, a part-packed one first."""
+        index = Shard([self.number[d.ids] for d in documents], self.rarity, self.mean_length)
+        scores = index.scores() if len(documents) > 1 else np.zeros((1, 1))
+        texts: dict[bytes, list[int]] = {}
+        copies = [texts.setdefault(d.ids.tobytes(), []) for d in documents]
+        for i, same in enumerate(copies):
+            same.append(i)
+        repeated = sorted((same for same in texts.values() if len(same) > 1), key=len, reverse=True)
+        # Added to the scores: used documents never match, texts of the window only at last.
+        closed = np.zeros(len(documents))
+        held: list[int] = []
+        left, seed, now = len(documents), 0, 0
+        tokens = sum(len(d.ids) - d.start for d in documents)
+        while left > keep:
+            document = documents[now]
+            length = min(len(document.ids) - document.start, self.size - self.filled)
+            yield document, document.start, length, self.sequence, self.filled
+            document.start += length
+            self.filled += length
+            tokens -= length
+            if len(copies[now]) > 1:
+                closed[copies[now]] -= 1e9
+                held.append(now)
+            used = document.start == len(document.ids)
+            if used:
+                closed[now] = -np.inf
+                left -= 1
+            if self.filled == self.size:
+                self.sequence, self.filled = self.sequence + 1, 0
+                for i in held:
+                    closed[copies[i]] += 1e9
+                held.clear()
+                for same in repeated:
+                    if len(same) * self.size <= tokens:
+                        break
+                    unused = [i for i in same if np.isfinite(closed[i])]
+                    closed[unused] = 1e6 if len(unused) * self.size > tokens else 0
+                if used:
+                    now = int(np.argmax(closed))
+                seed = now
+            else:
+                now = int(np.argmax(scores[seed] + closed))
+        rest = [d for d in documents if d.start < len(d.ids)]
+        documents[:] = sorted(rest, key=lambda d: d.start == 0)
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, with_ids: bool = True) -> DataFrame:
@@ -328,35 +230,60 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, with_
     Every token of every row, and ``end_id`` after it, lies in one piece:
     doc_id, start in the document, length, CRC-32 of its ids, the document's
     doc_tokens, sequence_id, offset in the sequence and, with ``with_ids``, the
-    token_ids.  Offsets run without gaps; only the last sequence can be short and
-    is to be padded to ``window``.  Null and empty texts hold only ``end_id``;
-    rows that repeat are packed as often as they come.
+    token_ids.  Offsets run without gaps; only the last sequence of each task can be
+    short and is to be padded to ``window``.  Null and empty texts hold only
+    ``end_id``; rows that repeat are packed as often as they come, in different
+    sequences as far as there are other texts to fill these.  Other columns are
+    left out.
     """
-    rows = tokenized(docs, tokenizer, end_id).withColumn("row", F.monotonically_increasing_id())
-    documents = staged(rows, "packing-tokens")
     vocabulary = max(word_ids(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
-    shards = staged(indexed(documents, *term_rarity(documents, vocabulary)), "packing-index")
-    plan = docs.sparkSession.createDataFrame(planned(shards, window), "row long, start long, length long, sequence_id long, offset long")
-    piece = F.substring("ids", (F.col("start") * 4 + 1).cast("int"), (F.col("length") * 4).cast("int"))
-    # The plan has been in one place already, and the documents need not move for it.
-    pieces = documents.join(F.broadcast(plan), "row").select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32(piece).alias("ids_crc32"),
-        F.expr("octet_length(ids) div 4").alias("doc_tokens"),
-        "sequence_id",
-        "offset",
-        *[piece.alias("token_ids")] * with_ids,
-    )
-    packed = pieces.repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")
-    return packed.mapInArrow(with_arrays, PIECE) if with_ids else packed
-
-
-def with_arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Token ids as arrays instead of bytes."""
-    for batch in batches:
-        parts = [np.frombuffer(x.as_buffer(), "<i4") for x in batch.column("token_ids")]
+    documents = staged(tokenized(docs, tokenizer, end_id, vocabulary), "packing-tokens")
+    rarity, mean_length, count = term_rarity(documents, vocabulary)
+    order = np.argsort(rarity, kind="stable")
+    number = np.empty(len(order), dtype=id_kind(vocabulary))
+    number[order] = np.arange(len(order))
+    ranked, kind = rarity[order], id_kind(vocabulary)
+
+    def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = Packer(window, number, ranked, mean_length)
+        first = TaskContext.get().partitionId() << 33
+        waiting: list[Document] = []
+        for batch in batches:
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
+                waiting.append(Document(doc_id, np.frombuffer(ids, kind)))
+                if len(waiting) == SHARD_DOCUMENTS:
+                    yield pieces(packer.fill(waiting, KEPT_DOCUMENTS), first, with_ids)
+        if waiting:
+            yield pieces(packer.fill(waiting), first, with_ids)
+
+    tasks = max(1, round(count * mean_length / TASK_TOKENS))
+    ordered = in_order(documents, count).repartitionByRange(tasks, "place", "doc_id", "size")
+    sorted_ = ordered.sortWithinPartitions("place", "doc_id", "size").select("doc_id", "ids")
+    return sorted_.mapInArrow(fill, PIECE + ", token_ids array<int>" * with_ids)
+
+
+def in_order(documents: DataFrame, count: int) -> DataFrame:
+    """Documents with a random place if more than a shard can mix with others share theirs."""
+    most = max(SHARED_KEY, count // MOST_SHARED_KEYS)
+    # At most MOST_SHARED_KEYS rows, as each stands for more than that part of all documents.
+    shared = documents.groupBy("place").count().where(F.col("count") > most).select("place", F.lit(True).alias("shared"))
+    end = documents.agg(F.max("place")).first()[0] or 0
+    dealt = F.pmod(F.xxhash64("doc_id", F.monotonically_increasing_id()), F.lit(end + 1))
+    numbered = documents.withColumn("dealt", dealt).join(F.broadcast(shared), "place", "left")
+    return numbered.withColumn("place", F.when(F.col("shared"), F.col("dealt")).otherwise(F.col("place")))
+
+
+def pieces(found: Iterable[tuple], first: int, with_ids: bool) -> pa.RecordBatch:
+    """Rows of the result; sequences of different tasks are numbered from different ``first`` ones."""
+    rows, parts = [], []
+    for document, start, length, sequence, offset in found:
+        part = document.ids[start : start + length].astype("<u4")
+        rows.append((document.doc_id, start, length, crc32(part), len(document.ids), first + sequence, offset))
+        parts.append(part)
+    names = [column.split()[0] for column in PIECE.split(", ")]
+    columns = [pa.array(column, pa.int64()) for column in zip(*rows)] or [pa.array([], pa.int64())] * len(names)
+    if with_ids:
         ends = pa.array(np.cumsum([0, *map(len, parts)]), type=pa.int32())
-        arrays = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.empty(0, "i4"), *parts])))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], arrays], batch.schema.names)
+        flat = np.concatenate([np.empty(0, "<u4"), *parts]).view("<i4")
+        columns.append(pa.ListArray.from_arrays(ends, pa.array(flat)))
+    return pa.RecordBatch.from_arrays(columns, names + ["token_ids"] * with_ids)

@@ -1,6 +1,7 @@
 """Vector search, chats, URL lists and token files against plain versions and round trips."""
 
 import json
+import math
 import os
 import zlib
 from datetime import datetime
@@ -180,27 +181,94 @@ def test_every_token_is_packed_once(spark, texts):
             at += p["length"]
         assert at <= 256
         short += at < 256
-    assert short <= len({s >> 32 for s in by_sequence})
+    assert short <= len({s >> 33 for s in by_sequence})
     assert packing.pack(docs.where("false"), tokenizer_file(), 1).count() == 0
 
 
-def test_bm25_ranks_documents_that_share_rare_terms_first():
-    documents = [np.array(x, dtype="<u4") for x in ([1, 2, 3, 9], [1, 1, 1, 1], [1, 7, 8, 9], [4, 5, 6, 6])]
-    rarity = np.log1p((4 - np.array([0, 3, 1, 1, 1, 1, 1, 1, 1, 2]) + 0.5) / (np.array([0, 3, 1, 1, 1, 1, 1, 1, 1, 2]) + 0.5))
-    shard, query = (packing.Shard.of(d, rarity, 4.0) for d in (documents, [np.array([7, 8, 1])]))
-    search = packing.Search(query, np.array([4]), 5)
-    search.add(shard, np.arange(4))
-    assert list(search.best()[1][:2]) == [2, 1]
+def plain_scores(documents):
+    """BM25 of every document for every other one as a query of distinct terms, by the formula."""
+    count, mean = len(documents), sum(map(len, documents)) / len(documents)
+    found = [[0.0] * count for _ in documents]
+    for term in {t for d in documents for t in d}:
+        holders = [d for d in range(count) if term in documents[d]]
+        rarity = math.log(1 + (count - len(holders) + 0.5) / (len(holders) + 0.5))
+        for match in holders:
+            times, length = documents[match].count(term), len(documents[match])
+            value = rarity * times * 2.2 / (times + 1.2 * (0.25 + 0.75 * length / mean))
+            for query in holders:
+                found[query][match] += value
+    return found
 
 
-def test_windows_hold_the_best_matches_of_the_whole_corpus(spark):
-    # Documents i and i + 600 share four rare words, and all share forty others.
+def plain_windows(documents, size):
+    """Greedy filling, one token list after another: (document, start, length) of each window's pieces."""
+    scores, starts, windows, seed, due = plain_scores(documents), [0] * len(documents), [], 0, []
+    left = lambda: [d for d in range(len(documents)) if starts[d] < len(documents[d])]
+    while left():
+        window, room, now = [], size, seed
+        while room and left():
+            length = min(room, len(documents[now]) - starts[now])
+            window.append((now, starts[now], length))
+            starts[now] += length
+            room -= length
+            held = [documents[d] for d, _, _ in window]
+            if room and left():
+                now = min(left(), key=lambda d: (documents[d] in held, documents[d] not in due, -scores[seed][d], d))
+        windows.append(window)
+        # Texts with more copies than windows are left join each window.
+        tokens = sum(len(documents[d]) - starts[d] for d in left())
+        copies = [documents[d] for d in left()]
+        due = [d for d in copies if documents.count(d) > 1 and copies.count(d) * size > tokens]
+        seed = now = now if now in left() else min(left(), key=lambda d: (documents[d] not in due, d), default=0)
+    return windows
+
+
+def ranked_terms(documents, terms):
+    """Documents with terms numbered from the most frequent on, their rarity and the mean length."""
+    found = np.bincount([t for d in documents for t in set(d)], minlength=terms)
+    rarity = np.log1p((len(documents) - found + 0.5) / (found + 0.5))
+    order = np.argsort(rarity, kind="stable")
+    number = np.empty(terms, "u2")
+    number[order] = np.arange(terms)
+    return number, rarity[order], np.mean([len(d) for d in documents])
+
+
+@pytest.mark.parametrize("common", [0, 7, 60])
+def test_index_scores_and_windows_equal_plain_ones(monkeypatch, common):
+    monkeypatch.setattr(packing, "COMMON_TERMS", common)
+    rng = np.random.default_rng(common)
+    documents = [rng.zipf(1.3, rng.integers(1, 40)).clip(max=59).tolist() for _ in range(80)]
+    documents += [documents[3]] * 3 + [[5]]
+    number, rarity, mean = ranked_terms(documents, 60)
+    ids = [np.array(d, "u2") for d in documents]
+    scores = packing.Shard([number[d] for d in ids], rarity, mean).scores()
+    assert np.allclose(scores, plain_scores(documents), rtol=1e-4)
+    packer = packing.Packer(64, number, rarity, mean)
+    windows = {}
+    for document, start, length, sequence, offset in packer.fill([packing.Document(i, d) for i, d in enumerate(ids)]):
+        assert offset == sum(n for _, _, n in windows.get(sequence, []))
+        windows.setdefault(sequence, []).append((document.doc_id, start, length))
+    assert list(windows.values()) == plain_windows(documents, 64)
+
+
+def test_near_copies_share_windows_and_copies_do_not(spark):
+    # Documents i and i + 1500 differ in two of sixty words; 300 documents are copies of one text.
     tokenizer = Tokenizer.from_file(tokenizer_file())
     words = [w for w in sorted(tokenizer.get_vocab()) if w.isascii() and w.isalpha() and w.islower()]
-    words = [w for w in words if len(tokenizer.encode(w, add_special_tokens=False).ids) == 1][:2440]
-    text = lambda i: " ".join(words[:40] + words[40 + i % 600 * 4 :][:4])
-    docs = spark.createDataFrame([(i, text(i), "x") for i in range(1200)], DOCS)
+    rng = np.random.default_rng(5)
+    base = [rng.choice(words, 60).tolist() for _ in range(1500)]
+    near = [[*b[:20], "one", *b[21:40], "two", *b[41:]] for b in base]
+    texts = [" ".join(w) for w in base + near] + ["a text that comes again and again"] * 300
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
     sequences = {}
-    for p in packing.pack(docs, tokenizer_file(), 1, window=90, with_ids=False).collect():
+    for p in packing.pack(docs, tokenizer_file(), 1, window=300, with_ids=False).collect():
         sequences.setdefault(p["sequence_id"], []).append(p["doc_id"])
-    assert sorted(map(sorted, sequences.values())) == [[i, i + 600] for i in range(600)]
+    # The near copy of a window's seed joins it unless an earlier window has it already.
+    used, found = set(), []
+    for _, held in sorted(sequences.items()):
+        pair = (held[0] + 1500) % 3000
+        if held[0] < 3000 and pair not in used:
+            found.append(pair in held)
+        used |= set(held)
+    assert len(found) > 300 and sum(found) >= 0.9 * len(found)
+    assert all(sum(d >= 3000 for d in s) <= 1 for s in sequences.values())
