@@ -37,8 +37,10 @@ TASK_TOKENS = 16_000_000
 
 K1, B = 1.2, 0.75
 
-# The most frequent terms are scored by one matrix product, the others by their lists in the index.
-COMMON_TERMS = 1024
+# A list with more documents is scored by a matrix product, a shorter one entry by entry.
+LONG_LIST = 24
+BLOCK_TERMS = 1024
+BLOCK_PAIRS = 1 << 21
 
 # How strongly rare words decide which documents lie side by side.
 RARITY_POWER = 10
@@ -120,10 +122,9 @@ def term_rarity(documents: DataFrame, vocabulary: int) -> tuple[np.ndarray, floa
 
 
 class Shard:
-    """Inverted index of some documents with their BM25 weights.
+    """Inverted index of some documents with their BM25 weights: a list of documents for each term.
 
-    Terms are numbered from the most frequent on; ``rarity`` has their inverse
-    document frequencies.
+    ``rarity`` has the inverse document frequency of each term in the whole corpus.
     """
 
     def __init__(self, documents: list[np.ndarray], rarity: np.ndarray, mean_length: float):
@@ -135,25 +136,40 @@ class Shard:
         terms, owners = flat[first], owners[first]
         norm = K1 * (1 - B + B * lengths / mean_length)
         weights = (rarity[terms] * times * (K1 + 1) / (times + norm[owners])).astype("f4")
-        self.count = len(documents)
-        common = terms < COMMON_TERMS
-        self.common = np.zeros((self.count, COMMON_TERMS), dtype="f4")
-        self.common[owners[common], terms[common]] = weights[common]
-        order = np.flatnonzero(~common)
-        order = order[np.argsort(terms[order], kind="stable")]
-        self.terms, self.owners, self.weights = terms[order], owners[order], weights[order]
+        order = np.argsort(terms, kind="stable")
+        self.count, self.owners, self.weights = len(documents), owners[order], weights[order]
+        self.starts = np.flatnonzero(np.diff(terms[order].astype("i8"), prepend=-1))
+        self.sizes = np.diff(self.starts, append=len(terms))
 
     def scores(self) -> np.ndarray:
-        """The BM25 score of each document (columns) for each document as a query of distinct terms (rows)."""
-        found = (self.common > 0).astype("f4") @ self.common.T
-        # Each entry of a term's list meets all entries of that list.
-        starts = np.flatnonzero(np.diff(self.terms, prepend=-1))
-        sizes = np.diff(starts, append=len(self.terms))
-        meets = np.repeat(sizes, sizes)
-        query = np.repeat(self.owners, meets)
-        match = np.arange(len(query)) - np.repeat(np.cumsum(meets) - meets - np.repeat(starts, sizes), meets)
-        cells = query * self.count + self.owners[match]
-        return found + np.bincount(cells, self.weights[match], self.count**2).reshape(found.shape)
+        """The BM25 score of each document (columns) for each document as a query of distinct terms (rows).
+
+        Long lists are multiplied as columns of a matrix; in short ones each entry
+        meets all entries.  Both go block by block, so that memory stays bounded.
+        """
+        found = np.zeros((self.count, self.count), dtype="f4")
+        long = np.flatnonzero(self.sizes > LONG_LIST)
+        for at in range(0, len(long), BLOCK_TERMS):
+            part = long[at : at + BLOCK_TERMS]
+            columns = np.zeros((self.count, len(part)), dtype="f4")
+            entries, sizes = self.entries(part), self.sizes[part]
+            columns[self.owners[entries], np.repeat(np.arange(len(part)), sizes)] = self.weights[entries]
+            found += (columns > 0).astype("f4") @ columns.T
+        short = np.flatnonzero(self.sizes <= LONG_LIST)
+        blocks = np.cumsum(self.sizes[short] ** 2) // BLOCK_PAIRS
+        for part in np.split(short, np.flatnonzero(np.diff(blocks)) + 1):
+            entries, sizes = self.entries(part), self.sizes[part]
+            meets = np.repeat(sizes, sizes)
+            query = np.repeat(self.owners[entries], meets)
+            match = np.arange(len(query)) - np.repeat(np.cumsum(meets) - meets - np.repeat(self.starts[part], sizes), meets)
+            cells = query * self.count + self.owners[match]
+            found += np.bincount(cells, self.weights[match], self.count**2).reshape(found.shape)
+        return found
+
+    def entries(self, terms: np.ndarray) -> np.ndarray:
+        """Where the entries of these terms' lists lie, one list after another."""
+        sizes = self.sizes[terms]
+        return np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)
 
 
 class Document:
@@ -173,13 +189,13 @@ class Packer:
     rare, a text joins each window as soon as it has more copies than windows are left.
     """
 
-    def __init__(self, size: int, number: np.ndarray, rarity: np.ndarray, mean_length: float):
-        self.size, self.number, self.rarity, self.mean_length = size, number, rarity, mean_length
+    def __init__(self, size: int, rarity: np.ndarray, mean_length: float):
+        self.size, self.rarity, self.mean_length = size, rarity, mean_length
         self.sequence, self.filled = 0, 0
 
     def fill(self, documents: list[Document], keep: int = 0) -> Iterator[tuple]:
         """Pack documents until ``keep`` are left, which stay in the list, a part-packed one first."""
-        index = Shard([self.number[d.ids] for d in documents], self.rarity, self.mean_length)
+        index = Shard([d.ids for d in documents], self.rarity, self.mean_length)
         scores = index.scores() if len(documents) > 1 else np.zeros((1, 1))
         texts: dict[bytes, list[int]] = {}
         copies = [texts.setdefault(d.ids.tobytes(), []) for d in documents]
@@ -239,13 +255,12 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, window: int = 2048, with_
     vocabulary = max(word_ids(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
     documents = staged(tokenized(docs, tokenizer, end_id, vocabulary), "packing-tokens")
     rarity, mean_length, count = term_rarity(documents, vocabulary)
-    order = np.argsort(rarity, kind="stable")
-    number = np.empty(len(order), dtype=id_kind(vocabulary))
-    number[order] = np.arange(len(order))
-    ranked, kind = rarity[order], id_kind(vocabulary)
+    kind = id_kind(vocabulary)
 
     def fill(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = Packer(window, number, ranked, mean_length)
+        # Words remembered while encoding are of no more use, and take much memory.
+        word_ids.cache_clear()
+        packer = Packer(window, rarity, mean_length)
         first = TaskContext.get().partitionId() << 33
         waiting: list[Document] = []
         for batch in batches:

@@ -223,27 +223,19 @@ def plain_windows(documents, size):
     return windows
 
 
-def ranked_terms(documents, terms):
-    """Documents with terms numbered from the most frequent on, their rarity and the mean length."""
-    found = np.bincount([t for d in documents for t in set(d)], minlength=terms)
-    rarity = np.log1p((len(documents) - found + 0.5) / (found + 0.5))
-    order = np.argsort(rarity, kind="stable")
-    number = np.empty(terms, "u2")
-    number[order] = np.arange(terms)
-    return number, rarity[order], np.mean([len(d) for d in documents])
-
-
-@pytest.mark.parametrize("common", [0, 7, 60])
-def test_index_scores_and_windows_equal_plain_ones(monkeypatch, common):
-    monkeypatch.setattr(packing, "COMMON_TERMS", common)
-    rng = np.random.default_rng(common)
+@pytest.mark.parametrize("long, terms, pairs", [(0, 7, 9), (9, 1000, 50), (99, 1, 1 << 20)])
+def test_index_scores_and_windows_equal_plain_ones(monkeypatch, long, terms, pairs):
+    for name, value in {"LONG_LIST": long, "BLOCK_TERMS": terms, "BLOCK_PAIRS": pairs}.items():
+        monkeypatch.setattr(packing, name, value)
+    rng = np.random.default_rng(long)
     documents = [rng.zipf(1.3, rng.integers(1, 40)).clip(max=59).tolist() for _ in range(80)]
     documents += [documents[3]] * 3 + [[5]]
-    number, rarity, mean = ranked_terms(documents, 60)
+    found = np.bincount([t for d in documents for t in set(d)], minlength=60)
+    rarity, mean = np.log1p((len(documents) - found + 0.5) / (found + 0.5)), np.mean([len(d) for d in documents])
     ids = [np.array(d, "u2") for d in documents]
-    scores = packing.Shard([number[d] for d in ids], rarity, mean).scores()
+    scores = packing.Shard(ids, rarity, mean).scores()
     assert np.allclose(scores, plain_scores(documents), rtol=1e-4)
-    packer = packing.Packer(64, number, rarity, mean)
+    packer = packing.Packer(64, rarity, mean)
     windows = {}
     for document, start, length, sequence, offset in packer.fill([packing.Document(i, d) for i, d in enumerate(ids)]):
         assert offset == sum(n for _, _, n in windows.get(sequence, []))
