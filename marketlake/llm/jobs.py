@@ -14,6 +14,7 @@ from marketlake.llm import (
     packing,
     quality_model,
     quality_rules,
+    set_join,
     simhash,
     token_files,
     vector_search,
@@ -23,7 +24,7 @@ from marketlake.llm.words import word_count
 from marketlake.session import new_work_dir
 
 MIX_WEIGHTS, MIX_SHARE, MIX_MOST = (3, 1, 2), 1.5, 2
-SHINGLE_WORDS, FINGERPRINT_BITS = 3, 2
+SHINGLE_WORDS, FINGERPRINT_BITS, SHARED_PERCENT = 3, 2, 85
 SEQUENCE_TOKENS, PACKED_END, STORED_END = 2048, 1, 2
 NEIGHBOURS, QUERY_STEP = 20, 20
 
@@ -86,3 +87,8 @@ def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without lines that repeat an earlier one."""
     return line_dedup.drop_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_set_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of each document among those that share 85 % of their three-word shingles, and whether it stays."""
+    return set_join.near_duplicates(table(spark, tables_dir, "documents"), SHINGLE_WORDS, SHARED_PERCENT)

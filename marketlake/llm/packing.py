@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.staging import staged
+from marketlake.llm.term_lists import TermLists
 from marketlake.llm.tokens import word_ids
 
 SHARD_DOCUMENTS = 1024
@@ -37,11 +38,6 @@ TASK_TOKENS = 16_000_000
 
 K1, B = 1.2, 0.75
 
-# A list with more documents is scored by a matrix product, a shorter one entry by entry.
-LONG_LIST = 24
-BLOCK_TERMS = 1024
-BLOCK_PAIRS = 1 << 21
-
 # How strongly rare words decide which documents lie side by side.
 RARITY_POWER = 10
 
@@ -121,8 +117,8 @@ def term_rarity(documents: DataFrame, vocabulary: int) -> tuple[np.ndarray, floa
     return np.log1p((docs - found + 0.5) / (found + 0.5)), tokens / max(docs, 1), int(docs)
 
 
-class Shard:
-    """Inverted index of some documents with their BM25 weights: a list of documents for each term.
+class Shard(TermLists):
+    """Inverted index of some documents with their BM25 weights.
 
     ``rarity`` has the inverse document frequency of each term in the whole corpus.
     """
@@ -136,40 +132,7 @@ class Shard:
         terms, owners = flat[first], owners[first]
         norm = K1 * (1 - B + B * lengths / mean_length)
         weights = (rarity[terms] * times * (K1 + 1) / (times + norm[owners])).astype("f4")
-        order = np.argsort(terms, kind="stable")
-        self.count, self.owners, self.weights = len(documents), owners[order], weights[order]
-        self.starts = np.flatnonzero(np.diff(terms[order].astype("i8"), prepend=-1))
-        self.sizes = np.diff(self.starts, append=len(terms))
-
-    def scores(self) -> np.ndarray:
-        """The BM25 score of each document (columns) for each document as a query of distinct terms (rows).
-
-        Long lists are multiplied as columns of a matrix; in short ones each entry
-        meets all entries.  Both go block by block, so that memory stays bounded.
-        """
-        found = np.zeros((self.count, self.count), dtype="f4")
-        long = np.flatnonzero(self.sizes > LONG_LIST)
-        for at in range(0, len(long), BLOCK_TERMS):
-            part = long[at : at + BLOCK_TERMS]
-            columns = np.zeros((self.count, len(part)), dtype="f4")
-            entries, sizes = self.entries(part), self.sizes[part]
-            columns[self.owners[entries], np.repeat(np.arange(len(part)), sizes)] = self.weights[entries]
-            found += (columns > 0).astype("f4") @ columns.T
-        short = np.flatnonzero(self.sizes <= LONG_LIST)
-        blocks = np.cumsum(self.sizes[short] ** 2) // BLOCK_PAIRS
-        for part in np.split(short, np.flatnonzero(np.diff(blocks)) + 1):
-            entries, sizes = self.entries(part), self.sizes[part]
-            meets = np.repeat(sizes, sizes)
-            query = np.repeat(self.owners[entries], meets)
-            match = np.arange(len(query)) - np.repeat(np.cumsum(meets) - meets - np.repeat(self.starts[part], sizes), meets)
-            cells = query * self.count + self.owners[match]
-            found += np.bincount(cells, self.weights[match], self.count**2).reshape(found.shape)
-        return found
-
-    def entries(self, terms: np.ndarray) -> np.ndarray:
-        """Where the entries of these terms' lists lie, one list after another."""
-        sizes = self.sizes[terms]
-        return np.arange(sizes.sum()) + np.repeat(self.starts[terms] - np.cumsum(sizes) + sizes, sizes)
+        super().__init__(terms, owners, weights, len(documents))
 
 
 class Document:

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlake.llm import chat, packing, token_files, url_lists, vector_search
+from marketlake.llm import chat, packing, term_lists, token_files, url_lists, vector_search
 from marketlake.llm.tokens import WordIds, tokenizer_file
 from marketlake.session import new_work_dir
 
@@ -226,7 +226,7 @@ def plain_windows(documents, size):
 @pytest.mark.parametrize("long, terms, pairs", [(0, 7, 9), (9, 1000, 50), (99, 1, 1 << 20)])
 def test_index_scores_and_windows_equal_plain_ones(monkeypatch, long, terms, pairs):
     for name, value in {"LONG_LIST": long, "BLOCK_TERMS": terms, "BLOCK_PAIRS": pairs}.items():
-        monkeypatch.setattr(packing, name, value)
+        monkeypatch.setattr(term_lists, name, value)
     rng = np.random.default_rng(long)
     documents = [rng.zipf(1.3, rng.integers(1, 40)).clip(max=59).tolist() for _ in range(80)]
     documents += [documents[3]] * 3 + [[5]]
