@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import (
+    fill_middle,
     line_dedup,
     mixing,
     packing,
@@ -92,3 +93,17 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_set_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group of each document among those that share 85 % of their three-word shingles, and whether it stays."""
     return set_join.near_duplicates(table(spark, tables_dir, "documents"), SHINGLE_WORDS, SHARED_PERCENT)
+
+
+def document_fill_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document rearranged for filling in its middle, and of the text restored from it."""
+    found = fill_middle.rearranged(table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
