@@ -19,6 +19,7 @@ from marketlake.llm import (
     simhash,
     token_files,
     vector_search,
+    whitening,
 )
 from marketlake.llm.tokens import tokenizer_file
 from marketlake.llm.words import word_count
@@ -107,3 +108,8 @@ def document_fill_middle(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four main components of every vector, scaled to unit variance."""
+    return whitening.whiten(table(spark, tables_dir, "embeddings"))
