@@ -13,7 +13,9 @@ shuffle and never sort a whole asset.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.schemas import ASSET_VERSIONS
@@ -22,8 +24,8 @@ VERSION_COLUMNS = [f.name for f in ASSET_VERSIONS.fields]
 
 # Width of the time buckets that split the as-of range join: 30 days.
 DEFAULT_ASOF_BUCKET_DAYS = 30
-# Copies of each open version, so one asset's keys spread over this many tasks.
-OPEN_VERSION_SALTS = 32
+# Tasks that the rows of one asset and bucket are dealt over.
+BUCKET_PARTS = 4
 
 
 def highest_version(candidates: DataFrame, versions: DataFrame, keys=("asset_id",)) -> DataFrame:
@@ -62,58 +64,69 @@ def _bucket(ts: Column, bucket_days: int) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(int(bucket_days) * 86_400 * 1_000_000)).cast("long")
 
 
-def resolve_visible(
-    keys: DataFrame,
+def visible_changes(versions: DataFrame, columns: Sequence[str], bucket_days: int, last: Column) -> DataFrame:
+    """What each asset shows from each time on at which a version begins or ends or a bucket starts.
+
+    Returns asset_id, the bucket _b, its time _t, and ``shown``: ``columns`` of the valid
+    version with the highest version_no, their fields null where that is a tombstone or
+    none is valid.  ``last`` is the last bucket.  A version is compared with the times
+    of its own buckets only.
+    """
+    before_end = _bucket(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"), bucket_days)
+    lasting = versions.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    listed = lasting.select(
+        "asset_id",
+        F.explode(F.sequence(_bucket(F.col("valid_from"), bucket_days), F.coalesce(before_end, last))).alias("_b"),
+        "valid_from",
+        "valid_to",
+        "version_no",
+        F.when(~F.col("is_deleted"), F.struct(*columns)).alias("_shown"),
+    )
+    start = F.timestamp_micros(F.col("_b") * int(bucket_days) * 86_400_000_000)
+    times = listed.select("asset_id", "_b", F.explode(F.array(F.greatest("valid_from", start), "valid_to")).alias("_t"))
+    times = times.filter(_bucket(F.col("_t"), bucket_days) == F.col("_b")).distinct()
+    times = times.select(F.col("asset_id").alias("_asset"), F.col("_b").alias("_in"), "_t")
+    same = (F.col("asset_id") == F.col("_asset")) & (F.col("_b") == F.col("_in"))
+    valid = listed.join(times, same & valid_at(F.col("_t")), "right").drop("asset_id", "_b")
+    valid = valid.withColumnsRenamed({"_asset": "asset_id", "_in": "_b"})
+    shown = valid.groupBy("asset_id", "_b", "_t").agg(F.max_by("_shown", "version_no").alias("_s"))
+    # Not null itself, so that it also ends what was shown before.
+    return shown.select("asset_id", "_b", "_t", F.struct(*[F.col("_s")[c].alias(c) for c in columns]).alias("shown"))
+
+
+def with_visible_version(
+    rows: DataFrame,
     versions: DataFrame,
-    t_col: str = "t",
+    t_col: str,
+    columns: Sequence[str],
     bucket_days: int = DEFAULT_ASOF_BUCKET_DAYS,
 ) -> DataFrame:
-    """The visible version of each distinct (asset_id, t) key.
-
-    A null ``t`` means now: the current version.  Otherwise the valid version
-    with the highest version_no.  Tombstones are hidden after the pick, so a
-    deleted asset resolves to nothing.  Keys without a visible version are
-    absent from the result.
-
-    The range join is split into fixed time buckets: each closed version is
-    listed once per bucket it overlaps and joined on (asset_id, bucket), so a
-    key is compared only with versions near its time, never with an asset's
-    whole history.  Open versions (at most a few per asset) are copied into
-    a fixed number of salts and joined on (asset_id, salt), the key taking the
-    salt of its time, so a hot asset's keys spread over many tasks.  Returns
-    the key columns plus all version columns.
-    """
-    keys = keys.select("asset_id", t_col).distinct()
-    at_now = keys.filter(F.col(t_col).isNull())
-    at_time = keys.filter(F.col(t_col).isNotNull()).withColumn("_b", _bucket(F.col(t_col), bucket_days))
+    """Add ``columns`` of the asset version visible at each row's ``t_col``; now where that is null.
 
-    now = at_now.join(visible(current_versions(versions)), "asset_id").select(
-        "asset_id", t_col, *VERSION_COLUMNS[1:]
-    )
+    The valid version with the highest version_no counts; the columns are null where it
+    is a tombstone or none is valid.  Every row is kept once.
 
-    closed = versions.filter(F.col("valid_to").isNotNull() & (F.col("valid_to") > F.col("valid_from")))
-    closed = closed.withColumn(
-        "_b",
-        F.explode(
-            F.sequence(
-                _bucket(F.col("valid_from"), bucket_days),
-                _bucket(F.col("valid_to") - F.expr("INTERVAL 1 MICROSECOND"), bucket_days),
-            )
-        ),
-    )
-    vt = F.col(t_col)
-    closed_hits = at_time.join(closed, ["asset_id", "_b"]).filter(
-        (F.col("valid_from") <= vt) & (vt < F.col("valid_to"))
-    )
-    # Open versions are few per asset but may meet very many keys of a hot
-    # asset: copy each into every salt and give each key one salt from its time.
-    salts = F.explode(F.sequence(F.lit(0), F.lit(OPEN_VERSION_SALTS - 1)))
-    open_versions = versions.filter(F.col("valid_to").isNull()).withColumn("_salt", salts)
-    salted_keys = at_time.withColumn("_salt", F.pmod(F.xxhash64(vt), F.lit(OPEN_VERSION_SALTS)).cast("int"))
-    open_hits = salted_keys.join(open_versions, ["asset_id", "_salt"]).filter(F.col("valid_from") <= vt)
-    hits = closed_hits.select("asset_id", t_col, "version_no").unionByName(
-        open_hits.select("asset_id", t_col, "version_no")
+    Rows and versions are merged in time order and the last version is carried
+    forward, so the work grows with rows plus versions.  This happens per asset and
+    time bucket, into which every version enters that is shown there, and a bucket is
+    dealt over a few tasks.  ``rows`` is read and shuffled once.
+    """
+    # Nothing changes after the last bucket, which later rows and those of now join.
+    last = _bucket(versions.agg(F.max(F.greatest("valid_from", "valid_to"))).scalar(), bucket_days)
+    parts = F.explode(F.sequence(F.lit(0), F.lit(BUCKET_PARTS - 1)))
+    changes = visible_changes(versions, columns, bucket_days, last).withColumn("_part", parts)
+
+    t = F.col(t_col)
+    dealt = rows.select(
+        "*",
+        F.when(t.isNull(), last).otherwise(F.least(_bucket(t, bucket_days), last)).alias("_b"),
+        F.pmod(F.xxhash64(*rows.columns), F.lit(BUCKET_PARTS)).cast("int").alias("_part"),
+        t.alias("_t"),
+        F.lit(True).alias("_is_row"),
     )
-    picked = highest_version(hits, versions, keys=("asset_id", t_col))
-    picked = visible(picked).select("asset_id", t_col, *VERSION_COLUMNS[1:])
-    return picked.unionByName(now)
+    merged = dealt.unionByName(changes, allowMissingColumns=True)
+    # At one instant the change comes before the rows.
+    order = [F.col("_t").asc_nulls_last(), F.col("_is_row").asc_nulls_first()]
+    so_far = Window.partitionBy("asset_id", "_b", "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    carried = merged.withColumn("shown", F.last("shown", ignorenulls=True).over(so_far)).filter("_is_row")
+    return carried.select(*rows.columns, *[F.col("shown")[c].alias(c) for c in columns])

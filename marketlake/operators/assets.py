@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from marketlake.functions.temporal import (
     VERSION_COLUMNS,
     current_versions,
-    resolve_visible,
     versions_as_of,
     visible,
+    with_visible_version,
 )
 
 
@@ -117,58 +117,14 @@ def assets_as_of_join(probes: DataFrame, versions: DataFrame) -> DataFrame:
 
     Every probe is kept; version columns are null where none is visible.
     """
-    resolved = resolve_visible(
-        probes.select("asset_id", F.col("as_of").alias("t")), versions, "t"
-    ).select(
-        F.col("asset_id").alias("_asset"),
-        F.col("t").alias("_t"),
-        "version_no",
-        "symbol",
-        "instrument_class",
-        "description",
-        "region_of_origin",
-        "source_id",
-    )
-    cond = (probes["asset_id"] == resolved["_asset"]) & probes["as_of"].eqNullSafe(resolved["_t"])
-    return probes.join(resolved, cond, "left").select(
-        "probe_id",
-        "asset_id",
-        "as_of",
-        "version_no",
-        "symbol",
-        "instrument_class",
-        "description",
-        "region_of_origin",
-        "source_id",
-    )
+    columns = ["version_no", "symbol", "instrument_class", "description", "region_of_origin", "source_id"]
+    return with_visible_version(probes.select("probe_id", "asset_id", "as_of"), versions, "as_of", columns)
 
 
 def points_with_asset_version(points: DataFrame, versions: DataFrame) -> DataFrame:
-    """Each live price point with the asset version visible at its ``ts``.
-
-    Resolution runs once per distinct (asset, ts); points then join on that
-    exact key, so copies are kept and a hot asset spreads over its timestamps.
-    """
+    """Each live price point with the asset version visible at its ``ts``; copies are kept."""
     live = points.filter(~F.col("is_deleted")).select("asset_id", "data_source_id", "ts", "close")
-    resolved = resolve_visible(live.select("asset_id", F.col("ts").alias("t")), versions, "t").select(
-        F.col("asset_id").alias("_asset"),
-        F.col("t").alias("_t"),
-        "version_no",
-        "symbol",
-        "instrument_class",
-        "region_of_origin",
-    )
-    cond = (live["asset_id"] == resolved["_asset"]) & (live["ts"] == resolved["_t"])
-    return live.join(resolved, cond, "left").select(
-        "asset_id",
-        "data_source_id",
-        "ts",
-        "close",
-        "version_no",
-        "symbol",
-        "instrument_class",
-        "region_of_origin",
-    )
+    return with_visible_version(live, versions, "ts", ["version_no", "symbol", "instrument_class", "region_of_origin"])
 
 
 def class_snapshot_counts(versions: DataFrame, at) -> DataFrame:
