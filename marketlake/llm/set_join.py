@@ -205,7 +205,7 @@ def near_duplicates(docs: DataFrame, words: int = 3, percent: int = 85) -> DataF
     classes = staged(classes.where("node IS NOT NULL"), "shingle-classes")
     paths = small_nodes(classes, percent / 100)
     sets = found.select(F.col("doc_id").alias("node"), "text_set", "shingles")
-    joined = connected_components(links(paths.join(sets, ["node", "text_set"]), percent))
+    joined = connected_components(staged(links(paths.join(sets, ["node", "text_set"]), percent), "set-links"))
     known = classes.join(joined, "node", "left").select("text_set", "copies", F.coalesce("component", "node").alias("reached"), "node")
     known = known.where("copies > 1 OR reached <> node").select("text_set", "reached")
     component = F.coalesce("reached", "doc_id")

@@ -19,11 +19,11 @@ from marketlake.sources.payloads import (
     CHART,
     SNAPSHOT,
     body_problem,
-    element,
     field,
     is_object,
     is_string,
     number,
+    number_pairs,
     parsed,
     parsed_body,
     text,
@@ -148,6 +148,10 @@ def changes_from_entries(valid: DataFrame) -> DataFrame:
     )
 
 
+# Epoch milliseconds of the years 1 to 9999.
+TIME_RANGE = (-62_135_596_800_000.0, 253_402_300_799_999.0)
+
+
 def chart_ingest(charts: DataFrame) -> DataFrame:
     """One point per ``prices`` entry of every valid chart body.
 
@@ -155,29 +159,25 @@ def chart_ingest(charts: DataFrame) -> DataFrame:
     ts (epoch milliseconds as UTC time), close, volume (the ``total_volumes``
     value at the same position, null past its end), fetched_at.
 
-    Entries are read one by one, so an odd one costs only itself: a value that is
-    no number is null, and an entry without a time is left out.  Redelivered
+    An odd entry costs only itself: a value that is no number is null, and an entry
+    without a time, or with one outside the years 1 to 9999, is left out.  Redelivered
     payloads are counted once on the narrow exploded points, so bodies are never
     shuffled.
     """
-    valid = parsed_body(charts).filter(body_problem(CHART).isNull())
-    entries = lambda name: F.try_variant_get(F.col("_v"), f"$.{name}", "array<variant>")
-    exploded = valid.select(
-        "seq",
-        "asset_id",
-        "data_source_id",
-        "fetched_at",
-        entries("total_volumes").alias("_vols"),
-        F.posexplode(entries("prices")).alias("pos", "_p"),
-    )
-    points = exploded.select(
+    # A body that cannot be loaded has no prices; a filter on it would parse it once more.
+    origin = ["seq", "asset_id", "data_source_id", "fetched_at"]
+    # Both lists are taken from the body before one is exploded, so once per payload.
+    lists = [number_pairs(F.col("_v"), name).alias(name) for name in ("prices", "total_volumes")]
+    exploded = parsed_body(charts).select(*origin, *lists).select(*origin, "total_volumes", F.posexplode("prices").alias("pos", "_p"))
+    millis = F.get("_p", F.lit(0))
+    points = exploded.filter(millis.between(*TIME_RANGE)).select(
         "seq",
         F.col("pos").cast("int").alias("pos"),
         "asset_id",
         "data_source_id",
-        F.timestamp_millis(number(element(F.col("_p"), 0)).cast("long")).alias("ts"),
-        number(element(F.col("_p"), 1)).alias("close"),
-        number(element(F.get(F.col("_vols"), F.col("pos")), 1)).alias("volume"),
+        F.timestamp_millis(millis.cast("long")).alias("ts"),
+        F.get("_p", F.lit(1)).alias("close"),
+        F.get(F.get("total_volumes", F.col("pos")), F.lit(1)).alias("volume"),
         "fetched_at",
-    ).filter(F.col("ts").isNotNull())
+    )
     return points.dropDuplicates()

@@ -46,6 +46,13 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataF
         return spark.createDataFrame([], schema)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, in any store that Spark reads."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = found.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.exists(found) and system.getFileStatus(found).isFile()
+
+
 def append_parquet(df: DataFrame, path: str) -> None:
     """Add ``df`` as new files to the Parquet table at ``path``; its files stay as they are."""
     df.write.mode("append").parquet(path)

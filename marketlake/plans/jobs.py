@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators import assets, history, ingest, points, providers, series
 from marketlake.plans import params
-from marketlake.plans.io import append_parquet, output_dir, read_if_written, write_json_lines, write_parquet
+from marketlake.plans.io import append_parquet, is_file, output_dir, read_if_written, write_json_lines, write_parquet
 from marketlake.session import new_work_dir
 from marketlake.sources.tables import read_table
 
@@ -297,8 +297,13 @@ def points_append(
     the stored table itself.  Files already there are never rewritten, and their
     keys count as stored, so a repeated batch adds nothing.  Returns the added
     rows.
+
+    A table stored as one file cannot take new ones: the job then ends with an error
+    before it writes anything.
     """
     out = output_dir(spark, "points_append", out_dir)
+    if is_file(spark, f"{out}/price_points.parquet"):
+        raise ValueError(f"{out}/price_points.parquet is a single file; store the table as a folder to append to it")
     stored = _t(spark, tables_dir, "price_points")
     batch = _t(spark, tables_dir, "point_batches")
     null_key = F.col("asset_id").isNull() | F.col("data_source_id").isNull() | F.col("ts").isNull()

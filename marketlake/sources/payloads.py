@@ -56,6 +56,21 @@ def number(v: Column) -> Column:
     return F.when(is_number(v), F.try_variant_get(v, "$", "double"))
 
 
+def number_pairs(v: Column, name: str) -> Column:
+    """The list at key ``name`` of an object as (time, value) pairs of doubles.
+
+    A list that holds nothing but numbers and nulls, as most do, is taken as it is.  In
+    others each value is looked at, and what is no number becomes null.
+    """
+    path = f"$.{name}"
+    plain = json_type(F.try_variant_get(v, path, "variant")).rlike(r"^ARRAY<ARRAY<(BIGINT|DOUBLE|DECIMAL\([0-9, ]+\))>>$")
+    each = F.transform(
+        F.try_variant_get(v, path, "array<variant>"),
+        lambda entry: F.array(number(element(entry, 0)), number(element(entry, 1))),
+    )
+    return F.when(plain, F.try_variant_get(v, path, "array<array<double>>")).otherwise(each)
+
+
 def text(v: Column) -> Column:
     """A JSON string as text; null for anything else."""
     return F.when(is_string(v), F.try_variant_get(v, "$", "string"))
@@ -64,15 +79,15 @@ def text(v: Column) -> Column:
 def parsed_body(payloads: DataFrame) -> DataFrame:
     """``payloads`` with the body parsed into ``_v``; null unless the whole body is one JSON value.
 
-    The parser ignores text after a complete value.  So the body is parsed as
-    the first of two list elements, and both must come out.  A repeated key is
-    valid JSON, and its last value counts.
+    The parser ignores text after a complete value.  So the body is parsed as the first
+    of two list elements, the second being the body's hash, which it cannot hold itself,
+    and both must come out.  A repeated key is valid JSON, and its last value counts.
     """
     payloads.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    pair = F.col("_pair")
-    whole = (F.try_variant_get(pair, "$[1]", "int") == 0) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    pair, mark = F.col("_pair"), F.xxhash64("body")
+    whole = (F.try_variant_get(pair, "$[1]", "long") == mark) & F.try_variant_get(pair, "$[2]", "variant").isNull()
     return (
-        payloads.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(",0]"))))
+        payloads.withColumn("_pair", F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), mark.cast("string"), F.lit("]"))))
         .withColumn("_v", F.when(whole, F.try_variant_get(pair, "$[0]", "variant")))
         .drop("_pair")
     )

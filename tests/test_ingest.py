@@ -106,3 +106,20 @@ def test_odd_chart_entries_cost_only_themselves(spark):
     assert [r.seq for r in ingest.chart_ingest(charts).collect()].count(1) == 1
     refused = ingest.landed_payloads_quarantine(_snapshots(spark, []), charts).collect()
     assert sorted((r.seq, r.reason) for r in refused) == [(2, "bad_json"), (3, "bad_json")]
+
+
+def test_times_out_of_range_cost_only_their_entries(spark):
+    # Invented charts with times in nanoseconds, beyond any range, and before year 1.
+    times = ["1767225600000", "1e300", "1767225600000000000", "-1e17", "253402300799999", "253402300800000"]
+    entries = lambda end: ",".join(f"[{t},{i}{end}]" for i, t in enumerate(times))
+    bodies = [f'{{"prices":[{entries(end)}]}}' for end in ("", ".5")]
+    bodies.append('{"prices":[[1e300,1],["x",2],[1767225600000,3]]}')
+    charts = spark.createDataFrame([(i, "p", "a", T1, b) for i, b in enumerate(bodies)], CHART_PAYLOADS)
+    found = sorted((r.seq, r.pos, r.ts.year) for r in ingest.chart_ingest(charts).collect())
+    assert found == [(0, 0, 2026), (0, 4, 9999), (1, 0, 2026), (1, 4, 9999), (2, 2, 2026)]
+
+
+def test_text_after_a_body_is_refused_whatever_it_is(spark):
+    body = '{"prices":[[1767225600000,1]]}'
+    charts = spark.createDataFrame([(i, "p", "a", T1, body + end) for i, end in enumerate([",0]x", ",0", ",1]"])], CHART_PAYLOADS)
+    assert ingest.chart_ingest(charts).collect() == []

@@ -1,6 +1,7 @@
 """Jobs never overwrite or repeat what is stored."""
 
 import os
+import shutil
 import time
 
 import pytest
@@ -9,7 +10,7 @@ from marketlake.operators import points
 from marketlake.plans import jobs
 from marketlake.schemas import POINT_BATCHES, PRICE_POINTS
 
-from .conftest import utc
+from .conftest import scale_dir, utc
 
 
 def _tables(spark, folder, batch):
@@ -72,3 +73,12 @@ def test_backfilled_rows_do_not_widen_the_lookup(spark):
     stored = spark.createDataFrame([("a", "s", t, t, False, 1.0, None) for t in days], PRICE_POINTS)
     batch = spark.createDataFrame([_row(1, 15, 1), _row(2, 15, 12)], POINT_BATCHES)
     assert points.stored_near(stored, batch).count() <= 4
+
+
+def test_append_to_a_table_in_one_file_is_refused_before_writing(spark, tmp_path):
+    tables = tmp_path / "tables"
+    shutil.copytree(scale_dir("sf0.001"), tables)
+    before = sorted((p.name, p.stat().st_size) for p in tables.iterdir())
+    with pytest.raises(ValueError, match="single file"):
+        jobs.points_append(spark, str(tables), out_dir=str(tables))
+    assert sorted((p.name, p.stat().st_size) for p in tables.iterdir()) == before
