@@ -37,6 +37,7 @@ from marketlake.functions.ordered import (
     with_running_sum,
 )
 from marketlake.functions.temporal import VERSION_COLUMNS
+from marketlake.plans.io import staged
 from marketlake.schemas import ASSET_FIELDS, ASSET_VERSIONS
 from marketlake.sources.tables import dedupe_by_seq
 
@@ -146,7 +147,8 @@ def asset_changes_rejected(versions: DataFrame, changes: DataFrame) -> DataFrame
 
 def asset_changes_apply(versions: DataFrame, changes: DataFrame) -> DataFrame:
     """The new asset_versions table after applying ``changes`` (see module doc)."""
-    rows = _combined(versions, changes)
+    # Open versions and changes only; the steps below use them several times.
+    rows = staged(_combined(versions, changes), "open-versions-and-changes")
     closed = versions.filter(F.col("valid_to").isNotNull())
     untouched = rows.filter(F.col("_lane") == _PASS).select(
         "asset_id", "version_no", *ASSET_FIELDS, "source_id", F.col("_at").alias("valid_from"),
@@ -196,7 +198,7 @@ def _chained(chain: DataFrame) -> DataFrame:
     """Chain rows to versions per (asset, day), neighbours carried across days."""
     chain = chain.withColumn("_bucket", _time_bucket("_at"))
     chain = with_previous(chain, _KEYS, "_bucket", _ORDER, _COMPARED, "_p_")
-    kept = chain.filter(_keep()).select(*_KEPT_COLUMNS, "_bucket")
+    kept = staged(chain.filter(_keep()).select(*_KEPT_COLUMNS, "_bucket"), "kept-changes")
     kept = with_neighbours(
         kept, _KEYS, "_bucket", _ORDER,
         previous=_CARRIED, following=["_at"], running_sums=["_kind"],

@@ -69,6 +69,11 @@ def write_parquet(df: DataFrame, path: str, sort_by: list[str] | None = None) ->
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and return it read back, for steps that use it several times."""
+    return write_parquet(df, new_work_dir(df.sparkSession, name))
+
+
 def write_json_lines(df: DataFrame, text_col: str, path: str) -> None:
     """Write one column of JSON text as JSON lines (one object per line)."""
     df.select(text_col).write.mode("overwrite").text(path)
