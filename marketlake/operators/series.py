@@ -383,27 +383,29 @@ def day_closes(points: DataFrame) -> DataFrame:
     return finite.groupBy(*KEYS, F.to_date("ts").alias("day")).agg(last.alias("close"))
 
 
+def day_returns(points: DataFrame) -> DataFrame:
+    """(asset_id, data_source_id, day, return_pct) for each series and day with a close.
+
+    A return compares with the nearest earlier day that has a close; it is null
+    without one or if that close is 0.  The windows run over one row per day, so a
+    series with very many points costs no more than any other.
+    """
+    before = F.lag("close").over(Window.partitionBy(*KEYS).orderBy("day"))
+    return day_closes(points).select(*KEYS, "day", (F.try_divide(F.col("close") - before, before) * 100).alias("return_pct"))
+
+
 def series_volatility(points: DataFrame, window_days: int = DEFAULT_WINDOW_DAYS) -> DataFrame:
     """Standard deviation of daily returns, in percent, over the ``window_days`` days up to each day.
 
-    One row per series and day with a close.  A return compares with the nearest
-    earlier day that has a close; there is none if that close is 0.
-    ``volatility_pct`` is null with fewer than two returns.  The windows run over
-    one row per day, so a series with very many points costs no more than any other.
+    One row per series and day with a close, see :func:`day_returns`.
+    ``volatility_pct`` is null with fewer than two returns.
     """
-    by_day = Window.partitionBy(*KEYS).orderBy("_number")
-    trailing = by_day.rangeBetween(1 - window_days, Window.currentRow)
-    before = F.lag("close").over(by_day)
-    returns = (
-        day_closes(points)
-        .withColumn("_number", F.unix_date("day"))
-        .withColumn("_return", F.try_divide(F.col("close") - before, before) * 100)
-    )
-    return returns.select(
+    trailing = Window.partitionBy(*KEYS).orderBy(F.unix_date("day")).rangeBetween(1 - window_days, Window.currentRow)
+    return day_returns(points).select(
         *KEYS,
         "day",
-        F.count("_return").over(trailing).alias("n_returns"),
-        F.round(F.stddev_samp("_return").over(trailing), 4).alias("volatility_pct"),
+        F.count("return_pct").over(trailing).alias("n_returns"),
+        F.round(F.stddev_samp("return_pct").over(trailing), 4).alias("volatility_pct"),
     )
 
 

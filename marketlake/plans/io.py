@@ -23,6 +23,10 @@ def _plain(path: str) -> str:
     return os.path.normpath(re.sub(r"^file:(//)?(?=/)", "", path))
 
 
+def same_folder(one: str, other: str) -> bool:
+    return _plain(one) == _plain(other)
+
+
 def output_dir(spark: SparkSession, job: str, out_dir: str | None, tables_dir: str | None = None) -> str:
     """The folder a job writes to: ``out_dir`` or a new one.
 
@@ -31,7 +35,7 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None, tables_dir: s
     """
     if not out_dir:
         return new_work_dir(spark, job)
-    if tables_dir and _plain(out_dir) == _plain(tables_dir):
+    if tables_dir and same_folder(out_dir, tables_dir):
         raise ValueError(f"{job} would overwrite the tables it reads in {tables_dir}; choose another out_dir")
     return out_dir.rstrip("/")
 

@@ -11,11 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import assets, history, ingest, points, providers, series
+from marketlake.operators import assets, history, ingest, points, providers, series, studies
 from marketlake.plans import params
-from marketlake.plans.io import append_parquet, is_file, output_dir, read_if_written, write_json_lines, write_parquet
+from marketlake.plans.io import (
+    append_parquet,
+    is_file,
+    output_dir,
+    read_if_written,
+    same_folder,
+    write_json_lines,
+    write_parquet,
+)
 from marketlake.session import new_work_dir
-from marketlake.sources.tables import read_table
+from marketlake.sources.tables import read_growing_table, read_table
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -111,6 +119,28 @@ def provider_close_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.provider_close_spread(_t(spark, tables_dir, "price_points"))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors that the next-close forecast would have made on each series' own history."""
+    return studies.forecast_backtest(_t(spark, tables_dir, "price_points"))
+
+
+def price_spikes(
+    spark: SparkSession, tables_dir: str, span: int = studies.DEFAULT_SPAN, factor: float = studies.DEFAULT_FACTOR
+) -> DataFrame:
+    """Live prices far out of line with their neighbours in the series."""
+    return studies.price_spikes(_t(spark, tables_dir, "price_points"), span, factor)
+
+
+def pair_return_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How closely the daily returns of each requested pair of instruments move together."""
+    return studies.pair_return_correlation(_t(spark, tables_dir, "asset_pairs"), _t(spark, tables_dir, "price_points"))
+
+
+def class_daily_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily index of returns per provider and instrument class, by the class and size of the day."""
+    return studies.class_daily_index(_t(spark, tables_dir, "price_points"), _t(spark, tables_dir, "asset_versions"))
+
+
 def points_gap_report(
     spark: SparkSession, tables_dir: str, min_gap_seconds: int = series.DEFAULT_MIN_GAP_SECONDS
 ) -> DataFrame:
@@ -305,7 +335,7 @@ def points_append(
     if is_file(spark, f"{out}/price_points.parquet"):
         raise ValueError(f"{out}/price_points.parquet is a single file; store the table as a folder to append to it")
     stored = _t(spark, tables_dir, "price_points")
-    batch = _t(spark, tables_dir, "point_batches")
+    batch = read_growing_table(spark, [tables_dir], "point_batches")
     null_key = F.col("asset_id").isNull() | F.col("data_source_id").isNull() | F.col("ts").isNull()
     aside = batch.filter(null_key).dropDuplicates(["seq"])
     if out_dir:
@@ -320,6 +350,23 @@ def points_append(
     return added
 
 
+def series_measures(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_time=params.BATCH_TIME
+) -> DataFrame:
+    """Append the new point batch, then read every live point back with all measures.
+
+    Measures that the batch has beside close and volume, such as ``market_cap``, are
+    stored under their own names.  Points of files without one have null there, and a
+    key stored before is never filled in.
+    """
+    out = output_dir(spark, "series_measures", out_dir)
+    points_append(spark, tables_dir, out, batch_time)
+    folders = [tables_dir] if same_folder(out, tables_dir) else [tables_dir, out]
+    table = read_growing_table(spark, folders, "price_points").filter(~F.col("is_deleted"))
+    keys = ["asset_id", "data_source_id", "ts", "ingested_at", "close", "volume"]
+    return table.select(*keys, *[c for c in table.columns if c not in (*keys, "is_deleted", "seq")])
+
+
 def points_append_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every incoming point row the append does not add, with the reason."""
     return points.points_append_dropped(

@@ -9,6 +9,7 @@ reach the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.schemas import TABLES
 from marketlake.session import use_utc
@@ -24,6 +25,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
 
 
+def read_growing_table(spark: SparkSession, folders: list[str], name: str) -> DataFrame:
+    """Table ``name`` as it lies in all ``folders`` together, with every column that any of its files has.
+
+    Declared columns come first, with their declared types.  The others, such as new
+    measures, follow as their files have them, null in files without them.
+    """
+    use_utc(spark)
+    found = spark.read.option("mergeSchema", "true").parquet(*[table_path(f, name) for f in folders])
+    declared = TABLES[name]
+    known = [F.col(f.name).cast(f.dataType).alias(f.name) for f in declared if f.name in found.columns]
+    return found.select(*known, *[c for c in found.columns if c not in declared.names])
+
+
 def dedupe_by_seq(df: DataFrame, seq_col: str = "seq") -> DataFrame:
     """Count redelivered rows once.
 

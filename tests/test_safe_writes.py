@@ -82,3 +82,21 @@ def test_append_to_a_table_in_one_file_is_refused_before_writing(spark, tmp_path
     with pytest.raises(ValueError, match="single file"):
         jobs.points_append(spark, str(tables), out_dir=str(tables))
     assert sorted((p.name, p.stat().st_size) for p in tables.iterdir()) == before
+
+
+def test_new_measures_come_back_from_the_written_table(spark, tmp_path):
+    folder, out = str(tmp_path / "tables"), str(tmp_path / "out")
+    _tables(spark, folder, [])
+    columns = "seq long, asset_id string, data_source_id string, ts timestamp, close double, volume double, market_cap double, trades int"
+    rows = [(1, "a", "s", utc(2026, 1, 1), 9.0, None, 5.0, 1), (2, "a", "s", utc(2026, 1, 2), 2.0, None, 6.0, 7)]
+    spark.createDataFrame(rows, columns).write.mode("overwrite").parquet(f"{folder}/point_batches.parquet")
+    for target in (out, out, folder, folder):
+        found = sorted((r.ts.day, r.close, r.market_cap, r.trades) for r in jobs.series_measures(spark, folder, target).collect())
+        assert found == [(1, 1.0, None, None), (2, 2.0, 6.0, 7)]
+    later = [(3, "a", "s", utc(2026, 1, 3), 3.0, 4.0, 0.5)]
+    spark.createDataFrame(later, columns.replace(", market_cap double, trades int", ", spread double")).write.mode("overwrite").parquet(
+        f"{folder}/point_batches.parquet"
+    )
+    found = jobs.series_measures(spark, folder, folder)
+    assert set(found.columns[6:]) == {"market_cap", "trades", "spread"}
+    assert {(r.ts.day, r.market_cap, r.trades, r.spread) for r in found.collect()} == {(1, None, None, None), (2, 6.0, 7, None), (3, None, None, 0.5)}
