@@ -145,7 +145,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     of doc_id and line; white space between words does not count.  Lines
     without words stay and are not counted, null texts stay null, and a document
     whose lines all go keeps an empty text.  Rows that repeat both id and text
-    are treated alike.
+    are treated alike.  Columns of ``docs`` with the names of the added ones give way
+    to them.
     """
     rows = _keyed(docs)
     slim = rows.select(*ROW, "text")
@@ -160,15 +161,15 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         .select(*ROW, F.when(F.col("late") | ~F.struct(*ROW, "no").eqNullSafe(F.col("first")), F.col("no")).alias("gone"), "no")
         .groupBy(*ROW)
         .agg(F.collect_set("gone").alias("gone"), F.count_distinct("no").alias("n_lines"))
-        .select(F.col("doc_id").alias("_doc_id"), F.col("_text").alias("_hash"), "gone", "n_lines")
+        .select(F.col("doc_id").alias("_doc_id"), F.col("_text").alias("_hash"), F.col("gone").alias("_gone"), F.col("n_lines").alias("_lines"))
     )
     cut = F.array_join(
-        F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n"
+        F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n"
     )
     return (
         rows.join(marks, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("_text") == F.col("_hash")), "left")
-        .withColumn("text", F.when(F.size("gone") > 0, cut).otherwise(F.col("text")))
-        .withColumn("n_dropped", F.coalesce(F.size("gone"), F.lit(0)).cast("long"))
-        .withColumn("n_lines", F.coalesce("n_lines", F.lit(0)).cast("long"))
-        .select(*docs.columns, "n_lines", "n_dropped")
+        .withColumn("text", F.when(F.size("_gone") > 0, cut).otherwise(F.col("text")))
+        .withColumn("n_dropped", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
+        .withColumn("n_lines", F.coalesce("_lines", F.lit(0)).cast("long"))
+        .select(*[c for c in docs.columns if c not in ("n_lines", "n_dropped")], "n_lines", "n_dropped")
     )

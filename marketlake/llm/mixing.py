@@ -63,14 +63,16 @@ def with_copies(docs: DataFrame, targets: DataFrame, key: str = "doc_id", source
     ``targets`` comes from :func:`source_targets`; it is written first, so that
     Spark broadcasts it only if it is small.  Documents without a source form a
     source of their own.  Rows that repeat an id, or have none, share a draw.
+    Columns of ``docs`` with the names of the added ones give way to them.
     """
-    rates = staged(targets.select(F.col(source).alias("_source"), "source_size", "target", "rate"), "mix-rates")
-    whole = F.floor("rate")
-    copies = whole + (draw(F.col(key), seed) < F.col("rate") - whole).cast("int")
+    rates = staged(targets.select(F.col(source).alias("_source"), "source_size", "target", F.col("rate").alias("_rate")), "mix-rates")
+    whole = F.floor("_rate")
+    copies = whole + (draw(F.col(key), seed) < F.col("_rate") - whole).cast("int")
+    docs = docs.drop("source_size", "target", "copies")
     return (
         docs.join(rates, docs[source].eqNullSafe(rates["_source"]))
         .withColumn("copies", copies.cast("int"))
-        .drop("_source", "rate")
+        .drop("_source", "_rate")
     )
 
 

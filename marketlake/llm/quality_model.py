@@ -20,27 +20,37 @@ from marketlake.llm.words import SPACES, let, words
 
 GOOD, NONE, BAD = 1, 0, -1
 
+# Places where a word begins and ends.
+BEGINS, ENDS = r"(?<![^\x20\x09-\x0D])", r"(?![^\x20\x09-\x0D])"
+
 FEATURES = 1 << 15
+# A vote counts as much as one word in so many of its text.
+WORDS_PER_VOTE = 4
 # Documents that the linear model is fitted to, about.
 TRAINING_DOCUMENTS = 20_000
 
 
 def votes(text: Column) -> Column:
-    """One vote per heuristic: 1 good, -1 bad, 0 none."""
-    def vote(good: Column, bad: Column) -> Column:
-        return F.when(bad, BAD).when(good, GOOD).otherwise(NONE)
+    """One vote per heuristic: 1 good, -1 bad, 0 none.
+
+    Each defect is seen by more than one heuristic, as they learn how reliable they are
+    from one another: symbols in words, repetition, and capital letters.
+    """
+
+    def vote(good: Column | None, bad: Column) -> Column:
+        return F.when(bad, BAD).when(F.lit(False) if good is None else good, GOOD).otherwise(NONE)
 
     def cast(x: Column) -> Column:
-        letters, count = F.greatest(x["letters"], F.lit(1)), F.greatest(x["n"], F.lit(1))
-        symbols, shouted, varied = x["symbols"] / count, x["capitals"] / letters, x["distinct"] / count
-        length = letters / count
+        count = F.greatest(x["n"], F.lit(1))
+        plain, begun, varied = x["plain"] / count, x["begun"] / count, x["distinct"] / count
+        pairs = x["pairs"] / F.greatest(x["n"] - 1, F.lit(1))
         return F.array(
-            vote(symbols < 0.01, symbols > 0.1),
-            vote(shouted < 0.15, shouted > 0.4),
-            vote(varied > 0.5, varied < 0.3),
-            vote((length > 3) & (length < 10), (length < 2) | (length > 15)),
-            vote(x["stops"] / count > 0.02, x["stops"] / count > 0.5),
-            vote(x["n"] >= 50, x["n"] < 20),
+            vote(plain > 0.95, plain < 0.8),
+            vote(None, x["symbols"] / count > 0.1),
+            vote(pairs > 0.95, pairs < 0.8),
+            vote(varied > 0.65, varied < 0.5),
+            vote(None, x["capitals"] / F.greatest(x["length"], F.lit(1)) > 0.25),
+            vote((begun > 0.02) & (begun < 0.25), begun > 0.5),
         )
 
     text = F.coalesce(text, F.lit(""))
@@ -49,10 +59,12 @@ def votes(text: Column) -> Column:
         lambda w: F.struct(
             F.size(w).alias("n"),
             F.size(F.array_distinct(w)).alias("distinct"),
-            F.regexp_count(text, F.lit(r"\p{L}")).alias("letters"),
+            F.size(F.array_distinct(F.transform(F.slice(w, 2, F.size(w)), lambda x, i: F.xxhash64(x, F.get(w, i))))).alias("pairs"),
+            F.regexp_count(text, F.lit(BEGINS + r"\p{L}++[.,;:?!]?" + ENDS)).alias("plain"),
+            F.regexp_count(text, F.lit(BEGINS + r"\p{Lu}")).alias("begun"),
+            F.length(text).alias("length"),
             F.regexp_count(text, F.lit(r"\p{Lu}")).alias("capitals"),
             F.regexp_count(text, F.lit(r"[#*$%&|<>{}\\^~=_]")).alias("symbols"),
-            F.regexp_count(text, F.lit(r"[.!?]+(\s|$)")).alias("stops"),
         ),
     )
     return let(counts, cast)
@@ -64,10 +76,11 @@ def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
     ``patterns`` is patterns x heuristics.  Each heuristic has a probability of
     each vote given good, and given bad; votes are taken as independent given the
     truth.  It starts from the majority of votes, which also fixes which class is
-    which.
+    which.  A bad vote counts three times there, as most defects are seen by two or three
+    heuristics only.
     """
     cast = np.stack([patterns == v for v in (BAD, NONE, GOOD)], axis=-1)
-    good = 1 / (1 + np.exp(-patterns.sum(axis=1, dtype=float)))
+    good = 1 / (1 + np.exp(-np.where(patterns == BAD, 3.0 * BAD, patterns).sum(axis=1)))
     for _ in range(rounds):
         chances, shares = [], []
         for share in (good, 1 - good):
@@ -97,9 +110,19 @@ def weak_labels(docs: DataFrame) -> DataFrame:
 
 
 def features(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``features``: hashed word counts scaled to length 1."""
+    """``docs`` with ``features``: hashed counts of words and of the heuristics' votes, scaled to length 1.
+
+    Words alone do not show how they are arranged.
+    """
+
+    def with_votes(found: Column) -> Column:
+        times = F.ceil(F.size(found) / WORDS_PER_VOTE).cast("int")
+        # With a space, so that it is no word.
+        cast = F.transform(votes(F.col("text")), lambda v, i: F.array_repeat(F.concat_ws(" ", i, v), times))
+        return F.concat(found, F.flatten(cast))
+
     counted = HashingTF(numFeatures=FEATURES, inputCol="_words", outputCol="_counts").transform(
-        docs.withColumn("_words", words(F.col("text")))
+        docs.withColumn("_words", let(words(F.col("text")), with_votes))
     )
     return Normalizer(inputCol="_counts", outputCol="features").transform(counted).drop("_words", "_counts")
 
@@ -125,7 +148,7 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     rows = staged(rows.select("features", "l.label", "l.weight").where("weight > 0.001"), "quality-training")
     if rows.select("label").distinct().count() < 2:
         return None
-    model = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=50)
+    model = LogisticRegression(weightCol="weight", regParam=1e-2, maxIter=50)
     return model.fit(rows)
 
 

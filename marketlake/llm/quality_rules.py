@@ -156,7 +156,8 @@ def trust_score(text: Column, table: Column) -> Column:
 def judged(docs: DataFrame, trusted: DataFrame, least: float = LEAST_RATIO_LOG) -> DataFrame:
     """``docs`` with ``counts``, ``base_failed``, ``trust`` and ``kept``.
 
-    Every row is judged by its own text, so ids may be null or repeat.
+    Every row is judged by its own text, so ids may be null or repeat.  Columns of
+    ``docs`` with the names of the added ones give way to them.
     """
     return (
         docs.withColumn("_weights", trust_weights(docs, trusted).scalar())

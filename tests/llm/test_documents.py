@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from marketlake.llm import line_dedup, mixing, quality_model, quality_rules, simhash
 from marketlake.llm.components import connected_components
 from marketlake.llm.words import word_count
+from tests.conftest import scale_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, extra string"
@@ -232,3 +234,48 @@ def test_quality_model_learns_from_votes(spark, none):
         good = row["doc_id"] is None or row["doc_id"] < 1000
         assert row["kept"] == good
     assert quality_model.scored(none).collect() == []
+
+
+def test_accuracies_equal_a_plain_expectation_maximisation():
+    rng = np.random.default_rng(4)
+    truth = rng.random(3000) < 0.7
+    hits = np.array([0.95, 0.8, 0.7, 0.6])
+    cast = np.where(rng.random((3000, 4)) < 0.3, 0, np.where((rng.random((3000, 4)) < hits) == truth[:, None], 1, -1))
+    counts = Counter(map(tuple, cast.tolist()))
+    patterns = sorted(counts)
+    found = quality_model.fit_accuracies(np.array(patterns), np.array([counts[p] for p in patterns]), rounds=30)
+    good = {p: 1 / (1 + math.exp(3 * p.count(-1) - p.count(1))) for p in patterns}
+    for _ in range(30):
+        chance, share = {}, {}
+        for side in (True, False):
+            weight = {p: counts[p] * (good[p] if side else 1 - good[p]) for p in patterns}
+            share[side] = sum(weight.values()) + 1
+            for k in range(4):
+                seen = {v: 1 + sum(w for p, w in weight.items() if p[k] == v) for v in (-1, 0, 1)}
+                chance[side, k] = {v: n / sum(seen.values()) for v, n in seen.items()}
+        for p in patterns:
+            yes, no = (share[side] * math.prod(chance[side, k][v] for k, v in enumerate(p)) for side in (True, False))
+            good[p] = yes / (yes + no)
+    assert np.allclose(found, [good[p] for p in patterns], atol=1e-4)
+    right = [(found[patterns.index(tuple(p))] > 0.5) == t for p, t in zip(cast.tolist(), truth)]
+    assert np.mean(right) > 0.85
+
+
+def test_quality_model_agrees_with_labels_it_has_not_seen(spark):
+    folder = scale_dir("sf0.01")
+    judged = quality_model.scored(spark.read.parquet(f"{folder}/documents.parquet"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    kept = dict(judged.join(labels, "doc_id").groupBy("label").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] >= 0.95 and kept[0] <= 0.2
+
+
+def test_columns_with_names_of_results_give_way(spark):
+    names = ["source_size", "target", "rate", "copies", "n_lines", "n_dropped", "gone", "kept", "counts", "trust", "base_failed"]
+    docs = spark.createDataFrame([(1, "a b\nc d\na b", "s")], "doc_id long, text string, source string")
+    docs = docs.select("*", *[F.lit("own").alias(n) for n in names])
+    mixed = mixing.mix(docs, word_count(F.col("text")), (1,), 1.0, 2).first()
+    assert (mixed["source_size"], mixed["copies"], mixed["gone"], mixed["trust"]) == (6, 1, "own", "own")
+    lines = line_dedup.drop_repeated_lines(docs).first()
+    assert (lines["n_lines"], lines["n_dropped"], lines["gone"], lines["rate"]) == (3, 1, "own", "own")
+    rules = quality_rules.judged(docs, docs.select("doc_id")).first()
+    assert rules["kept"] is False and rules["counts"]["n_words"] == 6 and rules["copies"] == "own"
