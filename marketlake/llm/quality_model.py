@@ -77,10 +77,11 @@ def fit_accuracies(patterns: np.ndarray, counts: np.ndarray, rounds: int = 200)
     each vote given good, and given bad; votes are taken as independent given the
     truth.  It starts from the majority of votes, which also fixes which class is
     which.  A bad vote counts three times there, as most defects are seen by two or three
-    heuristics only.
+    heuristics only.  Where most votes are bad, a document is compared with the average.
     """
     cast = np.stack([patterns == v for v in (BAD, NONE, GOOD)], axis=-1)
-    good = 1 / (1 + np.exp(-np.where(patterns == BAD, 3.0 * BAD, patterns).sum(axis=1)))
+    sums = np.where(patterns == BAD, 3.0 * BAD, patterns).sum(axis=1)
+    good = 1 / (1 + np.exp(min(np.average(sums, weights=counts), 0) - sums))
     for _ in range(rounds):
         chances, shares = [], []
         for share in (good, 1 - good):

@@ -244,7 +244,9 @@ def test_accuracies_equal_a_plain_expectation_maximisation():
     counts = Counter(map(tuple, cast.tolist()))
     patterns = sorted(counts)
     found = quality_model.fit_accuracies(np.array(patterns), np.array([counts[p] for p in patterns]), rounds=30)
-    good = {p: 1 / (1 + math.exp(3 * p.count(-1) - p.count(1))) for p in patterns}
+    sums = {p: p.count(1) - 3 * p.count(-1) for p in patterns}
+    usual = min(0, sum(sums[p] * counts[p] for p in patterns) / 3000)
+    good = {p: 1 / (1 + math.exp(usual - sums[p])) for p in patterns}
     for _ in range(30):
         chance, share = {}, {}
         for side in (True, False):
