@@ -25,7 +25,7 @@ BEGINS, ENDS = r"(?<![^\x20\x09-\x0D])", r"(?![^\x20\x09-\x0D])"
 
 FEATURES = 1 << 15
 # A vote counts as much as one word in so many of its text.
-WORDS_PER_VOTE = 4
+WORDS_PER_VOTE = 16
 # Documents that the linear model is fitted to, about.
 TRAINING_DOCUMENTS = 20_000
 
