@@ -1,10 +1,12 @@
 """Run a marketlake job from the command line.
 
     python -m marketlake list
-    python -m marketlake run JOB TABLES_DIR [--out DIR] [--master URL] [--show N]
+    python -m marketlake run JOB TABLES_DIR [--set NAME=VALUE ...] [--out DIR] [--master URL] [--show N]
 
 ``run`` computes the job over the tables in TABLES_DIR.  With ``--out`` the
 result is written there as Parquet; otherwise the first rows are printed.
+``--set`` gives a parameter of the job, such as ``--set start=2025-10-01``; times
+are in ISO format and UTC unless they name another zone.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from collections.abc import Callable
+from datetime import datetime, timezone
 
 from marketlake.plans import jobs, load
 from marketlake.streaming import jobs as streams
@@ -31,6 +35,23 @@ def registry() -> dict:
     return found
 
 
+def parameters(job: Callable, given: list[str]) -> dict:
+    """Job parameters from NAME=VALUE texts, each read as the type of its default."""
+    known = {n: p.default for n, p in list(inspect.signature(job).parameters.items())[2:]}
+    found = {}
+    for entry in given:
+        name, separator, value = entry.partition("=")
+        if name not in known or not separator:
+            raise ValueError(f"{entry!r} is not NAME=VALUE with one of: {', '.join(known)}")
+        default = known[name]
+        if isinstance(default, datetime):
+            at = datetime.fromisoformat(value)
+            found[name] = at if at.tzinfo else at.replace(tzinfo=timezone.utc)
+        else:
+            found[name] = type(default)(value) if isinstance(default, (int, float)) else value
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="marketlake")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -38,6 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("tables_dir")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.add_argument("--out", help="write the result here as Parquet")
     run.add_argument("--master", help="Spark master, for example local[8]")
     run.add_argument("--show", type=int, default=20, help="rows to print without --out")
@@ -53,10 +75,16 @@ def main(argv: list[str] | None = None) -> int:
         print(f"unknown job {args.job!r}; see: python -m marketlake list", file=sys.stderr)
         return 2
 
+    try:
+        chosen = parameters(known[args.job], args.set)
+    except ValueError as error:
+        print(error, file=sys.stderr)
+        return 2
+
     from marketlake.session import build_session
 
     spark = build_session(f"marketlake-{args.job}", args.master)
-    result = known[args.job](spark, args.tables_dir)
+    result = known[args.job](spark, args.tables_dir, **chosen)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

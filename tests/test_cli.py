@@ -24,3 +24,13 @@ def test_run_writes_parquet(spark, tmp_path):
 
 def test_unknown_job_is_an_error():
     assert main(["run", "no_such_job", "x"]) == 2
+
+
+def test_parameters_reach_the_job(spark, tmp_path, capsys):
+    out = str(tmp_path / "range")
+    bounds = ["--set", "start=2025-03-01", "--set", "end=2025-03-02T12:00:00+00:00"]
+    assert main(["run", "series_range", scale_dir("sf0.001"), *bounds, "--out", out]) == 0
+    found = {str(r["ts"])[:10] for r in spark.read.parquet(out).select("ts").collect()}
+    assert found == {"2025-03-01", "2025-03-02"}
+    for wrong in ("begin=2025-03-01", "start", "start=soon"):
+        assert main(["run", "series_range", scale_dir("sf0.001"), "--set", wrong]) == 2
