@@ -86,7 +86,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"marketlake-{args.job}", args.master)
     result = known[args.job](spark, args.tables_dir, **chosen)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=False)
     return 0

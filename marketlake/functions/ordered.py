@@ -38,17 +38,20 @@ def with_neighbours(
     following: Sequence[str] = (),
     running_sums: Sequence[str] = (),
     running_max_before: Sequence[str] = (),
+    running_min_before: Sequence[str] = (),
     prev_prefix: str = "_prev_",
     next_prefix: str = "_next_",
     sum_prefix: str = "_sum_",
     max_prefix: str = "_maxb_",
+    min_prefix: str = "_minb_",
 ) -> DataFrame:
     """Add, in series order within each group of ``keys``:
 
     * ``prev_prefix + v`` — ``v`` on the previous row, for each v in ``previous``;
     * ``next_prefix + v`` — ``v`` on the next row, for each v in ``following``;
     * ``sum_prefix + v`` — the sum of ``v`` up to and including this row;
-    * ``max_prefix + v`` — the maximum of ``v`` over the earlier rows.
+    * ``max_prefix + v`` — the maximum of ``v`` over the earlier rows;
+    * ``min_prefix + v`` — the minimum of ``v`` over the earlier rows.
     """
     local_w = Window.partitionBy(*keys, bucket).orderBy(*order)
     upto = local_w.rowsBetween(Window.unboundedPreceding, 0)
@@ -82,6 +85,11 @@ def with_neighbours(
         agg_cols.append(F.max(v).alias(f"_m{i}_bucket"))
         across_cols.append(F.max(f"_m{i}_bucket").over(earlier).alias(f"_m{i}_out"))
         finish.append(F.greatest(F.col(f"_m{i}_in"), F.col(f"_m{i}_out")).alias(max_prefix + v))
+    for i, v in enumerate(running_min_before):
+        local_cols.append(F.min(v).over(before).alias(f"_l{i}_in"))
+        agg_cols.append(F.min(v).alias(f"_l{i}_bucket"))
+        across_cols.append(F.min(f"_l{i}_bucket").over(earlier).alias(f"_l{i}_out"))
+        finish.append(F.least(F.col(f"_l{i}_in"), F.col(f"_l{i}_out")).alias(min_prefix + v))
 
     local = df.select("*", *local_cols)
     per_bucket = local.groupBy(*keys, bucket).agg(*agg_cols)

@@ -39,7 +39,6 @@ from marketlake.functions.ordered import (
 from marketlake.functions.temporal import VERSION_COLUMNS
 from marketlake.plans.io import staged
 from marketlake.schemas import ASSET_FIELDS, ASSET_VERSIONS
-from marketlake.sources.tables import dedupe_by_seq
 
 VALID_OPS = ("upsert", "delete")
 UPSERT, DELETE = VALID_OPS
@@ -103,7 +102,7 @@ def _combined(versions: DataFrame, changes: DataFrame) -> DataFrame:
         "valid_to",
         "is_deleted",
     )
-    incoming = dedupe_by_seq(changes).select(
+    incoming = changes.dropDuplicates(["asset_id", "seq"]).select(
         "asset_id",
         F.lit(1).alias("_kind"),
         "seq",
@@ -252,6 +251,28 @@ def asset_history_rebuild(changes: DataFrame, spark=None) -> DataFrame:
     return asset_changes_apply(empty, changes)
 
 
+def late_changes_backfill(versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new asset_versions table, with late changes in their place in time.
+
+    Assets without a late change get what :func:`asset_changes_apply` gives.  The
+    history of the others is built anew from their stored versions, taken as changes
+    at ``valid_from``, and all their incoming changes; at one instant stored versions
+    come first.  Their versions are numbered from 1 again.
+    """
+    rejected = asset_changes_rejected(versions, changes).filter(F.col("reason") == "late")
+    late = staged(rejected.select("asset_id").distinct(), "assets-with-late-changes")
+    as_changes = versions.join(late, "asset_id", "left_semi").select(
+        # Numbers before those of all incoming changes.
+        (F.col("version_no") + F.lit(-(1 << 62))).alias("seq"),
+        F.when(F.col("is_deleted"), DELETE).otherwise(UPSERT).alias("op"),
+        "asset_id",
+        F.col("valid_from").alias("effective_at"),
+        *_CARRIED,
+    )
+    others = versions.join(late, "asset_id", "left_anti")
+    return asset_changes_apply(others, changes.select(*as_changes.columns).unionByName(as_changes))
+
+
 def asset_history_stats(versions: DataFrame) -> DataFrame:
     """Per asset: versions, tombstones, first valid_from, current version and state, sources."""
     open_no = F.when(F.col("valid_to").isNull(), F.col("version_no"))

@@ -2,8 +2,9 @@
 
 Every write goes to a folder of its own and is read back from there, which
 also cuts the lineage: a lost executor recomputes from the written files, not
-from the inputs.  Most writes overwrite their target, so a job restarted after
-a stop writes the same files again; they refuse the folder they read from.
+from the inputs.  Nothing that exists is ever overwritten or removed: a write to
+a path that holds something ends with an error, and a job restarted after a stop
+takes a new folder.
 """
 
 from __future__ import annotations
@@ -30,13 +31,12 @@ def same_folder(one: str, other: str) -> bool:
 def output_dir(spark: SparkSession, job: str, out_dir: str | None, tables_dir: str | None = None) -> str:
     """The folder a job writes to: ``out_dir`` or a new one.
 
-    An ``out_dir`` equal to ``tables_dir`` is an error, since the job would
-    overwrite the tables it reads.
+    An ``out_dir`` equal to ``tables_dir`` is an error, raised before any work is done.
     """
     if not out_dir:
         return new_work_dir(spark, job)
     if tables_dir and same_folder(out_dir, tables_dir):
-        raise ValueError(f"{job} would overwrite the tables it reads in {tables_dir}; choose another out_dir")
+        raise ValueError(f"{job} cannot overwrite the tables it reads in {tables_dir}; choose another out_dir")
     return out_dir.rstrip("/")
 
 
@@ -63,13 +63,13 @@ def append_parquet(df: DataFrame, path: str) -> None:
 
 
 def write_parquet(df: DataFrame, path: str, sort_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` (overwrite) and return it read back.
+    """Write ``df`` as Parquet at ``path``, which must be new, and return it read back.
 
     ``sort_by`` orders rows inside each file so Parquet statistics let later
     reads skip data (for example by asset and time).
     """
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -80,4 +80,4 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 def write_json_lines(df: DataFrame, text_col: str, path: str) -> None:
     """Write one column of JSON text as JSON lines (one object per line)."""
-    df.select(text_col).write.mode("overwrite").text(path)
+    df.select(text_col).write.text(path)

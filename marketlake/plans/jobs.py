@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import assets, history, ingest, points, providers, series, studies
+from marketlake.operators import assets, history, ingest, points, prices, providers, series, studies
 from marketlake.plans import params
 from marketlake.plans.io import (
     append_parquet,
@@ -205,6 +205,11 @@ def assets_as_of_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def prices_as_of_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every probe with the newest price that had reached the warehouse by its time."""
+    return prices.prices_as_of_join(_t(spark, tables_dir, "asof_probes"), _t(spark, tables_dir, "price_points"))
+
+
 def points_with_asset_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every live price point with the asset version visible at its time."""
     return assets.points_with_asset_version(
@@ -268,6 +273,20 @@ def asset_changes_apply(spark: SparkSession, tables_dir: str, out_dir: str | Non
     )
 
 
+def late_changes_backfill(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the change log, late changes included, and write the new history.
+
+    Changes with an unknown operation are written aside.
+    """
+    out = output_dir(spark, "late_changes_backfill", out_dir, tables_dir)
+    versions = _t(spark, tables_dir, "asset_versions")
+    changes = _t(spark, tables_dir, "asset_changes")
+    aside = history.asset_changes_rejected(versions, changes).filter(F.col("reason") == "bad_op")
+    write_parquet(aside, f"{out}/asset_changes_rejected.parquet")
+    table = history.late_changes_backfill(versions, changes)
+    return write_parquet(table, f"{out}/asset_versions.parquet", ["asset_id", "version_no"])
+
+
 def asset_history_rebuild(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the whole history from the change log alone and write it."""
     out = output_dir(spark, "asset_history_rebuild", out_dir, tables_dir)
@@ -367,6 +386,16 @@ def series_measures(
     return table.select(*keys, *[c for c in table.columns if c not in (*keys, "is_deleted", "seq")])
 
 
+def consensus_series(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_time=params.BATCH_TIME
+) -> DataFrame:
+    """Write one agreed daily series per instrument, as points of a provider of its own."""
+    out = output_dir(spark, "consensus_series", out_dir, tables_dir)
+    agreed = prices.consensus_series(_t(spark, tables_dir, "price_points"), batch_time)
+    written = write_parquet(agreed, f"{out}/price_points.parquet", ["asset_id", "ts"])
+    return written.select("asset_id", "data_source_id", "ts", "close", "providers")
+
+
 def points_append_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every incoming point row the append does not add, with the reason."""
     return points.points_append_dropped(

@@ -12,8 +12,8 @@ so the payloads are parsed once; independent outputs are written as
 concurrent jobs.
 
 Bad payloads and entries are written aside and never stop the load.  Every
-output is computed from the inputs alone and written with overwrite, so a
-restarted run writes the same tables, and a rerun on its own output with the
+output is computed from the inputs alone, so a run restarted with a new output
+folder writes the same tables, and a rerun on its own output with the
 same payloads changes nothing: known providers stay, changes older than the
 current versions are rejected as late, equal upserts are no-ops, and stored
 point keys block the append.

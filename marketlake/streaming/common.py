@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,16 +70,27 @@ class BatchFolder:
         make_dirs(spark, self.root)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write a micro-batch whole or not at all; one that is there already, as after a replay, stays.
+
+        Rows go to a folder that readers skip, which gets its final name once it is
+        complete.  What a stopped attempt left is never read.
+        """
+        final, fs = _fs_path(self.spark, f"{self.root}/{BATCH}={int(batch_id)}")
+        if fs.exists(final):
+            return
         rows = df.select(*self.schema.fieldNames())
         if self.partition_by:
             # At most this many writers per folder key: few files for a batch that
             # spans many days, several tasks for one that falls on a single day.
             writer_no = F.spark_partition_id() % WRITERS_PER_KEY
             rows = rows.withColumn("_writer", writer_no).repartition(*self.partition_by, "_writer").drop("_writer")
-        writer = rows.write.mode("overwrite")
+        writer = rows.write
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(f"{self.root}/{BATCH}={int(batch_id)}")
+        attempt = f"{self.root}/_attempt-{uuid.uuid4().hex}"
+        writer.parquet(attempt)
+        if not fs.rename(_fs_path(self.spark, attempt)[0], final):
+            raise OSError(f"could not publish {attempt} as {final}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """All written rows with their batch id; only batches < ``before`` if given."""
@@ -98,6 +111,11 @@ def work_dir_for(spark: SparkSession, job: str, work_dir: str | None) -> str:
     return work_dir.rstrip("/") if work_dir else new_work_dir(spark, job)
 
 
+def result_dir(work: str) -> str:
+    """A new folder for the final tables of one run; those of earlier runs stay."""
+    return f"{work}/results/{uuid.uuid4().hex}"
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an available-now query and surface its failure, if any."""
     query.awaitTermination()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.ranking import BUCKET, DEFAULT_BUCKET_SECONDS, time_bucket
 from marketlake.functions.series import live_points
-from marketlake.operators import history, ingest, points, providers, series
+from marketlake.operators import history, ingest, points, prices, providers, series
 from marketlake.plans import params
 from marketlake.plans.io import write_parquet
 from marketlake.plans.load import TABLE_NAMES, _row_counts
@@ -26,6 +26,7 @@ from marketlake.streaming.common import (
     asset_state_bucket,
     day_number,
     distinct_values,
+    result_dir,
     run_to_end,
     start_batches,
     stream_table,
@@ -34,6 +35,8 @@ from marketlake.streaming.common import (
 
 KEY = list(POINT_KEY)
 SERIES = ["asset_id", "data_source_id"]
+# Batch number of state taken from the stored tables, before any micro-batch.
+STORED_BATCH = -1
 
 
 def _empty(spark: SparkSession, name: str) -> DataFrame:
@@ -104,7 +107,7 @@ def retractions_stream_apply(
     source = stream_table(spark, source_dir or tables_dir, "retractions", max_files_per_trigger)
     run_to_end(start_batches(source, process, f"{work}/checkpoint", "retractions_stream_apply"))
     table = points.points_retract(stored, hits.read())
-    return write_parquet(table, f"{work}/price_points.parquet", KEY)
+    return write_parquet(table, f"{result_dir(work)}/price_points.parquet", KEY)
 
 
 def asset_changes_stream(
@@ -149,8 +152,9 @@ def asset_changes_stream(
     source = stream_table(spark, source_dir or tables_dir, "asset_changes", max_files_per_trigger)
     run_to_end(start_batches(source, process, f"{work}/checkpoint", "asset_changes_stream"))
     final = _merge_history(versions, hist)
-    write_parquet(rejected.read().drop(BATCH).dropDuplicates(["seq"]), f"{work}/rejected.parquet")
-    return write_parquet(final, f"{work}/asset_versions.parquet", ["asset_id", "version_no"])
+    out = result_dir(work)
+    write_parquet(rejected.read().drop(BATCH).dropDuplicates(["seq"]), f"{out}/rejected.parquet")
+    return write_parquet(final, f"{out}/asset_versions.parquet", ["asset_id", "version_no"])
 
 
 def _merge_history(versions: DataFrame, hist: BatchFolder) -> DataFrame:
@@ -185,7 +189,7 @@ def trend_summary_stream(
     query = start_batches(agg, process, f"{work}/checkpoint", "trend_summary_stream", "update")
     run_to_end(query)
     final = series.finish_trend(changed.latest(SERIES))
-    return write_parquet(final, f"{work}/trend_summary.parquet")
+    return write_parquet(final, f"{result_dir(work)}/trend_summary.parquet")
 
 
 def forecast_next_stream(
@@ -228,7 +232,43 @@ def forecast_next_stream(
 
     run_to_end(start_batches(source, process, f"{work}/checkpoint", "forecast_next_stream"))
     final = series.forecast_from_buckets(buckets.latest([*SERIES, BUCKET]))
-    return write_parquet(final, f"{work}/forecast_next.parquet")
+    return write_parquet(final, f"{result_dir(work)}/forecast_next.parquet")
+
+
+def price_alerts_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    source_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+    threshold_pct: float = prices.DEFAULT_THRESHOLD_PCT,
+) -> DataFrame:
+    """Watch incoming prices and write an alert for each that is far from its series' last one.
+
+    The last prices start from the stored points.  Each micro-batch writes its alerts
+    and the new last prices of the series it touched; a later one reads only the
+    parts of the state that hold its series.  Returns all alerts.
+    """
+    work = work_dir_for(spark, "price_alerts_stream", work_dir)
+    start = prices.last_prices(read_table(spark, tables_dir, "price_points"))
+    state_schema = start.select("*", asset_state_bucket().alias("_part")).schema
+    last = BatchFolder(spark, f"{work}/last_prices", state_schema, partition_by=["_part"])
+    alerts_schema = prices.price_alerts(start, _empty(spark, "point_batches")).schema
+    alerts = BatchFolder(spark, f"{work}/price_alerts", alerts_schema)
+    last.write(start.withColumn("_part", asset_state_bucket()), STORED_BATCH)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parts = distinct_values(batch.select(asset_state_bucket().alias("_part")), "_part")
+        known = last.read(before=batch_id).filter(F.col("_part").isin(parts) if parts else F.lit(False))
+        known = known.join(batch.select(*SERIES).distinct(), SERIES, "left_semi")
+        # Of the prices written for a series, the last has the latest time.
+        known = known.groupBy(*SERIES).agg(F.max(F.struct("ts", "close")).alias("_p")).select(*SERIES, "_p.*")
+        alerts.write(prices.price_alerts(known, batch, threshold_pct), batch_id)
+        last.write(prices.next_last_prices(known, batch).withColumn("_part", asset_state_bucket()), batch_id)
+
+    source = stream_table(spark, source_dir or tables_dir, "point_batches", max_files_per_trigger)
+    run_to_end(start_batches(source, process, f"{work}/checkpoint", "price_alerts_stream"))
+    return alerts.read().drop(BATCH)
 
 
 def payload_stream_load(
@@ -315,13 +355,14 @@ def payload_stream_load(
             added.read().select(*points.POINT_COLUMNS)
         ),
     }
+    out = result_dir(work)
     written = {
-        name: write_parquet(df, f"{work}/tables/{name}.parquet") for name, df in final.items()
+        name: write_parquet(df, f"{out}/{name}.parquet") for name, df in final.items()
     }
     quarantine = snap_quarantine.read().unionByName(chart_quarantine.read()).drop(BATCH)
-    write_parquet(quarantine.dropDuplicates(["source_table", "seq"]), f"{work}/landed_payloads_quarantine.parquet")
-    write_parquet(entry_rejects.read().drop(BATCH).dropDuplicates(["seq", "pos"]), f"{work}/snapshot_entries_rejected.parquet")
-    write_parquet(late.latest(["asset_id"]).dropDuplicates(["seq"]), f"{work}/asset_changes_rejected.parquet")
+    write_parquet(quarantine.dropDuplicates(["source_table", "seq"]), f"{out}/landed_payloads_quarantine.parquet")
+    write_parquet(entry_rejects.read().drop(BATCH).dropDuplicates(["seq", "pos"]), f"{out}/snapshot_entries_rejected.parquet")
+    write_parquet(late.latest(["asset_id"]).dropDuplicates(["seq"]), f"{out}/asset_changes_rejected.parquet")
     return _row_counts(stored, written)
 
 

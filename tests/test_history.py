@@ -46,6 +46,35 @@ def test_rebuild_matches_model(spark, scale):
     assert normalize_rows(got.collect()) == _version_rows(want)
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_late_changes_take_their_place_in_time(spark, scale):
+    versions = read_table(spark, scale_dir(scale), "asset_versions")
+    changes = read_table(spark, scale_dir(scale), "asset_changes")
+    stored, incoming = _dicts(versions), _dicts(changes)
+    late_seqs = {seq for seq, reason in apply_model(stored, incoming)[1] if reason == "late"}
+    late = {c["asset_id"] for c in incoming if c["seq"] in late_seqs}
+    assert late
+    # Stored versions as changes whose numbers come before all others.
+    earlier = sorted((v for v in stored if v["asset_id"] in late), key=lambda v: v["version_no"])
+    as_changes = [
+        {**v, "seq": i - len(earlier) - 10**9, "op": "delete" if v["is_deleted"] else "upsert", "effective_at": v["valid_from"]}
+        for i, v in enumerate(earlier)
+    ]
+    others, _ = apply_model([v for v in stored if v["asset_id"] not in late], [c for c in incoming if c["asset_id"] not in late])
+    rebuilt, _ = apply_model([], as_changes + [c for c in incoming if c["asset_id"] in late])
+    got = history.late_changes_backfill(versions, changes)
+    assert normalize_rows(got.collect()) == _version_rows(others + rebuilt)
+
+
+def test_a_late_change_splits_the_version_of_its_time(spark):
+    log = [_change(1, "upsert", "a", 1, 1), _change(2, "upsert", "a", 10, 2)]
+    stored = history.asset_history_rebuild(spark.createDataFrame(log, ASSET_CHANGES))
+    late = spark.createDataFrame([_change(1, "upsert", "a", 5, 3), _change(2, "upsert", "a", 6, 3)], ASSET_CHANGES)
+    found = history.late_changes_backfill(stored, late).orderBy("version_no").collect()
+    days = [(r.version_no, r.attributes["price"], r.valid_from.day, r.valid_to and r.valid_to.day) for r in found]
+    assert days == [(1, "1", 1, 5), (2, "3", 5, 10), (3, "2", 10, None)]
+
+
 def _change(seq, op, asset, day, price=None, source=None):
     attrs = None if price is None else {"price": str(price)}
     fields = ("S", "crypto", "d", "Global") if op == "upsert" else (None, None, None, None)

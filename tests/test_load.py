@@ -5,6 +5,7 @@ import tempfile
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from marketlake.operators import history, ingest
 from marketlake.plans import jobs, load
@@ -32,14 +33,18 @@ def test_rerun_changes_nothing(spark, scale):
         assert normalize_rows(a) == normalize_rows(b)
 
 
-def test_restart_writes_the_same_tables(spark):
+def test_restart_leaves_written_tables_and_writes_the_same_elsewhere(spark):
     d = scale_dir("odd")
     out = tempfile.mkdtemp(prefix="load-restart-")
     load.full_load(spark, d, out_dir=out)
     before = {n: normalize_rows(read_table(spark, out, n).collect()) for n in load.TABLE_NAMES}
-    load.full_load(spark, d, out_dir=out)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        load.full_load(spark, d, out_dir=out)
+    again = tempfile.mkdtemp(prefix="load-restart-")
+    load.full_load(spark, d, out_dir=again)
     for n in load.TABLE_NAMES:
-        assert normalize_rows(read_table(spark, out, n).collect()) == before[n]
+        for folder in (out, again):
+            assert normalize_rows(read_table(spark, folder, n).collect()) == before[n]
 
 
 def test_load_parts_agree_with_operators(spark):

@@ -45,7 +45,7 @@ def test_appends_into_another_folder_add_up(spark, tmp_path):
     assert spark.read.parquet(f"{out}/price_points.parquet").count() == 2
 
 
-def test_overwriting_jobs_refuse_their_own_input(spark, tmp_path):
+def test_jobs_refuse_their_own_input(spark, tmp_path):
     tables = str(tmp_path / "tables")
     _tables(spark, tables, [_row(1, 2)])
     for out in (tables, f"{tables}/", f"file://{tables}"):
