@@ -73,11 +73,8 @@ class BatchFolder:
         """Write a micro-batch whole or not at all; one that is there already, as after a replay, stays.
 
         Rows go to a folder that readers skip, which gets its final name once it is
-        complete.  What a stopped attempt left is never read.
+        complete.  What a stopped or repeated attempt left is never read.
         """
-        final, fs = _fs_path(self.spark, f"{self.root}/{BATCH}={int(batch_id)}")
-        if fs.exists(final):
-            return
         rows = df.select(*self.schema.fieldNames())
         if self.partition_by:
             # At most this many writers per folder key: few files for a batch that
@@ -88,8 +85,10 @@ class BatchFolder:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         attempt = f"{self.root}/_attempt-{uuid.uuid4().hex}"
+        # Also after a replay, since a stateful stream commits its state as it is read.
         writer.parquet(attempt)
-        if not fs.rename(_fs_path(self.spark, attempt)[0], final):
+        final, fs = _fs_path(self.spark, f"{self.root}/{BATCH}={int(batch_id)}")
+        if not fs.exists(final) and not fs.rename(_fs_path(self.spark, attempt)[0], final):
             raise OSError(f"could not publish {attempt} as {final}")
 
     def read(self, before: int | None = None) -> DataFrame:
