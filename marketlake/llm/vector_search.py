@@ -1,23 +1,26 @@
 """Exact top-k search by inner product with the threshold algorithm.
 
 Vectors are dealt into shards.  In each shard every dimension has its rows
-sorted by value.  A query reads these lists from the end that helps it, scores
-the rows it meets, and stops once even a row with the next value of every list
-could not beat its k-th score.
+sorted by value.  Queries read these lists from both ends, many queries at a
+time, and score the rows they meet with one matrix product.  A query stops once
+even a row with the next value of every list could not beat its k-th score.
 """
 
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_ROWS = 8192
-QUERY_ROWS = 4096
+SHARD_ROWS = 16384
+QUERY_ROWS = 16384
+
+# So many queries read the lists together, and score so many rows at once at most.
+TOGETHER = 256
+SCORED_ROWS = 4096
 
 FOUND = "query_id long, vec_id long, score long"
 
@@ -30,50 +33,56 @@ def floored(vector: Column, scale: float) -> Column:
 
 
 class SortedLists:
-    """The rows of one shard, sorted in every dimension."""
+    """The rows of one shard, sorted in every dimension, and kept in the order in which these lists come to them."""
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray):
-        self.ids, self.rows = ids, rows
         rising = np.argsort(rows, axis=0, kind="stable")
         self.sorted = np.take_along_axis(rows, rising, axis=0)
-        self.rising = np.ascontiguousarray(rising.T.astype("i4"))
-
-    def best(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best rows other than the query's own; ties go to smaller ids."""
-        count = len(self.ids)
-        up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
-        rising, falling = np.maximum(query, 0), np.minimum(query, 0)
-
-        def limit(depth: int) -> float:
-            """No row outside the first ``depth`` of every list scores more."""
-            return rising @ self.sorted[count - 1 - depth] + falling @ self.sorted[depth]
-
-        met = self.ids == query_id
-        ids, scores = self.ids[:0], np.empty(0)
-        depth, enough = 0, min(k, count)
-        while depth < count:
-            # Up to the depth that the scores so far call for, in growing steps.
-            depth = min(enough, max(4 * depth, k))
-            seen = np.full(count, depth >= count)
-            if depth < count:
-                for d in up:
-                    seen[self.rising[d, count - depth :]] = True
-                for d in down:
-                    seen[self.rising[d, :depth]] = True
-            new = np.flatnonzero(seen & ~met)
-            met |= seen
-            ids = np.concatenate([ids, self.ids[new]])
-            scores = np.concatenate([scores, self.rows[new] @ query])
-            enough = count
-            if len(ids) >= k:
-                near = scores >= np.partition(scores, -k)[-k]
-                ids, scores = ids[near], scores[near]
-                order = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[order], scores[order]
-                enough = depth + bisect_right(range(depth, count), -scores[-1], key=lambda d: -limit(d))
-            if depth >= enough:
-                break
-        return ids, scores
+        place = np.arange(len(ids))
+        from_end = np.minimum(place, place[::-1])
+        depths = np.full(len(ids), len(ids))
+        for column in rising.T:
+            depths[column] = np.minimum(depths[column], from_end)
+        met = np.argsort(depths, kind="stable")
+        self.ids, self.rows, self.depths = ids[met], rows[met], depths[met]
+
+    def best(self, query_id: np.ndarray | int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the k best rows other than the query's own; ties go to smaller ids.
+
+        Takes one query, or many as rows; then the results have a row for each.  Where
+        there are fewer than k rows, the scores end with -inf.
+        """
+        own, queries = np.ravel(query_id), np.atleast_2d(query)
+        rising, falling = np.maximum(queries, 0), np.minimum(queries, 0)
+        ids, scores = np.zeros((len(own), k), "i8"), np.full((len(own), k), -np.inf)
+        reading, start, step = np.arange(len(own)), 0, 4 * k
+        while len(reading) and start < len(self.ids):
+            found = queries[reading] @ self.rows[start : start + step].T
+            at, row = np.nonzero(found >= scores[reading, -1:])
+            new_ids, new_scores, at = self.ids[start + row], found[at, row], reading[at]
+            other = new_ids != own[at]
+            self._merge(ids, scores, reading, at[other], new_ids[other], new_scores[other])
+            start, step = start + step, min(4 * step, SCORED_ROWS)
+            if start < len(self.ids):
+                # No row that is still to come scores more than this.
+                depth = self.depths[start]
+                limits = rising[reading] @ self.sorted[-1 - depth] + falling[reading] @ self.sorted[depth]
+                reading = reading[scores[reading, -1] <= limits]
+        shape = (*np.shape(query_id), k)
+        return ids.reshape(shape), scores.reshape(shape)
+
+    @staticmethod
+    def _merge(ids: np.ndarray, scores: np.ndarray, reading: np.ndarray, at: np.ndarray, new_ids: np.ndarray, new_scores: np.ndarray) -> None:
+        """Put new rows, each for the query ``at``, among the best so far of the queries ``reading``."""
+        k = ids.shape[1]
+        at = np.concatenate([np.repeat(reading, k), at])
+        new_ids = np.concatenate([ids[reading].ravel(), new_ids])
+        new_scores = np.concatenate([scores[reading].ravel(), new_scores])
+        order = np.lexsort((new_ids, -new_scores, at))
+        at = at[order]
+        rank = np.arange(len(at)) - np.searchsorted(at, at)
+        order, at, rank = order[rank < k], at[rank < k], rank[rank < k]
+        ids[at, rank], scores[at, rank] = new_ids[order], new_scores[order]
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -107,14 +116,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, scale: float = 64.0) -
     keys = ["length", "shard", "block"]
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        out: list[tuple[np.ndarray, ...]] = []
+        out = [(np.empty(0, dtype="i8"),) * 3]
         if len(left) and len(right):
             lists = SortedLists(left.column("vec_id").to_numpy(), _matrix(left))
-            for query_id, query in zip(right.column("vec_id").to_numpy(), _matrix(right)):
-                ids, scores = lists.best(query_id, query, k)
-                out.append((np.full(len(ids), query_id), ids, scores.astype("int64")))
-        found = [np.concatenate(x) if out else np.empty(0, dtype="int64") for x in (list(zip(*out)) or [()] * 3)]
-        return pa.table(dict(zip(["query_id", "vec_id", "score"], found)))
+            query_ids, asked_for = right.column("vec_id").to_numpy(), _matrix(right)
+            for at in range(0, len(right), TOGETHER):
+                own = query_ids[at : at + TOGETHER]
+                ids, scores = lists.best(own, asked_for[at : at + TOGETHER], k)
+                real = scores > -np.inf
+                out.append((np.repeat(own, real.sum(axis=1)), ids[real], scores[real].astype("i8")))
+        return pa.table(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*out)))))
 
     found = (
         dealt(rows, shards, "shard", "block", blocks)
