@@ -7,18 +7,23 @@ ones.  The singular value decomposition of the small bidiagonal matrix then give
 the components and deviations.  There are as many steps as dimensions, so that a
 variance which several components share is found as often as it occurs.
 
+As the steps need only products of X with itself, each task first replaces its rows of
+X by the triangular factor of their QR decomposition, which has the same products and
+at most as many rows as dimensions.  So the vectors are read a few times, not once a step.
+
 Only the small vectors v and their coefficients are kept.  A task rebuilds its part
 of every u from them, so a lost executor costs no more than its tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from marketlake.llm.staging import staged
@@ -26,6 +31,10 @@ from marketlake.llm.vector_search import floored
 
 BLOCK_ROWS = 4096
 
+# A task takes about so many vectors, or the triangular factors of so many tasks.
+TASK_ROWS = 16384
+TASK_FACTORS = 64
+
 # Below this part of the whole variation a direction counts as constant.
 NEGLIGIBLE = 1e-12
 
@@ -71,13 +80,29 @@ def in_blocks(vectors: DataFrame) -> DataFrame:
     return vectors.select("x").distinct().mapInArrow(block, "rows long, x binary")
 
 
-def summed(blocks: DataFrame, part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``part`` over all blocks, added up on the executors as far as they are many."""
+def factors(blocks: DataFrame, mean: np.ndarray) -> DataFrame:
+    """Triangular factors R of the centred blocks, one for each partition.
+
+    For the rows X of a partition, (X a)'(X b) = (R a)'(R b) for any a and b.
+    """
 
-    def add(row) -> np.ndarray:
-        return part(np.frombuffer(row["x"], "i8").reshape(row["rows"], -1))
+    def factor(rows: Iterable[Row]) -> Iterator[tuple[int, bytearray]]:
+        found = np.zeros((0, len(mean)))
+        for row in rows:
+            found = np.linalg.qr(np.concatenate([found, _block(row, "i8") - mean]), mode="r")
+        if len(found):
+            yield len(found), bytearray(found.tobytes())
 
-    return blocks.rdd.map(add).treeReduce(np.add)
+    return blocks.sparkSession.createDataFrame(blocks.rdd.mapPartitions(factor), "rows long, x binary")
+
+
+def _block(row: Row, kind: str) -> np.ndarray:
+    return np.frombuffer(row["x"], kind).reshape(row["rows"], -1)
+
+
+def summed(blocks: DataFrame, part: Callable[[np.ndarray], np.ndarray], kind: str = "i8") -> np.ndarray:
+    """The sum of ``part`` over all blocks, added up on the executors as far as they are many."""
+    return blocks.rdd.map(lambda row: part(_block(row, kind))).treeReduce(np.add)
 
 
 class Bidiagonal:
@@ -139,25 +164,28 @@ def fit(vectors: DataFrame, components: int, scale: float) -> tuple[Whitening |
     directions; without any variation there is no whitening.
     """
     blocks = staged(in_blocks(vectors), "whitening-vectors")
-    if blocks.isEmpty():
+    count = blocks.agg(F.sum("rows")).first()[0]
+    if not count:
         return None, 0.0
-    counted = summed(blocks, lambda x: np.append(x.sum(axis=0), len(x)))
-    sums, count = counted[:-1], int(counted[-1])
+    tasks = math.ceil(count / TASK_ROWS)
+    blocks = blocks.coalesce(tasks)
+    sums = summed(blocks, lambda x: x.sum(axis=0))
     mean = sums / count
-    total = float(summed(blocks, lambda x: np.square(x - mean).sum()))
+    condensed = staged(factors(blocks, mean).repartition(math.ceil(tasks / TASK_FACTORS)), "whitening-factors")
+    total = float(summed(condensed, lambda x: np.square(x).sum(), "f8"))
     if not total:
         return None, 0.0
     norm = np.sqrt(total)
 
     def product(directions: np.ndarray, triangle: np.ndarray, held: float) -> np.ndarray:
         def part(x: np.ndarray) -> np.ndarray:
-            rows = (x - mean) / norm
+            rows = x / norm
             images = rows @ directions
             earlier = np.linalg.solve(triangle.T, images[:, :-1].T) if len(triangle) else np.zeros((0, len(x)))
             u = images[:, -1] - (held * earlier[-1] if len(triangle) else 0.0)
             return np.concatenate([earlier @ u, [u @ u], rows.T @ u])
 
-        return summed(blocks, part)
+        return summed(condensed, part, "f8")
 
     values, found = Bidiagonal(product, len(mean)).best(components)
     varying = values > NEGLIGIBLE * 1e3

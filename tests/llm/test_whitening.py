@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.llm import whitening
 
@@ -57,3 +58,31 @@ def test_vectors_without_variation(spark):
     same = spark.createDataFrame([(i, [1.0, 2.0], "x", "x") for i in range(3)], VECTORS)
     assert whitening.whiten(same).collect() == []
     assert whitening.whiten(same.where("false")).collect() == []
+
+
+def test_steps_read_few_rows_in_few_tasks(spark, monkeypatch):
+    read = []
+
+    def watched(blocks, *args, summed=whitening.summed):
+        read.append((blocks.rdd.getNumPartitions(), blocks.agg(F.sum("rows")).first()[0]))
+        return summed(blocks, *args)
+
+    monkeypatch.setattr(whitening, "summed", watched)
+    # As many small files as there are shuffle partitions, each read by a task of its own.
+    many = {
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.maxPartitionBytes": "1k",
+    }
+    before = {key: spark.conf.get(key) for key in many}
+    vectors = np.random.default_rng(6).normal(size=(500, 5))
+    try:
+        for key, value in many.items():
+            spark.conf.set(key, value)
+        df = spark.createDataFrame([(i, [float(c) for c in v], "x", "x") for i, v in enumerate(vectors)], VECTORS)
+        assert whitening.fit(whitening.whole_vectors(df, 256.0), 4, 256.0)[1] < 1e-9
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert max(tasks for tasks, _ in read) <= 2
+    assert sum(rows > 5 for _, rows in read) <= 3
