@@ -60,8 +60,9 @@ class SortedLists:
             found = queries[reading] @ self.rows[start : start + step].T
             at, row = np.nonzero(found >= scores[reading, -1:])
             new_ids, new_scores, at = self.ids[start + row], found[at, row], reading[at]
-            other = new_ids != own[at]
-            self._merge(ids, scores, reading, at[other], new_ids[other], new_scores[other])
+            better = (new_scores > scores[at, -1]) | (new_ids < ids[at, -1])
+            better &= new_ids != own[at]
+            self._merge((ids, scores), reading, at[better], (new_ids[better], new_scores[better]))
             start, step = start + step, min(4 * step, SCORED_ROWS)
             if start < len(self.ids):
                 # No row that is still to come scores more than this.
@@ -72,17 +73,16 @@ class SortedLists:
         return ids.reshape(shape), scores.reshape(shape)
 
     @staticmethod
-    def _merge(ids: np.ndarray, scores: np.ndarray, reading: np.ndarray, at: np.ndarray, new_ids: np.ndarray, new_scores: np.ndarray) -> None:
-        """Put new rows, each for the query ``at``, among the best so far of the queries ``reading``."""
-        k = ids.shape[1]
+    def _merge(best: tuple[np.ndarray, ...], reading: np.ndarray, at: np.ndarray, new: tuple[np.ndarray, ...]) -> None:
+        """Put ids and scores of new rows, each for the query ``at``, among the best of the queries ``reading``."""
+        k = best[0].shape[1]
         at = np.concatenate([np.repeat(reading, k), at])
-        new_ids = np.concatenate([ids[reading].ravel(), new_ids])
-        new_scores = np.concatenate([scores[reading].ravel(), new_scores])
-        order = np.lexsort((new_ids, -new_scores, at))
+        ids, scores = (np.concatenate([old[reading].ravel(), more]) for old, more in zip(best, new))
+        order = np.lexsort((ids, -scores, at))
         at = at[order]
         rank = np.arange(len(at)) - np.searchsorted(at, at)
-        order, at, rank = order[rank < k], at[rank < k], rank[rank < k]
-        ids[at, rank], scores[at, rank] = new_ids[order], new_scores[order]
+        order, place = order[rank < k], (at[rank < k], rank[rank < k])
+        best[0][place], best[1][place] = ids[order], scores[order]
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
